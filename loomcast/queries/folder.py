@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loomcast.features.styles import Styles
+from loomcast.forecast.production import production_plan
+from loomcast.forecast.weekly import weekly_forecast
 from loomcast.sources import files, schemas, tables
 
 
@@ -42,6 +44,11 @@ class DataFolder:
     def styles(self) -> Styles:
         return Styles.from_anchors(tables.read_anchors(self.spark, self.anchors_location))
 
+    @cached_property
+    def plan(self) -> DataFrame:
+        """The quantities that the folder's scores give its catalogue."""
+        return production_plan(weekly_forecast(self.scores), self.catalogue)
+
     def lines(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self._location(name), schemas.DELIVERED_LINES, "delivered lines")
 

@@ -15,11 +15,6 @@ from loomcast.runtime import materialize, new_output_folder
 from loomcast.sources.outputs import write_table
 
 
-def plan_of(data: DataFolder) -> DataFrame:
-    """The quantities that the folder's scores give its catalogue."""
-    return production.production_plan(weekly.weekly_forecast(data.scores), data.catalogue)
-
-
 def weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ensemble's mean per product and week, with safety margin and running total, stored for diagnosis."""
     weeks = weekly.with_running_total(weekly.weekly_forecast(DataFolder(spark, data_dir).scores))
@@ -59,12 +54,12 @@ def rounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def production_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest and the ten smallest planned quantities."""
-    return production.plan_extremes(plan_of(DataFolder(spark, data_dir)))
+    return production.plan_extremes(DataFolder(spark, data_dir).plan)
 
 
 def production_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of products in each of 50 equally wide bins of planned quantity."""
-    return histogram(materialize(plan_of(DataFolder(spark, data_dir))), "production")
+    return histogram(materialize(DataFolder(spark, data_dir).plan), "production")
 
 
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

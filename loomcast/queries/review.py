@@ -14,7 +14,6 @@ from loomcast.plans.feature_build import build_anchored_features
 from loomcast.plans.locations import Locations
 from loomcast.plans.planning import plan_production
 from loomcast.queries.folder import DataFolder
-from loomcast.queries.planning import plan_of
 from loomcast.runtime import materialize, new_output_folder, side_by_side
 
 
@@ -55,13 +54,13 @@ def feature_levels(
 def price_store_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned quantity beside the total sales of past products of similar price and store count."""
     data = DataFolder(spark, data_dir)
-    return peers.price_store_peers(distinct_products(data.catalogue).join(plan_of(data), "id"), data.history)
+    return peers.price_store_peers(distinct_products(data.catalogue).join(data.plan, "id"), data.history)
 
 
 def cluster_peer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned quantity beside the total sales of past products of the same style."""
     data = DataFolder(spark, data_dir)
-    planned = data.styles.of_catalogue(data.catalogue).join(plan_of(data), "id")
+    planned = data.styles.of_catalogue(data.catalogue).join(data.plan, "id")
     return peers.cluster_peers(planned, data.styles.of_history(data.history))
 
 
@@ -73,7 +72,7 @@ def top_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each planned quantity lies from the sales of its ten best-selling peers."""
-    return peers.peer_gap(plan_of(DataFolder(spark, data_dir)), top_peers(spark, data_dir))
+    return peers.peer_gap(DataFolder(spark, data_dir).plan, top_peers(spark, data_dir))
 
 
 def low_forecast_advice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,7 @@ def low_forecast_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
     low, numbers, (fills, categories) = side_by_side(
         spark,
-        lambda: materialize(distinct_products(data.catalogue.join(causes.low_products(plan_of(data)), "id"))),
+        lambda: materialize(distinct_products(data.catalogue.join(causes.low_products(data.plan), "id"))),
         lambda: NumericProfile.of(history),
         profile_categories,
     )

@@ -19,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_STEPS = 8
 
 _SCRATCH_NAME = f"loomcast-scratch-{uuid.uuid4().hex}"
+_scratch_folders: set[str] = set()
 
 log = logging.getLogger("loomcast")
 
@@ -41,12 +42,15 @@ def new_output_folder(spark: SparkSession, purpose: str) -> str:
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """An unused location for data that this process needs only while it runs."""
-    return files.join(shared_folder(spark), _SCRATCH_NAME, uuid.uuid4().hex)
+    scratch = files.join(shared_folder(spark), _SCRATCH_NAME)
+    _scratch_folders.add(scratch)
+    return files.join(scratch, uuid.uuid4().hex)
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables that this process wrote. DataFrames built on them stop working."""
-    files.remove(spark, files.join(shared_folder(spark), _SCRATCH_NAME))
+    while _scratch_folders:
+        files.remove(spark, _scratch_folders.pop())
 
 
 def materialize(frame: DataFrame) -> DataFrame:
