@@ -67,7 +67,12 @@ def ingest_catalogue(spark: SparkSession, delivered: str, output: str) -> DataFr
 
 
 def follow(
-    spark: SparkSession, table: str, inbox: str, output: str, every: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    table: str,
+    inbox: str,
+    output: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a table current from the weekly reports or scores that arrive in a folder."""
     schema, track = STREAMS[table]

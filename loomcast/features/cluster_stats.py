@@ -149,7 +149,8 @@ class ClusterStatistics:
         for step in (with_last_season, with_season_growth, with_yoy_change, with_peak_week, with_demand_slope):
             described = step(described)
         described = described.join(popularity(styled_photos), CLUSTER)
-        return cls(materialize(roll_up(described, CLUSTER, "id_season", "iso_year", *CLUSTER_FEATURES)), overall.asDict())
+        table = roll_up(described, CLUSTER, "id_season", "iso_year", *CLUSTER_FEATURES)
+        return cls(materialize(table), overall.asDict())
 
     def attach(self, styled_history: DataFrame) -> DataFrame:
         """History rows with the statistics of their cluster, season and year."""

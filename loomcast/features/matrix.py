@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomcast.features.cleaning import clean_catalogue, clean_history
-from loomcast.features.panel import AGE, weekly_totals, with_weeks_since_launch
+from loomcast.features.panel import AGE, with_weeks_since_launch
 from loomcast.functions.bins import MODEL_BINS, Bins
 from loomcast.functions.calendar import iso_week_of_life, launch_date, peak_flags, planned_weeks
 from loomcast.functions.labels import first_label
@@ -125,7 +125,7 @@ def fold(training_seasons: Sequence[int] = TRAINING_SEASONS, validation_season:
 
 def plain_history(history: DataFrame, fills: DataFrame) -> DataFrame:
     """Raw history with all that the plain features need."""
-    aged = with_weeks_since_launch(clean_history(history, fills), weekly_totals(history))
+    aged = clean_history(with_weeks_since_launch(history), fills)
     return with_bins(aged.withColumns(peak_flags()))
 
 

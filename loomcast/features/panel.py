@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from loomcast.functions.calendar import is_fall, peak_flags
 from loomcast.functions.numbers import units_sold
+from loomcast.operators.skew import HOT_GROUP_ROWS, hot_keys, treat_apart
+from loomcast.runtime import materialize
+from loomcast.settings import LAUNCH_WEEKS
 
 RUN = ["id", "id_season"]
 WEEK = [*RUN, "iso_year", "num_week_iso"]
@@ -31,7 +34,7 @@ def weekly_totals(history: DataFrame, *by: str) -> DataFrame:
 
 
 def age_in_run() -> Column:
-    """The number of distinct earlier weeks of the same product and season. Meant for totals, not for raw rows."""
+    """The number of distinct earlier weeks of the same product and season."""
     return _rank_in_run("iso_year", "num_week_iso")
 
 
@@ -40,20 +43,48 @@ def roll_up(totals: DataFrame, *keys: str | Column) -> DataFrame:
     return totals.groupBy(*keys).agg(F.sum("row_count").alias("row_count"), F.sum("sales").alias("sales"))
 
 
+def roll_up_with_launch(weeks: DataFrame, *keys: str) -> DataFrame:
+    """`weekly_totals` at a coarser grain, with `early_rows` and `early_sales` for the launch weeks among them."""
+    early = in_first_weeks(LAUNCH_WEEKS)
+    return weeks.groupBy(*keys).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("sales").alias("sales"),
+        F.sum(F.when(early, F.col("row_count"))).alias("early_rows"),
+        F.sum(F.when(early, F.col("sales"))).alias("early_sales"),
+    )
+
+
+def launch_pace(over: WindowSpec | None = None) -> Column:
+    """The mean sales in launch weeks behind a set of totals, as an aggregate or over a window."""
+    return _ratio(F.sum("early_sales"), F.sum("early_rows"), over)
+
+
 def mean_sales(where: Column | None = None, over: WindowSpec | None = None) -> Column:
     """The mean weekly sales behind a set of totals, as an aggregate or over a window; null if there are none."""
-    sums = [F.sum(name if where is None else F.when(where, F.col(name))) for name in ("sales", "row_count")]
-    sales, rows = sums if over is None else (total.over(over) for total in sums)
-    return sales / rows
+    sales, rows = (F.sum(name if where is None else F.when(where, F.col(name))) for name in ("sales", "row_count"))
+    return _ratio(sales, rows, over)
 
 
 def in_first_weeks(weeks: int) -> Column:
     return F.col(AGE) < weeks
 
 
-def with_weeks_since_launch(rows: DataFrame, weeks: DataFrame) -> DataFrame:
-    """History rows with their age, looked up in the `weekly_totals` of that history."""
-    return rows.join(weeks.select(*WEEK, AGE), WEEK, "left").select(*rows.columns, AGE)
+def with_weeks_since_launch(
+    rows: DataFrame, source: DataFrame | None = None, hot_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """History rows with their age. If the rows are costly to compute, name the stored `source` that has their keys.
+
+    Ordinary products take one window, which also keeps their repeated attributes together and well compressed. The
+    rows of a hot product look their age up in its distinct weeks instead.
+    """
+    source = rows if source is None else source
+    hot_runs = hot_keys(source, RUN, hot_rows)
+
+    def looked_up(hot: DataFrame) -> DataFrame:
+        ages = materialize(weekly_totals(source.join(hot_runs, RUN, "left_semi")).select(*WEEK, AGE))
+        return hot.join(ages, WEEK)
+
+    return treat_apart(rows, hot_runs, lambda ordinary: ordinary.withColumn(AGE, age_in_run()), looked_up)
 
 
 def launch_calendar(history: DataFrame) -> DataFrame:
@@ -65,5 +96,9 @@ def launch_calendar(history: DataFrame) -> DataFrame:
     return weekly_totals(history).drop("sales").withColumns(flags)
 
 
+def _ratio(sales: Column, rows: Column, over: WindowSpec | None) -> Column:
+    return sales / rows if over is None else sales.over(over) / rows.over(over)
+
+
 def _rank_in_run(*order: str) -> Column:
     return F.dense_rank().over(Window.partitionBy(*RUN).orderBy(*order)) - 1

@@ -6,6 +6,8 @@ product and photo, and history rows find their photo again by `id` and a hash of
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,38 +21,36 @@ def photo_key() -> Column:
     return F.xxhash64("image_embedding")
 
 
-def history_photos(history: DataFrame) -> DataFrame:
-    """One row per product and embedding text: its `vector` or null, its `row_count`, and when it first shows."""
-    photos = history.groupBy("id", "image_embedding").agg(
-        F.count("*").alias("row_count"), F.min(week_order()).alias("first_shown")
+def is_past() -> Column:
+    return F.col("origin") == "history"
+
+
+def distinct_photos(history: DataFrame | None = None, catalogue: DataFrame | None = None) -> DataFrame:
+    """One row per `origin`, product and embedding text: its `vector` or null, `row_count` and `first_shown`."""
+    sides = (("history", history, week_order()), ("new", catalogue, F.lit(0)))
+    shown = (
+        rows.select(F.lit(origin).alias("origin"), "id", "image_embedding", order.alias("shown"))
+        for origin, rows, order in sides
+        if rows is not None
+    )
+    photos = (
+        reduce(lambda past, new: past.union(new), shown)
+        .groupBy("origin", "id", "image_embedding")
+        .agg(F.count("*").alias("row_count"), F.min("shown").alias("first_shown"))
     )
     return photos.withColumns({"photo_key": photo_key(), "vector": embedding_vector()})
 
 
-def history_vectors(photos: DataFrame) -> DataFrame:
-    """Each past product's earliest usable `vector`, with its `row_count` and `invalid_rows`."""
+def first_vectors(photos: DataFrame) -> DataFrame:
+    """Each product's earliest usable `vector`, with its `row_count` and `invalid_rows`."""
     usable = F.col("vector").isNotNull()
-    return photos.groupBy("id").agg(
+    return photos.groupBy("origin", "id").agg(
         F.sum("row_count").alias("row_count"),
         F.sum(F.when(usable, 0).otherwise(F.col("row_count"))).alias("invalid_rows"),
         F.min_by("vector", F.when(usable, F.struct("first_shown", "image_embedding"))).alias("vector"),
     )
 
 
-def catalogue_vectors(catalogue: DataFrame) -> DataFrame:
-    """`history_vectors` for new products, which have one text each."""
-    products = catalogue.groupBy("id", "image_embedding").agg(F.count("*").alias("row_count"))
-    invalid_rows = F.when(F.col("vector").isNotNull(), 0).otherwise(F.col("row_count"))
-    return products.withColumn("vector", embedding_vector()).select(
-        "id", "row_count", invalid_rows.alias("invalid_rows"), "vector"
-    )
-
-
-def by_origin(past: DataFrame, new: DataFrame) -> DataFrame:
-    """Past and new products in one frame, told apart by `origin`."""
-    return past.select(F.lit("history").alias("origin"), "*").unionByName(new.select(F.lit("new").alias("origin"), "*"))
-
-
 def weighted_points(photos: DataFrame) -> DataFrame:
     """The usable vectors of stored photos, each with the `weight` of the history rows that show it."""
     return photos.where(F.col("vector").isNotNull()).select("vector", F.col("row_count").alias("weight"))

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomcast.features.panel import in_first_weeks, mean_sales, sales_totals
+from loomcast.features.panel import launch_pace, mean_sales, roll_up_with_launch, sales_totals, weekly_totals
 from loomcast.functions.calendar import week_order
 from loomcast.functions.numbers import comparable, units_sold
 from loomcast.operators.quantiles import column_quantiles, grouped_median
-from loomcast.settings import LAUNCH_WEEKS
+from loomcast.runtime import materialize
 
 MASTER_ATTRIBUTES = (
     "family",
@@ -68,15 +68,9 @@ def with_average_sales(rows: DataFrame, history: DataFrame) -> DataFrame:
     return rows.join(average_sales(history), "id", "left").fillna({"avg_sales_id": 0.0})
 
 
-def launch_totals(weeks: DataFrame) -> DataFrame:
-    """Each product's totals from its `weekly_totals`, overall and in the first weeks of each of its seasons."""
-    early = in_first_weeks(LAUNCH_WEEKS)
-    return weeks.groupBy("id").agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("sales").alias("sales"),
-        F.sum(F.when(early, F.col("row_count"))).alias("early_rows"),
-        F.sum(F.when(early, F.col("sales"))).alias("early_sales"),
-    )
+def launch_totals(history: DataFrame) -> DataFrame:
+    """Each product's totals, overall and in the first weeks of each of its seasons."""
+    return roll_up_with_launch(weekly_totals(history), "id")
 
 
 def sales_values(history: DataFrame) -> DataFrame:
@@ -96,11 +90,12 @@ def product_sales(totals: DataFrame, values: DataFrame) -> DataFrame:
     )
 
 
-def overall_sales(totals: DataFrame, values: DataFrame) -> OverallSales:
-    """The figures of a whole history, from its `launch_totals` and `sales_values`."""
-    median = column_quantiles(values, "units", {"median": 0.5}).scalar()
-    means = totals.agg(mean_sales().alias("mean"), (F.sum("early_sales") / F.sum("early_rows")).alias("velocity"))
-    return OverallSales(*means.select("mean", median, "velocity").first())
+def sales_summaries(history: DataFrame) -> tuple[DataFrame, OverallSales]:
+    """The stored `launch_totals` of each product, and the figures of the whole history."""
+    totals = materialize(launch_totals(history))
+    median = column_quantiles(sales_values(history), "units", {"median": 0.5}).scalar()
+    means = totals.agg(mean_sales().alias("mean"), launch_pace().alias("velocity"))
+    return totals, OverallSales(*means.select("mean", median, "velocity").first())
 
 
 def mark_performers(totals: DataFrame) -> DataFrame:

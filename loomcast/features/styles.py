@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loomcast.errors import InputError
 from loomcast.features.cleaning import distinct_products
-from loomcast.features.photos import PHOTO, history_photos, weighted_points, with_photo_columns
+from loomcast.features.photos import PHOTO, distinct_photos, weighted_points, with_photo_columns
 from loomcast.functions.text import embedding_vector
 from loomcast.functions.vectors import nearest_centre, to_matrix
 from loomcast.operators.frames import small_frame
@@ -59,7 +59,7 @@ class Styles:
 
     def of_history(self, history: DataFrame) -> DataFrame:
         """History rows with the style of their own embedding in place of its text."""
-        return with_photo_columns(history, self.of_photos(history_photos(history)))
+        return with_photo_columns(history, self.of_photos(distinct_photos(history)))
 
     def of_catalogue(self, catalogue: DataFrame) -> DataFrame:
         """One row per new product, with the style of its embedding in place of its text."""

@@ -77,8 +77,8 @@ def plan_extremes(plan: DataFrame, count: int = 10) -> DataFrame:
     def side(name: str, sign: int) -> DataFrame:
         keyed = plan.select((F.col("production") * sign).alias("key"), "id", "production")
         leaders = keyed.orderBy("key", "id").limit(count).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
-        places = leaders.select(F.posexplode("rows").alias("before", "row"))
-        return places.select(F.lit(name).alias("side"), (F.col("before") + 1).alias("place"), "row.id", "row.production")
+        places = leaders.select(F.lit(name).alias("side"), F.posexplode("rows").alias("before", "row"))
+        return places.select("side", (F.col("before") + 1).alias("place"), "row.id", "row.production")
 
     return side("top", -1).union(side("bottom", 1))
 
@@ -111,7 +111,9 @@ def what_if(
     def within(horizon: int) -> Column:
         raw = F.when(F.col(AGE) <= horizon, F.col(RAW))
         return F.struct(
-            F.lit(horizon).alias("max_weeks"), F.sum(raw).alias("raw_total"), F.count_if(raw > 0).alias("positive_weeks")
+            F.lit(horizon).alias("max_weeks"),
+            F.sum(raw).alias("raw_total"),
+            F.count_if(raw > 0).alias("positive_weeks"),
         )
 
     totals = weekly.groupBy("id").agg(F.array(*map(within, horizons)).alias("horizons"))

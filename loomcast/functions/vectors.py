@@ -1,10 +1,11 @@
 """Expressions on `array<double>` columns.
 
-Spark has no matrix product, so the two functions that need one run on Arrow batches. They use `einsum`, which
-unlike BLAS gives a row the same bits wherever it lies in its batch: equal vectors always get equal results.
+Spark has no matrix product, and it interprets array lambdas entry by entry, so arithmetic on whole vectors runs on
+Arrow batches. It uses `einsum`, which unlike BLAS gives a row the same bits wherever it lies in its batch: equal
+vectors always get equal results.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,10 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Non-zero rows scaled to length 1, also where their squares would overflow or vanish."""
-    scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
+    """Rows scaled to length 1, also where their squares would overflow or vanish. All-zero rows stay."""
+    largest = np.abs(matrix).max(axis=1, keepdims=True)
+    scaled = matrix / np.where(largest > 0, largest, 1)
+    return scaled / np.maximum(np.sqrt(np.einsum("ij,ij->i", scaled, scaled)), 1)[:, None]
 
 
 def _with_nulls_of(source: pa.Array, results: pa.Array) -> pa.Array:
@@ -45,37 +47,38 @@ def vector_literal(values: Sequence[float]) -> Column:
 
 
 def is_non_zero(vector: ColumnOrName) -> Column:
-    return F.exists(vector, lambda entry: entry != 0)
+    return (F.get(vector, 0) != 0) | (F.array_min(vector) < 0) | (F.array_max(vector) > 0)
 
 
 def length(vector: ColumnOrName) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, entry: total + entry * entry))
 
 
-def cosine_with(vector: ColumnOrName, other: Sequence[float]) -> Column:
-    """The cosine similarity with a fixed vector; 0 if either one is null or all zero."""
-    if not np.any(other):
-        return F.lit(0.0)
-    direction = unit_rows(np.array([other], dtype=np.float64))[0]
-    products = F.zip_with(vector, vector_literal(direction), lambda left, right: left * right)
-    dot = F.aggregate(products, F.lit(0.0), lambda total, entry: total + entry)
-    return F.coalesce(F.try_divide(dot, length(vector)), F.lit(0.0))
+def _mapped(vector: ColumnOrName, width: int, transform: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Apply a row-wise matrix function to vectors of the given width; null for a null vector."""
 
+    @F.arrow_udf("array<double>")
+    def map_vectors(vectors: pa.Array) -> pa.Array:
+        return _with_nulls_of(vectors, to_lists(transform(to_matrix(vectors, width))))
+
+    return map_vectors(vector)
 
-def standardized(vector: ColumnOrName, means: Sequence[float], deviations: Sequence[float]) -> Column:
-    centred = F.zip_with(vector, vector_literal(means), lambda entry, mean: entry - mean)
-    return F.zip_with(centred, vector_literal(deviations), lambda entry, deviation: entry / deviation)
+
+def standardized(vector: ColumnOrName, means: np.ndarray, deviations: np.ndarray) -> Column:
+    return _mapped(vector, len(means), lambda rows: (rows - means) / deviations)
 
 
 def projected(vector: ColumnOrName, origin: np.ndarray, axes: np.ndarray) -> Column:
-    """The dot products of `vector - origin` with each row of `axes`; null for a null vector."""
+    """The dot products of `vector - origin` with each row of `axes`."""
+    return _mapped(vector, len(origin), lambda rows: np.einsum("ij,kj->ik", rows - origin, axes))
 
-    @F.arrow_udf("array<double>")
-    def project(vectors: pa.Array) -> pa.Array:
-        centred = to_matrix(vectors, len(origin)) - origin
-        return _with_nulls_of(vectors, to_lists(np.einsum("ij,kj->ik", centred, axes)))
 
-    return project(vector)
+def cosines(vector: ColumnOrName, others: np.ndarray) -> list[Column]:
+    """The cosine similarity with each row of `others`; 0 where either vector is null, empty or all zero."""
+    if not others.size:
+        return [F.lit(0.0)] * len(others)
+    found = _mapped(vector, others.shape[1], lambda rows: np.einsum("ij,kj->ik", unit_rows(rows), unit_rows(others)))
+    return [F.coalesce(F.get(found, place), F.lit(0.0)) for place in range(len(others))]
 
 
 def nearest_centre(

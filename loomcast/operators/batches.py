@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from loomcast.functions.vectors import to_matrix
 
 FAN_IN = 16
+BLOCK_ROWS = 1024
 
 Summary = TypeVar("Summary")
 
@@ -52,6 +54,34 @@ def reduce_batches(
     return reduce(combine, summaries) if summaries else None
 
 
+@contextmanager
+def repeated_passes(table: DataFrame) -> Iterator[Callable]:
+    """Provide `reduce_batches` over one table for an iterative fit.
+
+    The batches are cached in serialised form, which spares each pass the conversion of every vector entry. A lost
+    executor's share is read from the table again.
+    """
+    packed = table.mapInArrow(
+        lambda batches: (pa.record_batch({"batch": [pickle.dumps(batch)]}) for batch in batches), "batch binary"
+    ).persist()
+
+    def one_pass(summarize: Callable, combine: Callable) -> Summary | None:
+        def summarize_packed(rows: pa.RecordBatch) -> Summary:
+            return reduce(combine, (summarize(pickle.loads(row.as_buffer())) for row in rows["batch"]))
+
+        return reduce_batches(packed, summarize_packed, combine)
+
+    try:
+        yield one_pass
+    finally:
+        packed.unpersist()
+
+
+def row_blocks(rows: int) -> list[slice]:
+    """Slices that cut a batch into blocks, so that a matrix product with it stays small."""
+    return [slice(start, start + BLOCK_ROWS) for start in range(0, rows, BLOCK_ROWS)]
+
+
 def add_arrays(left: Iterable[np.ndarray], right: Iterable[np.ndarray]) -> list[np.ndarray]:
     """A `combine` step for summaries that are sequences of sums."""
     return [one + other for one, other in zip(left, right)]

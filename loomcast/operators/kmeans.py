@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomcast.functions.vectors import to_matrix
-from loomcast.operators.batches import add_arrays, reduce_batches, sample_vectors
+from loomcast.operators.batches import add_arrays, reduce_batches, repeated_passes, row_blocks, sample_vectors
 from loomcast.runtime import log, materialize
 from loomcast.settings import SEED
 
@@ -26,9 +27,8 @@ SAMPLE_SIZE = 4096
 MAX_PASSES = 300
 
 # Centres rest once moving them would lower the inertia by less than this share.
-TOLERANCE = 1e-8
-
-_BLOCK_ROWS = 1024
+TOLERANCE = 1e-7
+_ROUNDING_NOISE = 1e-18
 
 
 @dataclass(frozen=True)
@@ -58,17 +58,14 @@ def fit_kmeans(
         return {count: Clustering(np.empty((0, 0)), 0.0) for count in counts}
     candidates = _prepared_starts(points, counts, starts, seed, max(sample_size, 8 * max(counts)))
     fitted: dict[int, Clustering] = {}
-    for passes in range(1, MAX_PASSES + 1):
-        totals = _cluster_totals(points, [centres for _, centres in candidates])
-        best: dict[int, tuple[Clustering, float]] = {}
-        for (count, centres), total in zip(candidates, totals):
-            moved, inertia, gain = _moved(centres, total)
-            if count not in best or inertia < best[count][0].inertia * (1 - 1e-12):
-                best[count] = Clustering(moved[np.lexsort(moved.T[::-1])], inertia), gain
-        fitted.update({count: clustering for count, (clustering, _) in best.items()})
-        candidates = [(count, c.centres) for count, (c, gain) in best.items() if gain > tolerance * c.inertia]
-        if not candidates:
-            break
+    passes = 0
+    with repeated_passes(points) as over_all_points:
+        while candidates and passes < MAX_PASSES:
+            totals = over_all_points(partial(_batch_totals, [centres for _, centres in candidates]), add_arrays)
+            best = _best_per_count(candidates, totals)
+            fitted.update({count: clustering for count, (clustering, _) in best.items()})
+            candidates = [(count, c.centres) for count, (c, gain) in best.items() if gain > tolerance * c.inertia]
+            passes += 1
     log.info("Fitted k-means for %s centres in %d passes", counts, passes)
     return fitted
 
@@ -86,7 +83,7 @@ def silhouettes(
     def distance_sums(batch: pa.RecordBatch) -> list[np.ndarray]:
         vectors, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
         membership = np.hstack([np.eye(len(c))[nearest(vectors, c)] for c in centre_sets]) * weights[:, None]
-        sums = sum(np.sqrt(_squared_distances(probes, vectors[b])) @ membership[b] for b in _blocks(len(vectors)))
+        sums = sum(np.sqrt(_squared_distances(probes, vectors[b])) @ membership[b] for b in row_blocks(len(vectors)))
         return [sums, membership.sum(axis=0)]
 
     all_sums, all_sizes = reduce_batches(points, distance_sums, add_arrays)
@@ -106,14 +103,14 @@ def silhouettes(
 def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The position of each vector's nearest centre."""
     half_norms = np.einsum("ij,ij->i", centres, centres) / 2
-    return np.concatenate([(vectors[b] @ centres.T - half_norms).argmax(axis=1) for b in _blocks(len(vectors))])
+    return np.concatenate([(vectors[b] @ centres.T - half_norms).argmax(axis=1) for b in row_blocks(len(vectors))])
 
 
 def settle(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps: int = MAX_PASSES) -> np.ndarray:
     """Move centres to the means of their points in a sample until they rest, for at most `steps` steps."""
     for _ in range(steps):
         centres, inertia, gain = _moved(centres, _totals(vectors, weights, centres))
-        if gain <= TOLERANCE * inertia:
+        if gain <= _ROUNDING_NOISE * inertia:
             break
     return centres
 
@@ -152,12 +149,21 @@ def _spread_centres(vectors: np.ndarray, weights: np.ndarray, count: int, random
     return vectors[chosen]
 
 
-def _cluster_totals(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
-    def summarize(batch: pa.RecordBatch) -> list[np.ndarray]:
-        vectors, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
-        return [_totals(vectors, weights, centres) for centres in centre_sets]
+def _best_per_count(
+    candidates: Sequence[tuple[int, np.ndarray]], totals: Sequence[np.ndarray]
+) -> dict[int, tuple[Clustering, float]]:
+    """Move each candidate's centres; keep the first of the best per count, with what its move gained."""
+    best: dict[int, tuple[Clustering, float]] = {}
+    for (count, centres), total in zip(candidates, totals):
+        moved, inertia, gain = _moved(centres, total)
+        if count not in best or inertia < best[count][0].inertia * (1 - 1e-12):
+            best[count] = Clustering(moved[np.lexsort(moved.T[::-1])], inertia), gain
+    return best
 
-    return reduce_batches(points, summarize, add_arrays)
+
+def _batch_totals(centre_sets: Sequence[np.ndarray], batch: pa.RecordBatch) -> list[np.ndarray]:
+    vectors, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
+    return [_totals(vectors, weights, centres) for centres in centre_sets]
 
 
 def _totals(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -183,7 +189,3 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     squared += np.einsum("ij,ij->i", left, left)[:, None]
     squared += np.einsum("ij,ij->i", right, right)
     return np.maximum(squared, 0, out=squared)
-
-
-def _blocks(rows: int) -> list[slice]:
-    return [slice(start, start + _BLOCK_ROWS) for start in range(0, rows, _BLOCK_ROWS)]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomcast.operators.frames import stack_features
-from loomcast.operators.skew import HOT_GROUP_ROWS, by_group_size
+from loomcast.operators.skew import HOT_GROUP_ROWS, hot_keys, treat_apart
 
 # Bands are about 0.1% wide. Values up to a billion need some 20,000 of them, and all doubles 1.5 million.
 BANDS_PER_E_FOLD = 1024
@@ -99,4 +99,4 @@ def grouped_median(
     def in_bands(large: DataFrame) -> DataFrame:
         return quantiles_of_counts(value_counts(large, keys, value, weight), keys, value, {name: 0.5})
 
-    return by_group_size(rows.where(F.col(value).isNotNull()), keys, in_memory, in_bands, hot_rows)
+    return treat_apart(rows.where(F.col(value).isNotNull()), hot_keys(rows, keys, hot_rows), in_memory, in_bands)

@@ -14,17 +14,19 @@ HOT_GROUP_ROWS = 10_000
 Step = Callable[[DataFrame], DataFrame]
 
 
-def by_group_size(
-    rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step, hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
-    """Apply `hot` to the groups of more than `hot_rows` rows and `ordinary` to the others.
+def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
+    """The stored keys of the groups with more than `hot_rows` rows, or None if there are none.
 
-    Finding the hot groups is one pre-aggregated pass over the key columns, so `rows` should be cheap to read.
+    This costs one pre-aggregated pass over the key columns.
     """
-    keys = list(keys)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    hot_keys = sizes.where(F.col("_size") > hot_rows).select(*keys)
-    if hot_keys.isEmpty():
+    hot = sizes.where(F.col("_size") > hot_rows).select(*keys)
+    return None if hot.isEmpty() else materialize(hot)
+
+
+def treat_apart(rows: DataFrame, keys: DataFrame | None, ordinary: Step, hot: Step) -> DataFrame:
+    """Apply `hot` to the rows that have one of the `hot_keys` and `ordinary` to the others."""
+    if keys is None:
         return ordinary(rows)
-    hot_keys = materialize(hot_keys)
-    return ordinary(rows.join(hot_keys, keys, "left_anti")).unionByName(hot(rows.join(hot_keys, keys, "left_semi")))
+    others, hot_rows = (rows.join(keys, keys.columns, how).select(rows.columns) for how in ("left_anti", "left_semi"))
+    return ordinary(others).unionByName(hot(hot_rows))

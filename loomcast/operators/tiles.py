@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from loomcast.runtime import materialize
 
-TASKS_PER_CORE = 3
+TASKS_PER_CORE = 2
+
+# Primes by which a tile's keys step through the tasks. Unlike a hash, they never put neighbouring tiles together.
+_STRIDES = (1, 1009, 2003, 3001, 4001, 5003, 6007)
 
 
 @dataclass(frozen=True)
@@ -29,28 +32,39 @@ def apply_to_tiles(
     """Call `kernel(probes, stock)` on each tile: one piece of probes and one of stock from the same region.
 
     Regions are counted first and salted by their size, so a hot region becomes many tiles and a region that only one
-    side has isn't shuffled at all. Pairs never become rows; the kernel returns a few rows per probe.
+    side has isn't shuffled at all. Without `region` columns, all rows are one region. Pairs never become rows; the
+    kernel returns a few rows per probe.
     """
     region = list(region)
-
-    def piece_counts(side: Side, name: str) -> DataFrame:
-        return side.rows.groupBy(*region).agg(F.ceil(F.count("*") / side.piece_rows).alias(f"{name}_pieces"))
-
-    layout = materialize(piece_counts(probes, "_probe").join(piece_counts(stock, "_stock"), region))
+    with_piece_counts = _piece_counter({"_probe_pieces": probes, "_stock_pieces": stock}, region)
     tile = [*region, "_probe_piece", "_stock_piece"]
-    spark = layout.sparkSession
+    spark = probes.rows.sparkSession
     # A tile is much work for few bytes, so the number of tasks is fixed rather than left to adaptive coalescing.
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     )
 
     def tiled(side: Side, own: str, other: str):
-        placed = side.rows.join(layout, region).select(
+        placed = with_piece_counts(side.rows).select(
             *(F.col(name).alias(name) for name in side.rows.columns),
             F.pmod(F.xxhash64(side.unit), F.col(f"{own}_pieces")).alias(f"{own}_piece"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_pieces") - 1)).alias(f"{other}_piece"),
         )
-        return placed.repartition(tasks, *tile).groupBy(*tile)
+        task = F.pmod(sum(F.pmod(key, F.lit(tasks)) * stride for key, stride in zip(tile, _STRIDES)), F.lit(tasks))
+        return placed.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task").groupBy("_task", *tile)
 
     tiles = tiled(probes, "_probe", "_stock").cogroup(tiled(stock, "_stock", "_probe"))
     return tiles.applyInArrow(lambda left, right: kernel(left, right), schema)
+
+
+def _piece_counter(sides: dict[str, Side], region: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that tells rows into how many pieces each side of their region is cut."""
+    if not region:
+        constants = {name: F.lit(side.rows.count() // side.piece_rows + 1) for name, side in sides.items()}
+        return lambda rows: rows.withColumns(constants)
+    one, other = (
+        side.rows.groupBy(*region).agg(F.ceil(F.count("*") / side.piece_rows).alias(name))
+        for name, side in sides.items()
+    )
+    layout = materialize(one.join(other, region))
+    return lambda rows: rows.join(layout, region)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from loomcast.features import cluster_stats, family_stats, products
 from loomcast.features.cleaning import distinct_products
 from loomcast.features.cluster_stats import CLUSTER, ClusterStatistics
-from loomcast.features.panel import AGE, sales_totals, weekly_totals
-from loomcast.features.photos import history_photos, with_photo_columns
+from loomcast.features.panel import sales_totals
+from loomcast.features.photos import distinct_photos, with_photo_columns
 from loomcast.functions.calendar import season_type
 from loomcast.functions.numbers import units_sold
 from loomcast.operators.frames import small_frame
@@ -26,7 +26,7 @@ def _styled_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past product's total, mean and median sales, and its pace in the first three weeks."""
     history = DataFolder(spark, data_dir).history
-    return products.product_sales(products.launch_totals(weekly_totals(history)), products.sales_values(history))
+    return products.product_sales(products.launch_totals(history), products.sales_values(history))
 
 
 def top_bottom_performers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def cluster_life_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_demand_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much each style's sales change per week since launch, and how many products it has."""
     data = DataFolder(spark, data_dir)
-    photos = data.styles.of_photos(history_photos(data.history))
+    photos = data.styles.of_photos(distinct_photos(data.history))
     sloped = cluster_stats.with_demand_slope(cluster_stats.totals_by_age(with_photo_columns(data.history, photos)))
     slopes = sloped.groupBy(CLUSTER, "cluster_demand_slope").agg(F.sum("row_count").alias("row_count"))
     described = slopes.join(cluster_stats.popularity(photos), CLUSTER)
@@ -78,7 +78,7 @@ def cluster_demand_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_product_cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new product, the statistics of its style as of history's latest season."""
     data = DataFolder(spark, data_dir)
-    photos = data.styles.of_photos(history_photos(data.history))
+    photos = data.styles.of_photos(distinct_photos(data.history))
     outlook = ClusterStatistics.fit(with_photo_columns(data.history, photos), photos).outlook()
     return outlook.attach(data.styles.of_catalogue(data.catalogue).select("id", CLUSTER))
 

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomcast.features import colors, lookalikes, products
-from loomcast.features.panel import weekly_totals
-from loomcast.features.photos import by_origin, catalogue_vectors, history_photos, history_vectors, weighted_points
+from loomcast.features.photos import distinct_photos, first_vectors, is_past, weighted_points
 from loomcast.features.styles import Styles, compare_cluster_counts, fit_embedding_projection
 from loomcast.features.trend import TREND_FEATURES, TrendCentroids, trend_signs
-from loomcast.functions.vectors import length, vector_literal
+from loomcast.functions.vectors import length
 from loomcast.operators.neighbors import nearest_neighbors
+from loomcast.operators.projection import Projection
 from loomcast.operators.quantiles import value_counts
 from loomcast.queries.folder import DataFolder
 from loomcast.runtime import materialize, materialize_all, new_output_folder, report, side_by_side
@@ -25,56 +24,55 @@ from loomcast.sources.outputs import write_document
 APPROXIMATE_RECALL = 0.95
 
 
-def _past_vectors(data: DataFolder) -> DataFrame:
-    return history_vectors(history_photos(data.history))
+def _photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = DataFolder(spark, data_dir)
+    return distinct_photos(data.history, data.catalogue)
+
 
+def _past_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(first_vectors(distinct_photos(DataFolder(spark, data_dir).history)))
 
-def _all_vectors(data: DataFolder, photos: DataFrame) -> DataFrame:
-    return by_origin(history_vectors(photos), catalogue_vectors(data.catalogue))
+
+def _projected_photos(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Projection]:
+    """All photos, and the scaling and axes fitted on those of history, which are stored for later catalogues."""
+    photos = materialize(_photos(spark, data_dir))
+    projection = fit_embedding_projection(photos.where(is_past()))
+    write_document(spark, new_output_folder(spark, "projection"), asdict(projection))
+    return photos, projection
 
 
 def product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numeric vector per past and new product, and how many of its embedding texts can't be used."""
-    data = DataFolder(spark, data_dir)
-    return _all_vectors(data, history_photos(data.history)).withColumnRenamed("vector", "embedding")
+    return first_vectors(_photos(spark, data_dir)).withColumnRenamed("vector", "embedding")
 
 
 def nearest_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """The style anchor nearest to each past and new product, and the distance to it."""
-    data = DataFolder(spark, data_dir)
-    styled = _all_vectors(data, history_photos(data.history)).withColumns(data.styles.columns())
+    styled = first_vectors(_photos(spark, data_dir)).withColumns(DataFolder(spark, data_dir).styles.columns())
     return styled.select("origin", "id", "emb_cluster", "emb_dist")
 
 
 def standardize_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's vector, scaled by the means and deviations of history, which are stored for later use."""
-    data = DataFolder(spark, data_dir)
-    photos = materialize(history_photos(data.history))
-    projection = fit_embedding_projection(photos)
-    write_document(spark, new_output_folder(spark, "projection"), asdict(projection))
-    return _all_vectors(data, photos).select("origin", "id", projection.scaled("vector").alias("scaled"))
+    """Each product's vector, scaled by the means and deviations of history."""
+    photos, projection = _projected_photos(spark, data_dir)
+    return first_vectors(photos).select("origin", "id", projection.scaled("vector").alias("scaled"))
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's vector on the principal axes of history, which are stored for later use; zeros without one."""
-    data = DataFolder(spark, data_dir)
-    photos = materialize(history_photos(data.history))
-    projection = fit_embedding_projection(photos)
-    write_document(spark, new_output_folder(spark, "projection"), asdict(projection))
-    components = F.coalesce(projection.components("vector"), vector_literal(np.zeros(COMPONENTS)))
-    reduced = _all_vectors(data, photos).select("origin", "id", components.alias("components"))
+    """Each product's vector on the principal axes of history; zeros for a product without one."""
+    photos, projection = _projected_photos(spark, data_dir)
+    components = F.coalesce(projection.components("vector"), F.array_repeat(F.lit(0.0), COMPONENTS))
+    reduced = first_vectors(photos).select("origin", "id", components.alias("components"))
     return reduced.withColumns({"component_norm": length("components"), "first_abs": F.abs(F.get("components", 0))})
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's place among style clusters learned from history. The fit is stored for later use."""
-    data = DataFolder(spark, data_dir)
-    photos = materialize(history_photos(data.history))
-    projection = fit_embedding_projection(photos)
+    """Each product's place among style clusters learned from history. Their centres are stored for later use."""
+    photos, projection = _projected_photos(spark, data_dir)
     components = projection.components("vector")
-    styles = Styles.learn(weighted_points(photos).withColumn("vector", components))
+    styles = Styles.learn(weighted_points(photos.where(is_past())).withColumn("vector", components))
     write_document(spark, new_output_folder(spark, "styles"), {**asdict(projection), "centres": styles.centres})
-    styled = _all_vectors(data, photos).withColumns(styles.columns(components))
+    styled = first_vectors(photos).withColumns(styles.columns(components))
     return styled.select("origin", "id", F.col("vector").isNotNull().alias("has_vector"), "emb_cluster", "emb_dist")
 
 
@@ -93,7 +91,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_style_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well 2 to 30 clusters, in steps of four, separate the principal components of history's photos."""
-    photos = materialize(history_photos(DataFolder(spark, data_dir).history))
+    photos = materialize(distinct_photos(DataFolder(spark, data_dir).history))
     points = weighted_points(photos).withColumn("vector", fit_embedding_projection(photos).components("vector"))
     return compare_cluster_counts(points, range(2, 31, 4), scale=False).drop("centres")
 
@@ -101,41 +99,36 @@ def choose_style_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each product looks like best sellers than like poor ones. The centroids are stored."""
     data = DataFolder(spark, data_dir)
-    past, totals = materialize_all(_past_vectors(data), products.product_totals(data.history))
-    centroids = TrendCentroids.fit(past, totals)
+    vectors = first_vectors(distinct_photos(data.history, data.catalogue))
+    vectors, totals = materialize_all(vectors, products.product_totals(data.history))
+    centroids = TrendCentroids.fit(vectors.where(is_past()), totals)
     write_document(spark, new_output_folder(spark, "trend_centroids"), asdict(centroids))
-    scored = centroids.with_scores(by_origin(past, catalogue_vectors(data.catalogue)))
-    scores = materialize(scored.select("origin", "id", *TREND_FEATURES))
+    scores = materialize(centroids.with_scores(vectors).select("origin", "id", *TREND_FEATURES))
     report("Trend scores", trend_signs(scores))
     return scores
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten other past products that look most like each past product."""
-    return nearest_neighbors(materialize(_past_vectors(DataFolder(spark, data_dir))))
+    return nearest_neighbors(_past_vectors(spark, data_dir))
 
 
 def similar_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten close look-alikes per past product, of which at least nine in ten are among the closest."""
-    return nearest_neighbors(materialize(_past_vectors(DataFolder(spark, data_dir))), recall=APPROXIMATE_RECALL)
+    return nearest_neighbors(_past_vectors(spark, data_dir), recall=APPROXIMATE_RECALL)
 
 
 def similar_products_for_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten past products that look most like each new product."""
-    data = DataFolder(spark, data_dir)
-    return nearest_neighbors(*materialize_all(_past_vectors(data), catalogue_vectors(data.catalogue)))
-
-
-def _sales_summaries(history: DataFrame) -> tuple[DataFrame, products.OverallSales]:
-    totals = materialize(products.launch_totals(weekly_totals(history)))
-    return totals, products.overall_sales(totals, products.sales_values(history))
+    vectors = materialize(first_vectors(_photos(spark, data_dir)))
+    return nearest_neighbors(vectors.where(is_past()), vectors.where(~is_past()))
 
 
 def similar_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each past product, how its ten closest look-alikes sold, each counting once."""
     history = DataFolder(spark, data_dir).history
     neighbors, (totals, overall) = side_by_side(
-        spark, lambda: similar_products(spark, data_dir), lambda: _sales_summaries(history)
+        spark, lambda: similar_products(spark, data_dir), lambda: products.sales_summaries(history)
     )
     demand = lookalikes.averaged_demand(neighbors, products.product_sales(totals, products.sales_values(history)))
     return lookalikes.with_demand(totals.select("id"), demand, overall)
@@ -147,7 +140,7 @@ def similar_demand_new(spark: SparkSession, data_dir: str) -> DataFrame:
     neighbors, (totals, overall), counts = side_by_side(
         spark,
         lambda: similar_products_for_new(spark, data_dir),
-        lambda: _sales_summaries(data.history),
+        lambda: products.sales_summaries(data.history),
         lambda: materialize(value_counts(products.sales_values(data.history), ["id"], "units")),
     )
     demand = lookalikes.pooled_demand(neighbors, totals, counts)

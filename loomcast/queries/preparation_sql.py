@@ -41,7 +41,8 @@ COLOR_CODES = statement(
     """past AS (
         SELECT name, count(*) AS uses, (row_number() OVER (ORDER BY name) - 1)::INT AS code
         FROM (SELECT coalesce(color_name, 'UNKNOWN') AS name FROM weekly_history) GROUP BY name)""",
-    "coming AS (SELECT coalesce(color_name, 'UNKNOWN') AS name, count(DISTINCT id) AS ids FROM new_products GROUP BY 1)",
+    """coming AS (
+        SELECT coalesce(color_name, 'UNKNOWN') AS name, count(DISTINCT id) AS ids FROM new_products GROUP BY name)""",
 )
 
 SALES_LAGS = statement(

@@ -63,7 +63,7 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     history = DataFolder(spark, data_dir).history
     per_row = [*RAW_NUMBERS, "weekly_sales"]
     rows = stack_features(history.withColumn("weekly_sales", units_sold()), per_row)
-    totals = stack_features(product_totals(history).withColumnRenamed("total_sales", "product_total"), ["product_total"])
+    totals = product_totals(history).select(F.lit("product_total"), "total_sales")
     return profiles.estimated_quantiles(rows.union(totals), [*per_row, "product_total"])
 
 

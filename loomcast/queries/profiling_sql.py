@@ -12,11 +12,13 @@ EXPLORE_HISTORY = statement(
            avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value, q25, median(x) AS q50, q75,
            max(x) AS max_value, min(x) FILTER (inside) AS whisker_low, max(x) FILTER (inside) AS whisker_high,
            count(*) FILTER (NOT inside) AS outlier_count
-    FROM (SELECT *, round(x, 6) BETWEEN round(q25 - 1.5 * (q75 - q25), 6) AND round(q75 + 1.5 * (q75 - q25), 6) AS inside
+    FROM (SELECT *, round(x, 6) BETWEEN round(q25 - 1.5 * (q75 - q25), 6)
+                                    AND round(q75 + 1.5 * (q75 - q25), 6) AS inside
           FROM numbers JOIN quartiles USING (feature))
     GROUP BY feature, q25, q75""",
     f"numbers AS (SELECT feature, feature_value AS x FROM {stacked('weekly_history', _DESCRIBED, 'DOUBLE')})",
-    "quartiles AS (SELECT feature, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.75) AS q75 FROM numbers GROUP BY 1)",
+    """quartiles AS (
+        SELECT feature, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.75) AS q75 FROM numbers GROUP BY feature)""",
 )
 
 COLUMN_PROFILE = " UNION ALL ".join(
@@ -54,7 +56,8 @@ SEASON_OVERVIEW = statement(
 def histogram_of(table: str, column: str) -> str:
     """Fifty equally wide bins of an integer column."""
     return f"""
-    SELECT bin::INT AS bin_no, low + bin * (high - low) / 50 AS bin_start, low + (bin + 1) * (high - low) / 50 AS bin_end,
+    SELECT bin::INT AS bin_no, low + bin * (high - low) / 50 AS bin_start,
+           low + (bin + 1) * (high - low) / 50 AS bin_end,
            count(*) FILTER (50 * ({column} - low) >= bin * (high - low)
                             AND (50 * ({column} - low) < (bin + 1) * (high - low) OR bin = 49)) AS row_count
     FROM {table}, range(50) bins(bin),
@@ -85,7 +88,8 @@ SALES_BY_STORE_COUNT = statement(
     SELECT num_stores, count(*) AS row_count, count(DISTINCT id) AS products,
            100 * row_count / (SELECT count(*) FROM binned) AS row_pct, avg(weekly_sales) AS mean_sales,
            median(weekly_sales) AS median_sales, bin_label, bin_mean_sales
-    FROM binned LEFT JOIN (SELECT bin_label, avg(weekly_sales) AS bin_mean_sales FROM binned GROUP BY 1) USING (bin_label)
+    FROM binned
+    LEFT JOIN (SELECT bin_label, avg(weekly_sales) AS bin_mean_sales FROM binned GROUP BY 1) USING (bin_label)
     WHERE num_stores IS NOT NULL GROUP BY num_stores, bin_label, bin_mean_sales""",
     f"binned AS (SELECT id, num_stores, weekly_sales, {STORE_BIN} AS bin_label FROM weekly_history)",
 )

@@ -31,7 +31,8 @@ def categorical_feature_check(
     """Whether training saw each new product's categories, how often, and how they sold."""
     data = DataFolder(spark, data_dir)
     fills = fit_fills(data.history)
-    return CategoryProfile.of(clean_history(data.history, fills), features).place(clean_catalogue(data.catalogue, fills))
+    profile = CategoryProfile.of(clean_history(data.history, fills), features)
+    return profile.place(clean_catalogue(data.catalogue, fills))
 
 
 def default_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,12 +63,14 @@ def _categories(features: str) -> str:
     return f"""
     categories AS (
         SELECT id, feature, feature_value,
-               CASE WHEN feature_value IS NULL THEN 'missing' WHEN uses IS NULL THEN 'unseen' ELSE 'seen' END AS finding,
+               CASE WHEN feature_value IS NULL THEN 'missing' WHEN uses IS NULL THEN 'unseen' ELSE 'seen' END
+                   AS finding,
                coalesce(uses, 0) AS history_rows, 100 * history_rows / (SELECT count(*) FROM past) AS history_pct,
                mean_sales
         FROM {stacked("coming", features, "VARCHAR")}
         LEFT JOIN (SELECT feature, feature_value, count(*) AS uses, avg(units) AS mean_sales
-                   FROM {stacked("past", features, "VARCHAR", keep="units")} GROUP BY ALL) USING (feature, feature_value))"""
+                   FROM {stacked("past", features, "VARCHAR", keep="units")} GROUP BY ALL)
+            USING (feature, feature_value))"""
 
 
 _LEVELS = """
@@ -197,7 +199,8 @@ EXPLAIN_LOW_FORECASTS = statement(
     """
     SELECT id, production, coalesce(num_weeks, 0) AS num_weeks, total_raw, total_adjusted,
            CASE WHEN total_raw IS NULL THEN ['not_scored'] WHEN round(total_raw, 6) < 0 THEN ['negative_total']
-                WHEN round(total_raw, 6) < 0.5 THEN ['tiny_total'] WHEN round(total_adjusted, 6) < 1.5 THEN ['low_total']
+                WHEN round(total_raw, 6) < 0.5 THEN ['tiny_total']
+                WHEN round(total_adjusted, 6) < 1.5 THEN ['low_total']
                 ELSE [] END
            || if(min_week < 0, ['negative_weeks'], []) || if(round(avg_week, 6) < 0.1, ['low_average'], [])
            || if(patterns.num_weeks < 5, ['short_life'], []) || if(max_week < 0.1, ['all_weeks_small'], []) AS causes,

@@ -65,6 +65,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a stored table's rows out over all cores if it has too few splits, as well compressed text often has."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that one's small stages don't leave the cluster idle."""
     shared_folder(spark)

@@ -23,7 +23,7 @@ from loomcast.errors import InputError
 from loomcast.functions.calendar import is_iso_week
 from loomcast.functions.labels import first_label
 from loomcast.functions.text import semicolon_fields, typed_value
-from loomcast.runtime import materialize
+from loomcast.runtime import materialize, spread
 from loomcast.sources import files, schemas
 
 OK = "ok"
@@ -77,7 +77,7 @@ def _line_text() -> Column:
 
 def _records(lines: DataFrame) -> DataFrame:
     filled = lines.where((F.col("line_no") > 1) & ~F.col("raw_line").isin("", "\r"))
-    return filled.withColumn("fields", semicolon_fields(_line_text()))
+    return spread(filled).withColumn("fields", semicolon_fields(_line_text()))
 
 
 def _checked(records: DataFrame, schema: StructType, width: Column, place_of: Callable[[int], Column]) -> DataFrame:

@@ -21,11 +21,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
-    return system.isDirectory(location)
-
-
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match a glob pattern."""
     system, location = _resolve(spark, join(folder, pattern))

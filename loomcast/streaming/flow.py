@@ -14,6 +14,7 @@ from loomcast.runtime import new_scratch_folder
 from loomcast.sources.keyed import KeyedTable
 
 REPLAY_BATCHES = 3
+_LEAST_ROWS_PER_FILE = 25_000
 
 
 @dataclass(frozen=True)
@@ -36,16 +37,19 @@ class Flow:
 
 def arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or 2**31 - 1).parquet(str(folder))
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limits).parquet(str(folder))
 
 
 def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches, for filling a stream's tables from an archive."""
     spark = table.sparkSession
     folder = new_scratch_folder(spark)
-    table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(folder)
+    batch_rows = ceil(table.count() / batches)
+    files_per_batch = min(batch_rows // _LEAST_ROWS_PER_FILE + 1, spark.sparkContext.defaultParallelism)
+    table.write.option("maxRecordsPerFile", ceil(batch_rows / files_per_batch)).parquet(folder)
     written = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return arrivals(spark, folder, table.schema, max(written // batches, 1))
+    return arrivals(spark, folder, table.schema, ceil(written / batches))
 
 
 def keep_current(
@@ -59,6 +63,14 @@ def keep_current(
     The query takes in what has arrived and stops; with `every`, such as "5 minutes", it keeps running. Its checkpoint
     lies beside the table, because the table's version numbers are the checkpoint's batch ids.
     """
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if table.has_reached(batch_id):
+            # A replayed batch is stored already, but Spark saves the stream's state only while it computes a batch.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.location}_checkpoint")
-    return writer.foreachBatch(store or table.upsert).trigger(**trigger).start()
+    return writer.foreachBatch(store or upsert).trigger(**trigger).start()

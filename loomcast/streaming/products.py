@@ -30,9 +30,8 @@ def track_product_styles(
         lookup = launch_velocities(materialize(totals_by_age(styles.of_history(history))))
         return ClusterLookup(materialize(lookup.table), lookup.defaults)
 
-    velocities, families = side_by_side(
-        spark, measure_styles, lambda: materialize(history.select("family", F.lit(True).alias("family_seen")).distinct())
-    )
+    seen = history.select("family", F.lit(True).alias("family_seen")).distinct()
+    velocities, families = side_by_side(spark, measure_styles, lambda: materialize(seen))
     described = velocities.attach(styles.of_catalogue(catalogue.select("id", "family", "image_embedding")))
     products = described.join(families, "family", "left").fillna({"family_seen": False})
     table = KeyedTable(spark, files.join(output, "product_styles"), ["id"])

@@ -98,8 +98,8 @@ def _history(draw):
 
 def _catalogue(draw):
     rows = [
-        product(product_id, id_season=draw.choice([90, 91]), family=draw.choice([*FAMILIES, "Hats"]), **_attributes(draw))
-        for product_id in [1, 2, 777, *range(1000, 1045)]
+        product(number, id_season=draw.choice([90, 91]), family=draw.choice([*FAMILIES, "Hats"]), **_attributes(draw))
+        for number in [1, 2, 777, *range(1000, 1045)]
     ]
     rows[-1].update(color_name="teal", fabric="hemp", price=2e9, num_sizes=-7, image_embedding=embedding(90, 90))
     return rows + [rows[3]] * 24 + draw.sample(rows, 5)
