@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loomcast.functions.calendar import is_fall
 from loomcast.functions.numbers import non_negative
-from loomcast.runtime import materialize
+from loomcast.runtime import broadcast_if_small, materialize
 from loomcast.settings import FORGOTTEN_ATTRIBUTE, GARMENT_ATTRIBUTES, MEANINGLESS_ATTRIBUTE, PLAIN_PRINT
 
 # Columns that are too sparse to forecast from.
@@ -65,4 +65,5 @@ def _cleaned(products: DataFrame, fills: DataFrame) -> DataFrame:
     filled = {name: F.coalesce(name, f"{name}_fill", F.lit(MEANINGLESS_ATTRIBUTE)) for name in GARMENT_ATTRIBUTES}
     filled["print_type"] = F.coalesce("print_type", F.lit(PLAIN_PRINT))
     kept = [name for name in products.columns if name not in SPARSE_COLUMNS]
-    return products.join(fills, "family", "left").withColumns(filled).select(*kept, is_fall().alias("is_fall"))
+    with_fills = products.join(broadcast_if_small(fills), "family", "left")
+    return with_fills.withColumns(filled).select(*kept, is_fall().alias("is_fall"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loomcast.features.panel import AGE, in_first_weeks, mean_sales, roll_up, weekly_totals
 from loomcast.functions.calendar import season_type
-from loomcast.runtime import materialize
+from loomcast.runtime import broadcast_if_small, materialize
 from loomcast.settings import LAUNCH_WEEKS, LONG_LAUNCH_WEEKS
 
 CLUSTER = "emb_cluster"
@@ -120,7 +120,8 @@ class ClusterLookup:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         filled = {name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()}
-        return rows.join(self.table, CLUSTER, "left").withColumns(filled).select(*rows.columns, *self.defaults)
+        joined = rows.join(broadcast_if_small(self.table), CLUSTER, "left")
+        return joined.withColumns(filled).select(*rows.columns, *self.defaults)
 
 
 def launch_velocities(by_age: DataFrame) -> ClusterLookup:
@@ -154,7 +155,8 @@ class ClusterStatistics:
 
     def attach(self, styled_history: DataFrame) -> DataFrame:
         """History rows with the statistics of their cluster, season and year."""
-        return styled_history.join(self.table.drop("row_count", "sales"), [CLUSTER, "id_season", "iso_year"], "left")
+        statistics = broadcast_if_small(self.table.drop("row_count", "sales"))
+        return styled_history.join(statistics, [CLUSTER, "id_season", "iso_year"], "left")
 
     def outlook(self) -> ClusterLookup:
         """The statistics for coming products, to which history's latest season is the last one."""

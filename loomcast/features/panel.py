@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loomcast.functions.calendar import is_fall, peak_flags
 from loomcast.functions.numbers import units_sold
 from loomcast.operators.skew import HOT_GROUP_ROWS, hot_keys, treat_apart
-from loomcast.runtime import materialize
+from loomcast.runtime import broadcast_if_small, materialize
 from loomcast.settings import LAUNCH_WEEKS
 
 RUN = ["id", "id_season"]
@@ -82,7 +82,7 @@ def with_weeks_since_launch(
 
     def looked_up(hot: DataFrame) -> DataFrame:
         ages = materialize(weekly_totals(source.join(hot_runs, RUN, "left_semi")).select(*WEEK, AGE))
-        return hot.join(ages, WEEK)
+        return hot.join(broadcast_if_small(ages), WEEK)
 
     return treat_apart(rows, hot_runs, lambda ordinary: ordinary.withColumn(AGE, age_in_run()), looked_up)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loomcast.features.panel import launch_pace, mean_sales, roll_up_with_launch, sales_totals, weekly_totals
 from loomcast.functions.calendar import week_order
 from loomcast.functions.numbers import comparable, units_sold
-from loomcast.operators.quantiles import column_quantiles, grouped_median
+from loomcast.operators.quantiles import column_quantiles, grouped_median, value_counts
 from loomcast.runtime import materialize
 
 MASTER_ATTRIBUTES = (
@@ -78,6 +78,11 @@ def sales_values(history: DataFrame) -> DataFrame:
     return history.select("id", units_sold().alias("units"))
 
 
+def sales_counts(history: DataFrame) -> DataFrame:
+    """The stored `frequency` of each product's weekly `units`."""
+    return materialize(value_counts(sales_values(history), ["id"], "units"))
+
+
 def product_sales(totals: DataFrame, values: DataFrame) -> DataFrame:
     """Total, mean, median and launch pace per product, from its `launch_totals` and `sales_values`."""
     return totals.join(grouped_median(values, ["id"], "units", "median_sales"), "id").select(

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomcast.runtime import materialize
+from loomcast.runtime import broadcast_if_small, materialize
 
 HOT_GROUP_ROWS = 10_000
 
@@ -21,7 +21,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GROUP_ROW
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     hot = sizes.where(F.col("_size") > hot_rows).select(*keys)
-    return None if hot.isEmpty() else materialize(hot)
+    return None if hot.isEmpty() else broadcast_if_small(materialize(hot))
 
 
 def treat_apart(rows: DataFrame, keys: DataFrame | None, ordinary: Step, hot: Step) -> DataFrame:

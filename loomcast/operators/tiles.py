@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomcast.runtime import materialize
+from loomcast.runtime import broadcast_if_small, materialize
 
 TASKS_PER_CORE = 2
 
@@ -66,5 +66,5 @@ def _piece_counter(sides: dict[str, Side], region: list[str]) -> Callable[[DataF
         side.rows.groupBy(*region).agg(F.ceil(F.count("*") / side.piece_rows).alias(name))
         for name, side in sides.items()
     )
-    layout = materialize(one.join(other, region))
+    layout = broadcast_if_small(materialize(one.join(other, region)))
     return lambda rows: rows.join(layout, region)

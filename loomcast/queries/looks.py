@@ -14,7 +14,6 @@ from loomcast.features.trend import TREND_FEATURES, TrendCentroids, trend_signs
 from loomcast.functions.vectors import length
 from loomcast.operators.neighbors import nearest_neighbors
 from loomcast.operators.projection import Projection
-from loomcast.operators.quantiles import value_counts
 from loomcast.queries.folder import DataFolder
 from loomcast.runtime import materialize, materialize_all, new_output_folder, report, side_by_side
 from loomcast.settings import COMPONENTS
@@ -127,11 +126,13 @@ def similar_products_for_new(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each past product, how its ten closest look-alikes sold, each counting once."""
     history = DataFolder(spark, data_dir).history
-    neighbors, (totals, overall) = side_by_side(
-        spark, lambda: similar_products(spark, data_dir), lambda: products.sales_summaries(history)
-    )
-    demand = lookalikes.averaged_demand(neighbors, products.product_sales(totals, products.sales_values(history)))
-    return lookalikes.with_demand(totals.select("id"), demand, overall)
+
+    def summarize_sales() -> tuple[DataFrame, products.OverallSales]:
+        totals, overall = products.sales_summaries(history)
+        return materialize(products.product_sales(totals, products.sales_values(history))), overall
+
+    neighbors, (sales, overall) = side_by_side(spark, lambda: similar_products(spark, data_dir), summarize_sales)
+    return lookalikes.with_demand(sales.select("id"), lookalikes.averaged_demand(neighbors, sales), overall)
 
 
 def similar_demand_new(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def similar_demand_new(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: similar_products_for_new(spark, data_dir),
         lambda: products.sales_summaries(data.history),
-        lambda: materialize(value_counts(products.sales_values(data.history), ["id"], "units")),
+        lambda: products.sales_counts(data.history),
     )
     demand = lookalikes.pooled_demand(neighbors, totals, counts)
     return lookalikes.with_demand(data.catalogue.select("id").distinct(), demand, overall)

@@ -16,7 +16,7 @@ NEAREST_STYLE = statement(
 STANDARDIZE_EMBEDDINGS = statement(
     """
     SELECT origin, id, list((vector[place] - mean) / deviation ORDER BY place) FILTER (vector IS NOT NULL) AS scaled
-    FROM vectors, moments GROUP BY origin, id""",
+    FROM vectors LEFT JOIN moments ON true GROUP BY origin, id""",
     PARSED,
     VECTORS,
     """moments AS (

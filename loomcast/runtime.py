@@ -7,7 +7,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from loomcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_STEPS = 8
+BROADCAST_BYTES = 8 * 2**20
 
 _SCRATCH_NAME = f"loomcast-scratch-{uuid.uuid4().hex}"
 _scratch_folders: set[str] = set()
@@ -56,8 +59,7 @@ def clear_scratch(spark: SparkSession) -> None:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a Parquet table in the shared folder and return that table.
 
-    The result outlives any executor, and its readers prune columns. Its true size is known too, so a join
-    broadcasts it only while it is below the session's threshold and shuffles it beyond that.
+    The result outlives any executor, its readers prune columns, and joins are planned with its true size.
     """
     spark = frame.sparkSession
     path = new_scratch_folder(spark)
@@ -65,6 +67,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a stored table, or a reduction of one, for broadcast if its files are small.
+
+    The rows of a hot key then stay where they are. A larger lookup is joined by shuffle, where adaptive execution
+    splits the partitions of hot keys.
+    """
+    sizes = (files.size(lookup.sparkSession, unquote(path)) for path in lookup.inputFiles())
+    return lookup.hint("broadcast") if all(total <= BROADCAST_BYTES for total in accumulate(sizes)) else lookup
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Deal a stored table's rows out over all cores if it has too few splits, as well compressed text often has."""
     cores = table.sparkSession.sparkContext.defaultParallelism

@@ -23,7 +23,7 @@ from loomcast.errors import InputError
 from loomcast.functions.calendar import is_iso_week
 from loomcast.functions.labels import first_label
 from loomcast.functions.text import semicolon_fields, typed_value
-from loomcast.runtime import materialize, spread
+from loomcast.runtime import broadcast_if_small, materialize, spread
 from loomcast.sources import files, schemas
 
 OK = "ok"
@@ -45,7 +45,7 @@ def read_text_files(spark: SparkSession, location: str) -> DataFrame:
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = materialize(blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift")))
-    numbered = lines.join(shifts, ["file_name", "block"])
+    numbered = lines.join(broadcast_if_small(shifts), ["file_name", "block"])
     return numbered.withColumn("line_no", (F.col("line_id") + F.col("shift")).cast("int")).select(LINE_COLUMNS)
 
 
@@ -66,7 +66,7 @@ def parse_by_header(lines: DataFrame, schema: StructType) -> DataFrame:
         F.array_size("names").alias("width"),
         F.transform(F.lit(schema.names), lambda name: F.array_position("names", name).cast("int") - 1).alias("places"),
     )
-    records = _records(lines).join(materialize(layouts), "file_name", "left")
+    records = _records(lines).join(broadcast_if_small(materialize(layouts)), "file_name", "left")
     return _checked(records, schema, F.col("width"), lambda column_no: F.get("places", column_no))
 
 

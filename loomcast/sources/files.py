@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match a glob pattern."""
     system, location = _resolve(spark, join(folder, pattern))

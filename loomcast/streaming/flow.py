@@ -25,10 +25,11 @@ class Flow:
     queries: Sequence[StreamingQuery]
 
     def finish(self) -> DataFrame:
-        """Wait until the queries end, and return the table."""
+        """Wait until the queries end, and return the table. If one fails, the others are stopped."""
+        running = self.queries
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=5)]
         finally:
             for query in self.queries:
                 query.stop()
