@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loomcast.features.panel import AGE, in_first_weeks, mean_sales, roll_up, weekly_totals
 from loomcast.functions.calendar import season_type
+from loomcast.operators.frames import look_up
 from loomcast.runtime import broadcast_if_small, materialize
 from loomcast.settings import LAUNCH_WEEKS, LONG_LAUNCH_WEEKS
 
@@ -119,9 +120,7 @@ class ClusterLookup:
     defaults: dict[str, Any]
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        filled = {name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()}
-        joined = rows.join(broadcast_if_small(self.table), CLUSTER, "left")
-        return joined.withColumns(filled).select(*rows.columns, *self.defaults)
+        return look_up(rows, broadcast_if_small(self.table), CLUSTER, self.defaults)
 
 
 def launch_velocities(by_age: DataFrame) -> ClusterLookup:

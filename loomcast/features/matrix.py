@@ -89,6 +89,11 @@ def categorical_features(types: FeatureTypes) -> list[str]:
     return [name for name, kind in types.items() if kind == "string" or name in CLUSTER_NUMBERS]
 
 
+def report_features(types: FeatureTypes) -> None:
+    categorical = categorical_features(types)
+    report("Model features", {"categorical": categorical, "numeric": [n for n in types if n not in categorical]})
+
+
 def with_bins(frame: DataFrame, bins: Sequence[Bins] = MODEL_BINS) -> DataFrame:
     """Add the bin of each binned column that the frame has."""
     return frame.withColumns({one.name: one.category() for one in bins if one.column in frame.columns})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loomcast.features.panel import launch_pace, mean_sales, roll_up_with_launch, sales_totals, weekly_totals
 from loomcast.functions.calendar import week_order
 from loomcast.functions.numbers import comparable, units_sold
+from loomcast.operators.frames import look_up
 from loomcast.operators.quantiles import column_quantiles, grouped_median, value_counts
 from loomcast.runtime import materialize
 
@@ -59,13 +60,10 @@ def product_totals(history: DataFrame) -> DataFrame:
     return sales_totals(history, "id").select("id", F.col("sales").alias("total_sales"))
 
 
-def average_sales(history: DataFrame) -> DataFrame:
-    return history.groupBy("id").agg(F.avg(units_sold()).alias("avg_sales_id"))
-
-
 def with_average_sales(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add `avg_sales_id`: the mean weekly sales of the same id in history, or 0 if it never sold."""
-    return rows.join(average_sales(history), "id", "left").fillna({"avg_sales_id": 0.0})
+    averages = history.groupBy("id").agg(F.avg(units_sold()).alias("avg_sales_id"))
+    return look_up(rows, averages, "id", {"avg_sales_id": 0.0})
 
 
 def launch_totals(history: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The weekly forecast of each product."""
+"""The weekly forecast of each product. Once copies are dropped, a product has no more rows than the horizon weeks."""
 
 from __future__ import annotations
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,16 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, declared)
 
 
+def with_constants(frame: DataFrame, values: Mapping[str, Any]) -> DataFrame:
+    return frame.withColumns({name: F.lit(value) for name, value in values.items()})
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, defaults: Mapping[str, Any]) -> DataFrame:
+    """Add the columns named in `defaults` from a table with one row per key; the default where it has no value."""
+    filled = (F.coalesce(name, F.lit(value)).alias(name) for name, value in defaults.items())
+    return rows.join(table.select(key, *defaults), key, "left").select(*rows.columns, *filled)
+
+
 def stack_features(
     frame: DataFrame, features: Sequence[str], data_type: str = "double", keep: Sequence[str | Column] = ()
 ) -> DataFrame:

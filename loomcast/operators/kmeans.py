@@ -28,7 +28,12 @@ MAX_PASSES = 300
 
 # Centres rest once moving them would lower the inertia by less than this share.
 TOLERANCE = 1e-7
-_ROUNDING_NOISE = 1e-18
+
+# The tolerance that is met only when no point changes its cluster any more.
+AT_REST = 1e-18
+
+# The columns of a cluster's totals: the weight of its points, and their summed squared distances and offsets.
+_WEIGHT, _SQUARES, _OFFSETS = 0, 1, slice(2, None)
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,15 @@ class Clustering:
     inertia: float
 
 
+@dataclass(frozen=True)
+class _Move:
+    """The means of the clusters, the inertia around them, and by how much moving there lowered it."""
+
+    centres: np.ndarray
+    inertia: float
+    gain: float
+
+
 def distinct_points(points: DataFrame) -> DataFrame:
     """A stored table in which equal vectors are one point with their summed weight."""
     return materialize(points.groupBy("vector").agg(F.sum("weight").alias("weight")))
@@ -57,17 +71,21 @@ def fit_kmeans(
     if not counts or points.isEmpty():
         return {count: Clustering(np.empty((0, 0)), 0.0) for count in counts}
     candidates = _prepared_starts(points, counts, starts, seed, max(sample_size, 8 * max(counts)))
-    fitted: dict[int, Clustering] = {}
+    fitted: dict[int, np.ndarray] = {}
     passes = 0
     with repeated_passes(points) as over_all_points:
         while candidates and passes < MAX_PASSES:
             totals = over_all_points(partial(_batch_totals, [centres for _, centres in candidates]), add_arrays)
             best = _best_per_count(candidates, totals)
-            fitted.update({count: clustering for count, (clustering, _) in best.items()})
-            candidates = [(count, c.centres) for count, (c, gain) in best.items() if gain > tolerance * c.inertia]
+            fitted.update({count: move.centres for count, move in best.items()})
+            candidates = [(count, move.centres) for count, move in best.items() if move.gain > tolerance * move.inertia]
             passes += 1
+        final_totals = over_all_points(partial(_batch_totals, list(fitted.values())), add_arrays)
     log.info("Fitted k-means for %s centres in %d passes", counts, passes)
-    return fitted
+    return {
+        count: Clustering(centres[np.lexsort(centres.T[::-1])], float(totals[:, _SQUARES].sum()))
+        for (count, centres), totals in zip(fitted.items(), final_totals)
+    }
 
 
 def silhouettes(
@@ -109,8 +127,9 @@ def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def settle(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps: int = MAX_PASSES) -> np.ndarray:
     """Move centres to the means of their points in a sample until they rest, for at most `steps` steps."""
     for _ in range(steps):
-        centres, inertia, gain = _moved(centres, _totals(vectors, weights, centres))
-        if gain <= _ROUNDING_NOISE * inertia:
+        move = _move(centres, _totals(vectors, weights, centres))
+        centres = move.centres
+        if move.gain <= AT_REST * move.inertia:
             break
     return centres
 
@@ -149,15 +168,13 @@ def _spread_centres(vectors: np.ndarray, weights: np.ndarray, count: int, random
     return vectors[chosen]
 
 
-def _best_per_count(
-    candidates: Sequence[tuple[int, np.ndarray]], totals: Sequence[np.ndarray]
-) -> dict[int, tuple[Clustering, float]]:
-    """Move each candidate's centres; keep the first of the best per count, with what its move gained."""
-    best: dict[int, tuple[Clustering, float]] = {}
+def _best_per_count(candidates: Sequence[tuple[int, np.ndarray]], totals: Sequence[np.ndarray]) -> dict[int, _Move]:
+    """Move each candidate's centres, and keep the first of the best per count."""
+    best: dict[int, _Move] = {}
     for (count, centres), total in zip(candidates, totals):
-        moved, inertia, gain = _moved(centres, total)
-        if count not in best or inertia < best[count][0].inertia * (1 - 1e-12):
-            best[count] = Clustering(moved[np.lexsort(moved.T[::-1])], inertia), gain
+        move = _move(centres, total)
+        if count not in best or move.inertia < best[count].inertia * (1 - 1e-12):
+            best[count] = move
     return best
 
 
@@ -167,7 +184,7 @@ def _batch_totals(centre_sets: Sequence[np.ndarray], batch: pa.RecordBatch) -> l
 
 
 def _totals(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per centre: the weight of its points, their squared distances, and their offsets from it, summed."""
+    """One row of totals per centre, over the vectors that are nearest to it."""
     owner = nearest(vectors, centres)
     offsets = vectors - centres[owner]
     membership = np.zeros((len(centres), len(vectors)))
@@ -176,12 +193,11 @@ def _totals(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np
     return np.column_stack([membership.sum(axis=1), membership @ squared, membership @ offsets])
 
 
-def _moved(centres: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """The means of the clusters, the inertia around them, and by how much the move lowered it."""
-    sizes = totals[:, 0]
-    steps = totals[:, 2:] / np.where(sizes > 0, sizes, 1)[:, None]
+def _move(centres: np.ndarray, totals: np.ndarray) -> _Move:
+    sizes = totals[:, _WEIGHT]
+    steps = totals[:, _OFFSETS] / np.where(sizes > 0, sizes, 1)[:, None]
     gain = float(sizes @ np.einsum("ij,ij->i", steps, steps))
-    return centres + steps, max(float(totals[:, 1].sum()) - gain, 0.0), gain
+    return _Move(centres + steps, max(float(totals[:, _SQUARES].sum()) - gain, 0.0), gain)
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loomcast.plans import ingestion
 from loomcast.queries.folder import DataFolder
 from loomcast.runtime import new_output_folder
+from loomcast.sources import schemas
 from loomcast.streaming import products, reports
 from loomcast.streaming.flow import replay
 
@@ -33,31 +34,31 @@ def upsert_weekly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest reported figures per product and week, after the whole feed has streamed in."""
-    feed = replay(DataFolder(spark, data_dir).feed)
+    feed = replay(spark, DataFolder(spark, data_dir).feed_location, schemas.FEED)
     return reports.track_latest_weeks(feed, new_output_folder(spark, "stream")).finish()
 
 
 def stream_family_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's season totals and mean weekly sales, after the whole feed has streamed in."""
-    feed = replay(DataFolder(spark, data_dir).feed)
+    feed = replay(spark, DataFolder(spark, data_dir).feed_location, schemas.FEED)
     totals = reports.track_family_demand(feed, new_output_folder(spark, "stream")).finish()
     return totals.withColumns({name: F.col(name).cast("double") for name in ("total_sales", "total_demand")})
 
 
 def stream_launch_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's launch pace and latest sales lags, after the whole feed has streamed in."""
-    feed = replay(DataFolder(spark, data_dir).feed)
+    feed = replay(spark, DataFolder(spark, data_dir).feed_location, schemas.FEED)
     return reports.track_launch_velocity(feed, new_output_folder(spark, "stream")).finish()
 
 
 def stream_new_product_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new product's style and that style's past launch pace, after the whole catalogue has streamed in."""
     data = DataFolder(spark, data_dir)
-    output = new_output_folder(spark, "stream")
-    return products.track_product_styles(replay(data.catalogue), data.history, data.styles, output).finish()
+    catalogue, output = replay(spark, data.catalogue_location, schemas.CATALOGUE), new_output_folder(spark, "stream")
+    return products.track_product_styles(catalogue, data.history, data.styles, output).finish()
 
 
 def stream_production_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored product's quantity, after all weekly scores have streamed in."""
-    scores = replay(DataFolder(spark, data_dir).scores)
+    scores = replay(spark, DataFolder(spark, data_dir).scores_location, schemas.SCORES)
     return products.track_production_plan(scores, new_output_folder(spark, "stream")).finish()

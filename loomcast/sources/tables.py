@@ -26,6 +26,7 @@ def read_table(spark: SparkSession, location: str, schema: StructType | None = N
     exported_schema = files.join(path, outputs.CSV_SCHEMA)
     if files.exists(spark, exported_schema):
         stored = StructType.fromJson(json.loads(files.read_text(spark, exported_schema)))
+        # With a null marker that no text has, only an empty field is null and a quoted empty text stays text.
         frame = spark.read.schema(stored).options(**outputs.CSV_OPTIONS, multiLine=True, nullValue="\0").csv(path)
     elif path.endswith((".csv", ".csv.gz")):
         frame = _read_delimited(spark, path, infer_types=schema is None)
@@ -51,6 +52,8 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
 
 def conform(frame: DataFrame, schema: StructType, what: str = "The table") -> DataFrame:
     """The declared columns in their order and types, matched by name in any case. An absent one is an error."""
+    if frame.schema.simpleString() == schema.simpleString():
+        return frame
     present = {name.lower() for name in frame.columns}
     for name, alias in COLUMN_ALIASES.items():
         if name not in present and alias in present:

@@ -10,6 +10,7 @@ from loomcast.features.panel import AGE
 from loomcast.features.styles import Styles
 from loomcast.forecast.production import production, total_columns
 from loomcast.forecast.weekly import RAW, ensemble_columns
+from loomcast.operators.frames import look_up
 from loomcast.runtime import broadcast_if_small, materialize, side_by_side
 from loomcast.settings import SAFETY_FACTOR
 from loomcast.sources import files
@@ -33,7 +34,7 @@ def track_product_styles(
     seen = history.select("family", F.lit(True).alias("family_seen")).distinct()
     velocities, families = side_by_side(spark, measure_styles, lambda: materialize(seen))
     described = velocities.attach(styles.of_catalogue(catalogue.select("id", "family", "image_embedding")))
-    products = described.join(broadcast_if_small(families), "family", "left").fillna({"family_seen": False})
+    products = look_up(described, broadcast_if_small(families), "family", {"family_seen": False})
     table = KeyedTable(spark, files.join(output, "product_styles"), ["id"])
     columns = "id", "emb_cluster", "emb_dist", "velocity_1_3", "family_seen"
     return Flow(table, [keep_current(products.select(*columns), table, every)])

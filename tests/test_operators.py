@@ -11,7 +11,7 @@ from loomcast.features.panel import WEEK, with_weeks_since_launch
 from loomcast.operators.batches import reduce_batches, sample_vectors
 from loomcast.operators.cells import split_into_cells
 from loomcast.operators.frames import small_frame
-from loomcast.operators.kmeans import distinct_points, fit_kmeans, silhouettes
+from loomcast.operators.kmeans import AT_REST, distinct_points, fit_kmeans, silhouettes
 from loomcast.operators.neighbors import nearest_neighbors
 from loomcast.operators.numbering import number_rows
 from loomcast.operators.projection import fit_projection
@@ -129,7 +129,7 @@ def test_kmeans_from_a_small_sample_rests_on_all_points(spark):
     vectors, weights = blobs(2000, spread=0.6), np.arange(2000) % 5 + 1
     weights[0] = 3000
     points = distinct_points(weighted(spark, vectors, weights))
-    fitted = fit_kmeans(points, [3, 8], sample_size=200, tolerance=1e-15)
+    fitted = fit_kmeans(points, [3, 8], sample_size=200, tolerance=AT_REST)
     estimates = silhouettes(points, [clustering.centres for clustering in fitted.values()], sample_size=1200)
     for (count, clustering), estimate in zip(fitted.items(), estimates):
         gaps = brute_force.distances(vectors, clustering.centres)
@@ -141,6 +141,12 @@ def test_kmeans_from_a_small_sample_rests_on_all_points(spark):
         assert estimate == pytest.approx(brute_force.silhouette(vectors, weights, labels), abs=0.02)
 
 
+def test_inertia_is_that_of_the_returned_centres_even_before_they_rest(spark):
+    vectors = blobs(1500, spread=5.0)
+    clustering = fit_kmeans(weighted(spark, vectors, [1] * 1500), [6], sample_size=60, tolerance=0.5)[6]
+    assert clustering.inertia == pytest.approx((brute_force.distances(vectors, clustering.centres).min(1) ** 2).sum())
+
+
 def test_kmeans_gives_fewer_centres_for_fewer_distinct_points(spark):
     points = distinct_points(weighted(spark, [[0.0], [-0.0], [2.0], [2.0]], [1, 1, 1, 5]))
     assert fit_kmeans(points, [5])[5].centres.tolist() == [[0.0], [2.0]]

@@ -11,7 +11,7 @@ from loomcast.queries import loading_sql
 from loomcast.queries.folder import DataFolder
 from loomcast.sources import outputs
 from loomcast.streaming import products, reports
-from loomcast.streaming.flow import arrivals
+from loomcast.streaming.flow import arrivals, replay
 from tests.support import SCHEMAS, arrow_table, assert_same_rows, database, read_rows
 
 # For each stream: its input, how it is started, the table after whose second write it is stopped, and its result.
@@ -53,5 +53,15 @@ def test_a_stream_resumes_after_a_failure(spark, awkward_dir, tmp_path, monkeypa
     assert_same_rows(as_doubles(run()), database(awkward_dir).sql(sql))
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_an_archive_is_replayed_whole_in_several_batches(spark, tmp_path, files):
+    archive, sizes = spark.range(600, numPartitions=files), []
+    archive.write.parquet(str(tmp_path / "archive"))
+    writer = replay(spark, tmp_path / "archive", archive.schema).writeStream.trigger(availableNow=True)
+    query = writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).start(checkpointLocation=tmp_path / "at")
+    query.awaitTermination()
+    assert sizes == [200, 200, 200]
+
+
 def as_doubles(table):
     return table.withColumns({name: F.col(name).cast("double") for name, kind in table.dtypes if "decimal" in kind})
