@@ -34,7 +34,7 @@ def distinct_photos(history: DataFrame | None = None, catalogue: DataFrame | Non
         if rows is not None
     )
     photos = (
-        reduce(lambda past, new: past.union(new), shown)
+        reduce(DataFrame.union, shown)
         .groupBy("origin", "id", "image_embedding")
         .agg(F.count("*").alias("row_count"), F.min("shown").alias("first_shown"))
     )

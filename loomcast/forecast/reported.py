@@ -16,6 +16,9 @@ from loomcast.sources import schemas
 FIGURES = ["family", "weekly_sales", "weekly_demand"]
 REPORT = [*FIGURES, "report_id", "reported_at"]
 
+# The key of stored weekly figures. Time leads, so that tables sorted by it keep the weeks of a delivery together.
+STORED_WEEK = ["id_season", "iso_year", "num_week_iso", "id"]
+
 
 def _has_null() -> Column:
     return reduce(or_, (F.col(name).isNull() for name in schemas.FEED.names))

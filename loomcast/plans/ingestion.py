@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomcast.features.panel import WEEK
-from loomcast.forecast.reported import FIGURES, latest_reports, recency, rejected_reports, usable_reports
+from loomcast.forecast.reported import FIGURES, STORED_WEEK, latest_reports, recency, rejected_reports, usable_reports
 from loomcast.runtime import materialize, report, side_by_side
 from loomcast.sources import delivered, files, schemas
 from loomcast.sources.keyed import KeyedTable
@@ -53,7 +53,7 @@ def _append_new(rows: DataFrame, folder: str, key: list[str]) -> None:
 
 def weekly_figures(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `upsert_weekly_reports` keeps in its output folder."""
-    return KeyedTable(spark, files.join(output, "weekly_figures"), WEEK)
+    return KeyedTable(spark, files.join(output, "weekly_figures"), STORED_WEEK)
 
 
 def upsert_weekly_reports(spark: SparkSession, history: str, feed: str, output: str) -> DataFrame:
@@ -73,7 +73,7 @@ def upsert_weekly_reports(spark: SparkSession, history: str, feed: str, output:
             }
             table.replace(read_history(spark, history).select(*WEEK, *FIGURES).withColumns(unreported))
         winners = materialize(latest_reports(usable_reports(reports)))
-        touched = table.read(lambda rows: rows.join(winners, WEEK, "left_semi"))
+        touched = table.read_matching(winners.select(*WEEK))
         matched = winners.join(touched.groupBy(*WEEK).agg(F.max(recency()).alias("stored")), WEEK, "left")
         is_new = F.col("stored").isNull()
         changes = matched.where(is_new | (recency() > F.col("stored")))

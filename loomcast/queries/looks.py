@@ -17,7 +17,7 @@ from loomcast.operators.projection import Projection
 from loomcast.queries.folder import DataFolder
 from loomcast.runtime import materialize, materialize_all, new_output_folder, report, side_by_side
 from loomcast.settings import COMPONENTS
-from loomcast.sources.outputs import write_document
+from loomcast.sources.outputs import save_fit
 
 # The share of true look-alikes that the approximate search aims at. It leaves a margin above nine in ten.
 APPROXIMATE_RECALL = 0.95
@@ -36,7 +36,7 @@ def _projected_photos(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Pr
     """All photos, and the scaling and axes fitted on those of history, which are stored for later catalogues."""
     photos = materialize(_photos(spark, data_dir))
     projection = fit_embedding_projection(photos.where(is_past()))
-    write_document(spark, new_output_folder(spark, "projection"), asdict(projection))
+    save_fit(spark, new_output_folder(spark, "projection"), asdict(projection))
     return photos, projection
 
 
@@ -70,7 +70,7 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     photos, projection = _projected_photos(spark, data_dir)
     components = projection.components("vector")
     styles = Styles.learn(weighted_points(photos.where(is_past())).withColumn("vector", components))
-    write_document(spark, new_output_folder(spark, "styles"), {**asdict(projection), "centres": styles.centres})
+    save_fit(spark, new_output_folder(spark, "styles"), {**asdict(projection), "centres": styles.centres})
     styled = first_vectors(photos).withColumns(styles.columns(components))
     return styled.select("origin", "id", F.col("vector").isNotNull().alias("has_vector"), "emb_cluster", "emb_dist")
 
@@ -79,7 +79,8 @@ def color_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each colour name's cluster by its ordinal code. The codes and centres are stored for later use."""
     data = DataFolder(spark, data_dir)
     fitted = colors.ColorClusters.fit(data.history)
-    fitted.save(new_output_folder(spark, "color_clusters"))
+    values = {"fallback_code": fitted.fallback_code, "centres": fitted.centres}
+    save_fit(spark, new_output_folder(spark, "color_clusters"), values, codes=fitted.codes)
     return fitted.of_codes(colors.codes_with_catalogue(fitted.codes, data.catalogue)).drop("seen", "new_count")
 
 
@@ -101,7 +102,7 @@ def trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = first_vectors(distinct_photos(data.history, data.catalogue))
     vectors, totals = materialize_all(vectors, products.product_totals(data.history))
     centroids = TrendCentroids.fit(vectors.where(is_past()), totals)
-    write_document(spark, new_output_folder(spark, "trend_centroids"), asdict(centroids))
+    save_fit(spark, new_output_folder(spark, "trend_centroids"), asdict(centroids))
     scores = materialize(centroids.with_scores(vectors).select("origin", "id", *TREND_FEATURES))
     report("Trend scores", trend_signs(scores))
     return scores

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,22 +34,18 @@ class KeyedTable:
     def has_reached(self, number: int | None) -> bool:
         return number is not None and any(v.number >= number for v in outputs.versions(self.spark, self.location))
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. `restrict` may select by key columns; it is applied before versions are merged."""
-        in_force = self._in_force()
-        if not in_force:
-            raise InputError(f"Found no table at {self.location}.")
-        base = self.spark.read.parquet(in_force[0].folder)
-        if len(in_force) == 1:
-            return restrict(base).select(base.columns)
-        reader = self.spark.read.schema(base.schema)
-        changes = [reader.parquet(v.folder).withColumn("_version", F.lit(v.number)) for v in in_force[1:]]
-        latest = restrict(reduce(DataFrame.unionByName, changes))
-        unchanged = restrict(base).join(latest.select(*self.key), list(self.key), "left_anti")
-        if len(changes) > 1:
-            latest = latest.groupBy(*self.key).agg(F.max_by(F.struct(*base.columns), "_version").alias("row"))
-            latest = latest.select("row.*")
-        return unchanged.select(base.columns).unionByName(latest.select(base.columns))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merged(lambda rows: rows)
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `keys`, which has some or all of the key columns.
+
+        The range of the keys is pushed into the scan, so that files of seasons long past aren't read.
+        """
+        ends = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+        in_range = reduce(and_, (F.col(name).between(*pair) for name, pair in zip(keys.columns, ends)))
+        return self._merged(lambda rows: rows.where(in_range).join(keys, keys.columns, "left_semi"))
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         if not self.has_reached(number):
@@ -65,9 +62,26 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold the changes into one whole version, so that reading stays cheap."""
-        rows = self.read()
+        rows = self.read().sortWithinPartitions(*self.key)
         outputs.publish(self.spark, self.location, rows.write.parquet, self._in_force()[-1].number)
 
+    def _merged(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The versions in force as one table. `restrict` selects by key, and does so before they are merged."""
+        in_force = self._in_force()
+        if not in_force:
+            raise InputError(f"Found no table at {self.location}.")
+        base = self.spark.read.parquet(in_force[0].folder)
+        if len(in_force) == 1:
+            return restrict(base).select(base.columns)
+        reader = self.spark.read.schema(base.schema)
+        changes = [reader.parquet(v.folder).withColumn("_version", F.lit(v.number)) for v in in_force[1:]]
+        latest = restrict(reduce(DataFrame.unionByName, changes))
+        unchanged = restrict(base).join(latest.select(*self.key), list(self.key), "left_anti")
+        if len(changes) > 1:
+            latest = latest.groupBy(*self.key).agg(F.max_by(F.struct(*base.columns), "_version").alias("row"))
+            latest = latest.select("row.*")
+        return unchanged.select(base.columns).unionByName(latest.select(base.columns))
+
     def _in_force(self) -> list[outputs.Version]:
         """The latest whole version and the changes after it."""
         versions = outputs.versions(self.spark, self.location)

@@ -12,9 +12,11 @@ import posixpath
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loomcast.errors import InputError
 from loomcast.runtime import log, side_by_side
@@ -22,7 +24,7 @@ from loomcast.sources import files
 
 MARKER = "_COMPLETE"
 CSV_SCHEMA = "_schema.json"
-DOCUMENT = "document.json"
+FIT = "fit.json"
 
 # Quotes are doubled and outer spaces kept, so that text survives a round trip and spreadsheets can read it.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -74,13 +76,6 @@ def write_table(frame: DataFrame, location: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(publish(spark, location, frame.write.parquet))
 
 
-def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Publish independent tables under their names, side by side, and return the stored tables."""
-    spark = next(iter(tables.values())).sparkSession
-    steps = (lambda name=name: write_table(tables[name], files.join(folder, name)) for name in tables)
-    return dict(zip(tables, side_by_side(spark, *steps)))
-
-
 def export_csv(frame: DataFrame, location: str) -> str:
     """Publish `frame` as comma-separated files with a header and return their folder.
 
@@ -95,14 +90,25 @@ def export_csv(frame: DataFrame, location: str) -> str:
     return publish(spark, location, write)
 
 
-def write_document(spark: SparkSession, location: str, document: dict[str, Any]) -> None:
-    """Publish fitted values of fixed size, such as means or centres, as JSON. Arrays become lists."""
-    text = json.dumps(document, default=lambda array: array.tolist())
-    publish(spark, location, lambda folder: files.write_text(spark, files.join(folder, DOCUMENT), text))
+def save_fit(spark: SparkSession, location: str, values: dict[str, Any], **tables: DataFrame) -> None:
+    """Publish what belongs to one fit as one version: values of fixed size, such as centres, and lookup tables."""
+
+    def write(folder: str) -> None:
+        side_by_side(spark, *(partial(table.write.parquet, files.join(folder, name)) for name, table in tables.items()))
+        document = {"values": values, "tables": {name: table.schema.jsonValue() for name, table in tables.items()}}
+        files.write_text(spark, files.join(folder, FIT), json.dumps(document, default=lambda array: array.tolist()))
+
+    publish(spark, location, write)
 
 
-def read_document(spark: SparkSession, location: str, what: str = "fitted values") -> dict[str, Any]:
+def load_fit(spark: SparkSession, location: str, what: str = "fit") -> tuple[dict[str, Any], dict[str, DataFrame]]:
+    """The values and tables of a saved fit. Arrays come back as lists."""
     folder = current_folder(spark, location)
     if folder is None:
         raise InputError(f"Found no {what} at {location}.")
-    return json.loads(files.read_text(spark, files.join(folder, DOCUMENT)))
+    document = json.loads(files.read_text(spark, files.join(folder, FIT)))
+    tables = {
+        name: spark.read.schema(StructType.fromJson(schema)).parquet(files.join(folder, name))
+        for name, schema in document["tables"].items()
+    }
+    return document["values"], tables

@@ -6,19 +6,22 @@ import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from loomcast.errors import InputError
+from loomcast.runtime import materialize
 from loomcast.sources import files, outputs, schemas
 
 # Other names under which source systems deliver a column.
-COLUMN_ALIASES = {"iso_year": "year"}
+COLUMN_ALIASES = {"year": "iso_year"}
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType | None = None, what: str = "table") -> DataFrame:
     """The table at a location, which is a published output, Parquet, or `.csv` text with a header.
 
-    With a schema, the result has exactly the declared columns and types. `what` names the table in errors.
+    Column names come in lower case. With a schema, the result has exactly the declared columns and types. `what`
+    names the table in errors.
     """
     path = outputs.current_folder(spark, location) or str(location)
     if not files.exists(spark, path) or files.matching(spark, path, "v[0-9]*-whole-*"):
@@ -32,38 +35,45 @@ def read_table(spark: SparkSession, location: str, schema: StructType | None = N
         frame = _read_delimited(spark, path, infer_types=schema is None)
     else:
         frame = spark.read.parquet(path)
+    frame = _with_standard_names(frame)
     return frame if schema is None else conform(frame, schema, f"The {what} at {location}")
 
 
 def _read_delimited(spark: SparkSession, path: str, infer_types: bool) -> DataFrame:
-    """Raw deliveries separate fields by semicolons and processed ones by commas; the header tells which it is."""
+    """Text parsed once into a stored table, since jobs scan their input several times for a few columns each.
+
+    Raw deliveries separate fields by semicolons and processed ones by commas; the header tells which it is.
+    """
     header = spark.read.text(path).first()
     separator = ";" if header and ";" in header.value else ","
     reader = spark.read.options(**outputs.CSV_OPTIONS, sep=separator, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, inferSchema=infer_types)
+    frame = reader.csv(path, inferSchema=infer_types)
+    dates_as_text = {name: F.col(name).cast("string") for name, kind in frame.dtypes if kind in ("date", "timestamp")}
+    return materialize(frame.withColumns(dates_as_text))
+
+
+def _with_standard_names(frame: DataFrame) -> DataFrame:
+    names = [name.lower() for name in frame.columns]
+    aliases = {alias: name for alias, name in COLUMN_ALIASES.items() if name not in names}
+    names = [aliases.get(name, name) for name in names]
+    return frame if names == frame.columns else frame.toDF(*names)
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
-    present = {name.lower() for name in frame.columns}
-    absent = [name for name in names if name not in present]
+    absent = [name for name in names if name not in frame.columns]
     if absent:
         raise InputError(f"{what} lacks the columns {', '.join(absent)}.")
 
 
 def conform(frame: DataFrame, schema: StructType, what: str = "The table") -> DataFrame:
-    """The declared columns in their order and types, matched by name in any case. An absent one is an error."""
+    """The declared columns in their order and types. An absent one is an error."""
     if frame.schema.simpleString() == schema.simpleString():
         return frame
-    present = {name.lower() for name in frame.columns}
-    for name, alias in COLUMN_ALIASES.items():
-        if name not in present and alias in present:
-            frame = frame.withColumnRenamed(alias, name)
     require_columns(frame, schema.names, what)
-    found = {field.name.lower(): field.dataType for field in frame.schema}
 
     def declared(field: StructField) -> str:
         value = f"`{field.name}`"
-        if isinstance(field.dataType, IntegralType) and isinstance(found[field.name], StringType):
+        if isinstance(field.dataType, IntegralType) and isinstance(frame.schema[field.name].dataType, StringType):
             # Tools that keep integers with gaps as floats write them as `12.0`.
             value = f"CAST({value} AS DECIMAL(38, 9))"
         return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"

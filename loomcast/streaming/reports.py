@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loomcast.features.lags import LAG_COLUMNS, LAGS
 from loomcast.features.panel import RUN, WEEK
-from loomcast.forecast.reported import REPORT, latest_reports, recency, rejected_reports, usable_reports
+from loomcast.forecast.reported import REPORT, STORED_WEEK, latest_reports, recency, rejected_reports, usable_reports
 from loomcast.functions.numbers import non_negative, units_sold
 from loomcast.runtime import materialize
 from loomcast.settings import LAUNCH_WEEKS, LONG_LAUNCH_WEEKS
@@ -29,7 +29,7 @@ def track_latest_weeks(feed: DataFrame, output: str, every: str | None = None) -
     Unusable reports go to `quarantine` with the reason.
     """
     spark = feed.sparkSession
-    table = KeyedTable(spark, files.join(output, "latest_weeks"), WEEK)
+    table = KeyedTable(spark, files.join(output, "latest_weeks"), STORED_WEEK)
     quarantine = KeyedTable(spark, files.join(output, "quarantine"), ["report_id"])
     winners = latest_reports(usable_reports(feed).dropDuplicates(["report_id"]), reports=F.count("*"))
     return Flow(table, [keep_current(winners, table, every), keep_current(rejected_reports(feed), quarantine, every)])
@@ -108,15 +108,14 @@ def _follow_winners(
     the `winner` now, and whether that `has_changed`. The winners are stored last, so a batch that is replayed after a
     stop finds them as they were.
     """
-    winners = KeyedTable(table.spark, f"{table.location}_reports", WEEK)
+    winners = KeyedTable(table.spark, f"{table.location}_reports", STORED_WEEK)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if winners.has_reached(batch_id):
             return
         reports = batch.withColumn("is_stored", F.lit(False))
         if winners.exists():
-            touched = batch.select(*scope)
-            stored = winners.read(lambda rows: rows.join(touched, list(scope), "left_semi"))
+            stored = winners.read_matching(batch.select(*scope))
             reports = reports.unionByName(stored.withColumn("is_stored", F.lit(True)))
         report = F.struct(*REPORT)
         contest = reports.groupBy(*WEEK).agg(

@@ -60,6 +60,20 @@ def test_raw_text_is_read_by_its_header(spark, tmp_path):
     assert_same_rows(read_history(spark, path), history_of(spark, week(2**40, 5, 1.5, fabric='a;"b"', num_stores=12)))
 
 
+def test_processed_text_gets_standard_names_and_keeps_dates_as_text(spark, tmp_path):
+    path = tmp_path / "processed.csv"
+    path.write_text("ID,year,phase_in,R,has_plus_sizes\n7,2021,2021-03-01,0.5,True\n")
+    expected = {"id": 7, "iso_year": 2021, "phase_in": "2021-03-01", "r": 0.5, "has_plus_sizes": True}
+    assert rows_of(read_table(spark, path)) == [expected]
+
+
+def test_only_small_lookups_are_marked_for_broadcast(spark, monkeypatch):
+    lookup = runtime.materialize(spark.range(1000))
+    assert runtime.broadcast_if_small(lookup) is not lookup
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 100)
+    assert runtime.broadcast_if_small(lookup) is lookup
+
+
 def test_absent_columns_are_named(spark, tmp_path):
     history_of(spark).drop("family", "price").write.parquet(str(tmp_path / "history"))
     with pytest.raises(InputError, match="lacks the columns family, price"):
