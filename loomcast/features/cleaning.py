@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from loomcast.functions.calendar import is_fall
 from loomcast.functions.numbers import non_negative
 from loomcast.runtime import broadcast_if_small, materialize
-from loomcast.settings import FORGOTTEN_ATTRIBUTE, GARMENT_ATTRIBUTES, MEANINGLESS_ATTRIBUTE, PLAIN_PRINT
-
-# Columns that are too sparse to forecast from.
-SPARSE_COLUMNS = ("heel_shape_type", "toecap_type", "archetype")
+from loomcast.settings import (
+    FORGOTTEN_ATTRIBUTE,
+    GARMENT_ATTRIBUTES,
+    MEANINGLESS_ATTRIBUTE,
+    PLAIN_PRINT,
+    SPARSE_COLUMNS,
+)
 
 
 def distinct_products(catalogue: DataFrame) -> DataFrame:

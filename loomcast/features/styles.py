@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loomcast.errors import InputError
 from loomcast.features.cleaning import distinct_products
+from loomcast.features.panel import roll_up, sales_totals
 from loomcast.features.photos import PHOTO, distinct_photos, weighted_points, with_photo_columns
 from loomcast.functions.text import embedding_vector
 from loomcast.functions.vectors import nearest_centre, to_matrix
@@ -61,6 +62,11 @@ class Styles:
         """History rows with the style of their own embedding in place of its text."""
         return with_photo_columns(history, self.of_photos(distinct_photos(history)))
 
+    def sales_totals(self, history: DataFrame, *keys: str) -> DataFrame:
+        """Totals of history per style and `keys`. Rows are summed before styles are found, so one scan is enough."""
+        per_photo = sales_totals(history, "image_embedding", *keys)
+        return roll_up(per_photo.withColumns(self.columns(embedding_vector())), "emb_cluster", *keys)
+
     def of_catalogue(self, catalogue: DataFrame) -> DataFrame:
         """One row per new product, with the style of its embedding in place of its text."""
         return distinct_products(catalogue).withColumns(self.columns(embedding_vector())).drop("image_embedding")

@@ -10,6 +10,7 @@ from loomcast.forecast.reported import FIGURES, STORED_WEEK, latest_reports, rec
 from loomcast.runtime import materialize, report, side_by_side
 from loomcast.sources import delivered, files, schemas
 from loomcast.sources.keyed import KeyedTable
+from loomcast.sources.outputs import add_new_rows
 from loomcast.sources.tables import read_feed, read_history
 
 LINE_KEY = ["file_name", "line_no"]
@@ -36,33 +37,21 @@ def load_lines(checked: DataFrame, output: str) -> DataFrame:
     unreadable = checked.where(~is_ok).select(*LINE_KEY, "raw_line", "status")
     side_by_side(
         checked.sparkSession,
-        lambda: _append_new(readable, files.join(output, "rows"), LINE_KEY),
-        lambda: _append_new(unreadable, files.join(output, "quarantine"), LINE_KEY),
+        lambda: add_new_rows(readable, files.join(output, "rows"), LINE_KEY),
+        lambda: add_new_rows(unreadable, files.join(output, "quarantine"), LINE_KEY),
         lambda: report("Delivered lines", dict(checked.groupBy("status").count().collect())),
     )
     return checked.drop(*LINE_KEY, "raw_line")
 
 
-def _append_new(rows: DataFrame, folder: str, key: list[str]) -> None:
-    """Append the rows whose key the Parquet folder doesn't hold yet."""
-    spark = rows.sparkSession
-    if files.exists(spark, folder):
-        rows = rows.join(spark.read.schema(rows.schema).parquet(folder), key, "left_anti").select(rows.columns)
-    rows.write.mode("append").parquet(folder)
-
-
-def weekly_figures(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that `upsert_weekly_reports` keeps in its output folder."""
-    return KeyedTable(spark, files.join(output, "weekly_figures"), STORED_WEEK)
-
-
 def upsert_weekly_reports(spark: SparkSession, history: str, feed: str, output: str) -> DataFrame:
-    """Merge a feed of reports into the stored weekly figures, which start as those of history; return them all.
+    """Merge a feed of reports into the stored `weekly_figures`, which start as those of history; return them all.
 
     The latest report for a week replaces all its stored rows or is added, unless a report at least as recent is
     stored already. Only these changes are written. Unusable reports go to `quarantine` with the reason.
     """
-    table, reports = weekly_figures(spark, output), read_feed(spark, feed)
+    table = KeyedTable(spark, files.join(output, "weekly_figures"), STORED_WEEK)
+    reports = read_feed(spark, feed)
 
     def merge() -> None:
         if not table.exists():
@@ -80,6 +69,6 @@ def upsert_weekly_reports(spark: SparkSession, history: str, feed: str, output:
         table.upsert(changes.withColumn("outcome", F.when(is_new, "inserted").otherwise("updated")).drop("stored"))
 
     side_by_side(
-        spark, merge, lambda: _append_new(rejected_reports(reports), files.join(output, "quarantine"), ["report_id"])
+        spark, merge, lambda: add_new_rows(rejected_reports(reports), files.join(output, "quarantine"), ["report_id"])
     )
     return table.read().drop("reported_at")

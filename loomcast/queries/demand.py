@@ -18,11 +18,6 @@ from loomcast.runtime import materialize
 from loomcast.settings import NO_CLUSTER
 
 
-def _styled_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
-    return data.styles.of_history(data.history)
-
-
 def product_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past product's total, mean and median sales, and its pace in the first three weeks."""
     history = DataFolder(spark, data_dir).history
@@ -44,25 +39,29 @@ def cluster_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_demand_last_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each style and season, the style's mean weekly sales of the season before."""
-    seasons = sales_totals(_styled_history(spark, data_dir), CLUSTER, "id_season")
+    data = DataFolder(spark, data_dir)
+    seasons = data.styles.sales_totals(data.history, "id_season")
     return cluster_stats.with_last_season(seasons).drop("row_count", "sales")
 
 
 def cluster_season_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each style's growth in mean weekly sales from one selling season to the next."""
-    seasons = sales_totals(_styled_history(spark, data_dir), CLUSTER, "id_season")
+    data = DataFolder(spark, data_dir)
+    seasons = data.styles.sales_totals(data.history, "id_season")
     return cluster_stats.with_season_growth(seasons).drop("row_count", "sales")
 
 
 def cluster_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each style's mean weekly sales against the same kind of season a year earlier."""
-    years = sales_totals(_styled_history(spark, data_dir), CLUSTER, "iso_year", season_type().alias("season_type"))
+    data = DataFolder(spark, data_dir)
+    years = data.styles.sales_totals(data.history.withColumn("season_type", season_type()), "iso_year", "season_type")
     return cluster_stats.with_yoy_change(years).drop("sales")
 
 
 def cluster_life_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each style's mean sales over the weeks since launch, and the week in which they peak."""
-    return cluster_stats.with_peak_week(cluster_stats.totals_by_age(_styled_history(spark, data_dir))).drop("sales")
+    data = DataFolder(spark, data_dir)
+    return cluster_stats.with_peak_week(cluster_stats.totals_by_age(data.styles.of_history(data.history))).drop("sales")
 
 
 def cluster_demand_slope(spark: SparkSession, data_dir: str) -> DataFrame:

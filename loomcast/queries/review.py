@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loomcast.diagnostics import causes, checks, peers
 from loomcast.diagnostics.checks import RAW_CATEGORIES, RAW_NUMBERS, CategoryProfile, NumericProfile
 from loomcast.features.cleaning import clean_catalogue, clean_history, distinct_products, fit_fills
+from loomcast.features.panel import sales_totals
+from loomcast.operators.ranges import MEASURES
 from loomcast.plans import diagnosis
 from loomcast.plans.feature_build import build_anchored_features
 from loomcast.plans.locations import Locations
@@ -55,20 +57,22 @@ def feature_levels(
 def price_store_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned quantity beside the total sales of past products of similar price and store count."""
     data = DataFolder(spark, data_dir)
-    return peers.price_store_peers(distinct_products(data.catalogue).join(data.plan, "id"), data.history)
+    planned = distinct_products(data.catalogue).join(data.plan, "id")
+    return peers.price_store_peers(planned, sales_totals(data.history, "id", *MEASURES))
 
 
 def cluster_peer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned quantity beside the total sales of past products of the same style."""
     data = DataFolder(spark, data_dir)
     planned = data.styles.of_catalogue(data.catalogue).join(data.plan, "id")
-    return peers.cluster_peers(planned, data.styles.of_history(data.history))
+    return peers.cluster_peers(planned, data.styles.sales_totals(data.history, "id"))
 
 
 def top_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new product, the ten best-selling past products of its style, price range and store range."""
     data = DataFolder(spark, data_dir)
-    return peers.top_peers(data.styles.of_catalogue(data.catalogue), data.styles.of_history(data.history))
+    totals = data.styles.sales_totals(data.history, "id", *MEASURES)
+    return peers.top_peers(data.styles.of_catalogue(data.catalogue), totals)
 
 
 def peer_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomcast.errors import InputError
-from loomcast.sources import outputs
+from loomcast.sources import files, outputs
 
 CHANGES_BEFORE_COMPACTION = 16
+_KEY_FILE = "_key.json"
 
 
 @dataclass(frozen=True)
@@ -28,11 +30,17 @@ class KeyedTable:
     location: str
     key: Sequence[str]
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> KeyedTable:
+        """A table whose latest version was stored by `upsert`, with the key that was used."""
+        latest = outputs.versions_in_force(spark, location)[-1]
+        return cls(spark, location, json.loads(files.read_text(spark, files.join(latest.folder, _KEY_FILE))))
+
     def exists(self) -> bool:
-        return bool(outputs.versions(self.spark, self.location))
+        return bool(self._in_force())
 
     def has_reached(self, number: int | None) -> bool:
-        return number is not None and any(v.number >= number for v in outputs.versions(self.spark, self.location))
+        return number is not None and any(version.number >= number for version in self._in_force())
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -55,9 +63,13 @@ class KeyedTable:
         """Store `changed`, which has each key at most once."""
         if self.has_reached(number):
             return
-        earlier = self._in_force()
-        outputs.publish(self.spark, self.location, changed.write.parquet, number, is_whole=not earlier)
-        if len(earlier) >= CHANGES_BEFORE_COMPACTION:
+
+        def write(folder: str) -> None:
+            changed.write.parquet(folder)
+            files.write_text(self.spark, files.join(folder, _KEY_FILE), json.dumps(list(self.key)))
+
+        outputs.publish(self.spark, self.location, write, number, kind=outputs.Kind.CHANGED)
+        if len(self._in_force()) > CHANGES_BEFORE_COMPACTION:
             self.compact()
 
     def compact(self) -> None:
@@ -83,7 +95,4 @@ class KeyedTable:
         return unchanged.select(base.columns).unionByName(latest.select(base.columns))
 
     def _in_force(self) -> list[outputs.Version]:
-        """The latest whole version and the changes after it."""
-        versions = outputs.versions(self.spark, self.location)
-        start = max((position for position, version in enumerate(versions) if version.is_whole), default=0)
-        return versions[start:]
+        return outputs.versions_in_force(self.spark, self.location)

@@ -10,8 +10,9 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import partial
 from typing import Any
 
@@ -22,6 +23,7 @@ from loomcast.errors import InputError
 from loomcast.runtime import log, side_by_side
 from loomcast.sources import files
 
+VERSION_FOLDERS = "v[0-9]*-{whole,added,changed}-*"
 MARKER = "_COMPLETE"
 CSV_SCHEMA = "_schema.json"
 FIT = "fit.json"
@@ -30,40 +32,50 @@ FIT = "fit.json"
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+class Kind(IntEnum):
+    """What a version holds. A compacted version shares its number with the last changes in it, and sorts after them."""
+
+    ADDED = 0
+    CHANGED = 1
+    WHOLE = 2
+
+
 @dataclass(frozen=True, order=True)
 class Version:
-    """A finished version: either the whole output, or only the rows that changed since the version before."""
-
     number: int
-    is_whole: bool
+    kind: Kind
     folder: str
 
 
-def versions(spark: SparkSession, location: str) -> list[Version]:
-    """The finished versions at a location, oldest first."""
-    found = []
-    for marker in files.matching(spark, location, f"v[0-9]*-*-*/{MARKER}"):
+def versions_in_force(spark: SparkSession, location: str) -> list[Version]:
+    """The latest finished whole version at a location and the finished versions after it, oldest first."""
+    finished = []
+    for marker in files.matching(spark, location, f"{VERSION_FOLDERS}/{MARKER}"):
         folder = posixpath.dirname(marker)
         number, kind, _ = posixpath.basename(folder).split("-")
-        found.append(Version(int(number[1:]), kind == "whole", folder))
-    return sorted(found)
+        finished.append(Version(int(number[1:]), Kind[kind.upper()], folder))
+    start = max((version for version in finished if version.kind is Kind.WHOLE), default=None)
+    return sorted(version for version in finished if start and version >= start)
 
 
 def current_folder(spark: SparkSession, location: str) -> str | None:
-    """The folder of the version in force, or None if nothing was published at the location."""
-    finished = versions(spark, location)
-    if finished and not finished[-1].is_whole:
-        raise InputError(f"{location} is updated by key; read it as a KeyedTable.")
-    return finished[-1].folder if finished else None
+    """The folder of an output that is always replaced whole, or None if nothing was published at the location."""
+    in_force = versions_in_force(spark, location)
+    return in_force[0].folder if in_force else None
 
 
 def publish(
-    spark: SparkSession, location: str, write: Callable[[str], Any], number: int | None = None, is_whole: bool = True
+    spark: SparkSession, location: str, write: Callable[[str], Any], number: int | None = None, kind: Kind = Kind.WHOLE
 ) -> str:
-    """Let `write` fill a new folder, put that in force as the location's next version, and return it."""
+    """Let `write` fill a new folder, put that in force as the location's next version, and return it.
+
+    A location's first version is whole, whatever `kind` says. A location has one writer at a time.
+    """
+    earlier = versions_in_force(spark, location)
     if number is None:
-        number = max((version.number for version in versions(spark, location)), default=-1) + 1
-    folder = files.join(location, f"v{number:08d}-{'whole' if is_whole else 'changes'}-{uuid.uuid4().hex[:12]}")
+        number = earlier[-1].number + 1 if earlier else 0
+    kind = kind if earlier else Kind.WHOLE
+    folder = files.join(location, f"v{number:08d}-{kind.name.lower()}-{uuid.uuid4().hex[:12]}")
     write(folder)
     files.write_text(spark, files.join(folder, MARKER), "")
     log.info("Wrote %s", folder)
@@ -71,11 +83,20 @@ def publish(
 
 
 def write_table(frame: DataFrame, location: str) -> DataFrame:
-    """Publish `frame` as Parquet and return the stored table."""
+    """Publish `frame` as Parquet in place of the earlier table, and return the stored table."""
     spark = frame.sparkSession
     return spark.read.schema(frame.schema).parquet(publish(spark, location, frame.write.parquet))
 
 
+def add_new_rows(rows: DataFrame, location: str, key: Sequence[str]) -> None:
+    """Add those rows to a Parquet table whose key it doesn't hold yet."""
+    spark = rows.sparkSession
+    if earlier := versions_in_force(spark, location):
+        stored = spark.read.schema(rows.schema).parquet(*(version.folder for version in earlier))
+        rows = rows.join(stored, list(key), "left_anti").select(rows.columns)
+    publish(spark, location, rows.write.parquet, kind=Kind.ADDED)
+
+
 def export_csv(frame: DataFrame, location: str) -> str:
     """Publish `frame` as comma-separated files with a header and return their folder.
 

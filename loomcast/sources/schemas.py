@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from loomcast.settings import GARMENT_ATTRIBUTES
+from loomcast.settings import GARMENT_ATTRIBUTES, SPARSE_COLUMNS
 
 
 def _required(data_type: DataType, *names: str) -> list[StructField]:
@@ -29,7 +29,7 @@ def _optional(data_type: DataType, *names: str) -> list[StructField]:
 _PRODUCT_FIELDS = [
     *_required(StringType(), "family"),
     *_optional(StringType(), "aggregated_family", "category", "fabric", "moment", *GARMENT_ATTRIBUTES),
-    *_optional(StringType(), "heel_shape_type", "toecap_type", "archetype", "print_type"),
+    *_optional(StringType(), *SPARSE_COLUMNS, "print_type"),
     *_optional(StringType(), "color_name", "color_rgb", "image_embedding", "phase_in", "phase_out"),
     *_optional(IntegerType(), "life_cycle_length", "num_stores", "num_sizes"),
     *_required(BooleanType(), "has_plus_sizes"),

@@ -11,7 +11,9 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from loomcast.errors import InputError
 from loomcast.runtime import materialize
+from loomcast.settings import SPARSE_COLUMNS
 from loomcast.sources import files, outputs, schemas
+from loomcast.sources.keyed import KeyedTable
 
 # Other names under which source systems deliver a column.
 COLUMN_ALIASES = {"year": "iso_year"}
@@ -23,14 +25,11 @@ def read_table(spark: SparkSession, location: str, schema: StructType | None = N
     Column names come in lower case. With a schema, the result has exactly the declared columns and types. `what`
     names the table in errors.
     """
-    path = outputs.current_folder(spark, location) or str(location)
-    if not files.exists(spark, path) or files.matching(spark, path, "v[0-9]*-whole-*"):
+    path = str(location)
+    if in_force := outputs.versions_in_force(spark, path):
+        frame = _read_published(spark, path, in_force)
+    elif not files.exists(spark, path) or files.matching(spark, path, outputs.VERSION_FOLDERS):
         raise InputError(f"Found no {what} at {location}.")
-    exported_schema = files.join(path, outputs.CSV_SCHEMA)
-    if files.exists(spark, exported_schema):
-        stored = StructType.fromJson(json.loads(files.read_text(spark, exported_schema)))
-        # With a null marker that no text has, only an empty field is null and a quoted empty text stays text.
-        frame = spark.read.schema(stored).options(**outputs.CSV_OPTIONS, multiLine=True, nullValue="\0").csv(path)
     elif path.endswith((".csv", ".csv.gz")):
         frame = _read_delimited(spark, path, infer_types=schema is None)
     else:
@@ -39,6 +38,18 @@ def read_table(spark: SparkSession, location: str, schema: StructType | None = N
     return frame if schema is None else conform(frame, schema, f"The {what} at {location}")
 
 
+def _read_published(spark: SparkSession, location: str, in_force: list[outputs.Version]) -> DataFrame:
+    if in_force[-1].kind is outputs.Kind.CHANGED:
+        return KeyedTable.open(spark, location).read()
+    folders = [version.folder for version in in_force]
+    exported_schema = files.join(folders[0], outputs.CSV_SCHEMA)
+    if not files.exists(spark, exported_schema):
+        return spark.read.parquet(*folders)
+    schema = StructType.fromJson(json.loads(files.read_text(spark, exported_schema)))
+    # With a null marker that no text has, only an empty field is null and a quoted empty text stays text.
+    return spark.read.schema(schema).options(**outputs.CSV_OPTIONS, multiLine=True, nullValue="\0").csv(folders)
+
+
 def _read_delimited(spark: SparkSession, path: str, infer_types: bool) -> DataFrame:
     """Text parsed once into a stored table, since jobs scan their input several times for a few columns each.
 
@@ -66,9 +77,10 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
 
 
 def conform(frame: DataFrame, schema: StructType, what: str = "The table") -> DataFrame:
-    """The declared columns in their order and types. An absent one is an error."""
+    """The declared columns in their order and types. An absent one is an error, unless no job uses it."""
     if frame.schema.simpleString() == schema.simpleString():
         return frame
+    frame = frame.withColumns({name: F.lit(None) for name in SPARSE_COLUMNS if name not in frame.columns})
     require_columns(frame, schema.names, what)
 
     def declared(field: StructField) -> str:

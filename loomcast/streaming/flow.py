@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loomcast.runtime import new_scratch_folder
+from loomcast.sources import files
 from loomcast.sources.keyed import KeyedTable
-from loomcast.sources.outputs import current_folder
 from loomcast.sources.tables import read_table
 
 REPLAY_BATCHES = 3
@@ -47,15 +47,15 @@ def arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_bat
 def replay(spark: SparkSession, archive: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A Parquet table as a stream of several batches, for filling a stream's tables from an archive.
 
-    A batch consists of whole files, so an archive with too few of them is cut into more first.
+    A batch consists of whole files of one folder. An archive that is laid out otherwise is rewritten first.
     """
     table = read_table(spark, archive, schema, "archive")
-    if len(table.inputFiles()) < batches:
+    if len(files.matching(spark, archive, "*.parquet")) < batches:
         archive, batch_rows = new_scratch_folder(spark), ceil(table.count() / batches)
         files_per_batch = min(batch_rows // _LEAST_ROWS_PER_FILE + 1, spark.sparkContext.defaultParallelism)
         table.write.option("maxRecordsPerFile", ceil(batch_rows / files_per_batch)).parquet(archive)
         table = spark.read.schema(schema).parquet(archive)
-    return arrivals(spark, current_folder(spark, archive) or archive, schema, ceil(len(table.inputFiles()) / batches))
+    return arrivals(spark, archive, schema, ceil(len(table.inputFiles()) / batches))
 
 
 def keep_current(

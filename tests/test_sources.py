@@ -75,7 +75,7 @@ def test_only_small_lookups_are_marked_for_broadcast(spark, monkeypatch):
 
 
 def test_absent_columns_are_named(spark, tmp_path):
-    history_of(spark).drop("family", "price").write.parquet(str(tmp_path / "history"))
+    history_of(spark).drop("family", "archetype", "price").write.parquet(str(tmp_path / "history"))
     with pytest.raises(InputError, match="lacks the columns family, price"):
         read_history(spark, tmp_path / "history")
 
@@ -89,7 +89,10 @@ def test_keyed_changes_replace_all_rows_of_their_key_also_after_compaction(spark
         table.upsert(pairs(spark, (1, "replayed")), number)
         added = [(10 + earlier, "added") for earlier in range(1, number + 1)]
         assert tuples(table.read()) == [(1, "a"), (1, "a"), (2, f"change {number}"), *added]
-    assert [version.number for version in outputs.versions(spark, tmp_path) if version.is_whole] == [0, 3]
+    assert [version.number for version in outputs.versions_in_force(spark, tmp_path)] == [3, 4]
+    assert_same_rows(read_table(spark, tmp_path), table.read())
+    wanted = pairs(spark, (2, ""), (12, "")).select("key")
+    assert tuples(table.read_matching(wanted)) == [(2, "change 4"), (12, "added")]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
