@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loomcast.functions.calendar import week_order
 from loomcast.functions.text import embedding_vector
+from loomcast.operators.batches import as_points
 
 PHOTO = ["id", "photo_key"]
 
@@ -53,7 +54,7 @@ def first_vectors(photos: DataFrame) -> DataFrame:
 
 def weighted_points(photos: DataFrame) -> DataFrame:
     """The usable vectors of stored photos, each with the `weight` of the history rows that show it."""
-    return photos.where(F.col("vector").isNotNull()).select("vector", F.col("row_count").alias("weight"))
+    return as_points(photos.where(F.col("vector").isNotNull()), "vector", "row_count")
 
 
 def with_photo_columns(history: DataFrame, per_photo: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ class Styles:
 
     @classmethod
     def learn(cls, points: DataFrame, clusters: int = STYLE_CLUSTERS) -> Styles:
-        """Styles found by k-means among `vector`s that have a `weight`."""
+        """Styles found by k-means among `as_points`."""
         return cls(fit_kmeans(distinct_points(points), [clusters])[clusters].centres)
 
     def columns(self, vector: Column | str = "vector") -> dict[str, Column]:
@@ -78,7 +78,7 @@ def fit_embedding_projection(photos: DataFrame, components: int = COMPONENTS) ->
 
 
 def compare_cluster_counts(points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, scale: bool = True) -> DataFrame:
-    """Cluster any weighted vectors into each of the counts and mark the one with the highest silhouette.
+    """Cluster any `as_points` into each of the counts and mark the one with the highest silhouette.
 
     Distances are taken after standardising each position, unless `scale` is off, as it should be for principal
     components. Centres are listed one after another, in the original units.

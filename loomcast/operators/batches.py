@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomcast.functions.vectors import to_matrix
@@ -87,15 +87,23 @@ def add_arrays(left: Iterable[np.ndarray], right: Iterable[np.ndarray]) -> list[
     return [one + other for one, other in zip(left, right)]
 
 
+def as_points(rows: DataFrame, vector: Column | str, weight: Column | str) -> DataFrame:
+    """Rows as `vector`, `weight` and a `key` by which samples are drawn.
+
+    The key is taken before any fitted transformation of the vector, whose last digits vary with the order of sums.
+    The same data therefore gives the same sample and the same fit, however it is partitioned.
+    """
+    return rows.select(vector, weight).toDF("vector", "weight").withColumn("key", F.xxhash64("vector"))
+
+
 def sample_vectors(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Draw about `size` rows, twice that at most, from a non-empty frame of `vector` and `weight`.
+    """Draw about `size` rows, twice that at most, from non-empty `as_points`.
 
-    Heavy points are likelier to be drawn, and the returned weights undo that preference. The draw depends on the
-    vectors alone, not on how they are partitioned.
+    Heavy points are likelier to be drawn, and the returned weights undo that preference.
     """
     count, total = points.agg(F.count("*"), F.sum("weight")).first()
     chance = F.least(F.greatest(F.col("weight") / total, F.lit(1 / count)) * size, F.lit(1.0))
-    lot = F.pmod(F.xxhash64(F.lit(seed), "vector"), F.lit(2**53)) / 2**53
+    lot = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(2**53)) / 2**53
     drawn = points.where(lot < chance).select("vector", (F.col("weight") / chance).alias("weight"), lot.alias("lot"))
     sample = drawn.toArrow().sort_by("lot")
     return to_matrix(sample["vector"]), sample["weight"].to_numpy()

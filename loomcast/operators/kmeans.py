@@ -54,8 +54,8 @@ class _Move:
 
 
 def distinct_points(points: DataFrame) -> DataFrame:
-    """A stored table in which equal vectors are one point with their summed weight."""
-    return materialize(points.groupBy("vector").agg(F.sum("weight").alias("weight")))
+    """`as_points` in a stored table, where equal vectors are one point with their summed weight."""
+    return materialize(points.groupBy("vector").agg(F.sum("weight").alias("weight"), F.min("key").alias("key")))
 
 
 def fit_kmeans(

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from loomcast.features.photos import is_past
 from loomcast.queries import looks, profiling
 from tests import brute_force
-from tests.support import database, read_rows, rows_of
+from tests.support import assert_same_rows, database, read_rows, rows_of, write_tables
 
 FOLDERS = ["awkward_dir", "sample_dir"]
 
@@ -56,6 +57,12 @@ def test_learned_styles_are_as_tight_as_those_of_plain_kmeans(spark, data_dir, h
         assert inertia <= 1.1 * brute_force.kmeans_inertia(points, weights, 22)
 
 
+def test_learned_styles_depend_neither_on_row_order_nor_on_new_products(spark, sample_dir, tmp_path):
+    history, catalogue = read_rows(sample_dir, "weekly_history"), read_rows(sample_dir, "new_products")
+    changed = write_tables(tmp_path, weekly_history=reversed(history), new_products=catalogue[:5])
+    assert_same_rows(*(looks.embedding_clusters(spark, folder).where(is_past()) for folder in (changed, sample_dir)))
+
+
 def test_color_clusters_are_tight_runs_of_codes(spark, data_dir):
     rows = rows_of(looks.color_clusters(spark, data_dir))
     seen = sorted((row for row in rows if row["history_rows"]), key=lambda row: row["color_code"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loomcast.features.lags import with_sales_lags
 from loomcast.features.panel import WEEK, with_weeks_since_launch
-from loomcast.operators.batches import reduce_batches, sample_vectors
+from loomcast.operators.batches import as_points, reduce_batches, sample_vectors
 from loomcast.operators.cells import split_into_cells
 from loomcast.operators.frames import small_frame
 from loomcast.operators.kmeans import AT_REST, distinct_points, fit_kmeans, silhouettes
@@ -37,7 +37,7 @@ def vector_table(spark, vectors):
 
 
 def weighted(spark, vectors, weights):
-    return small_frame(spark, zip(vectors, weights), "vector array<double>, weight bigint")
+    return as_points(small_frame(spark, zip(vectors, weights), "x array<double>, copies bigint"), "x", "copies")
 
 
 def test_banded_quantiles_equal_numpy(spark):
