@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomcast.runtime import broadcast_if_small, materialize
+from loomcast.runtime import SHUFFLE_PARTITIONS_SETTING, broadcast_if_small, materialize
 
 TASKS_PER_CORE = 2
 
@@ -40,9 +40,7 @@ def apply_to_tiles(
     tile = [*region, "_probe_piece", "_stock_piece"]
     spark = probes.rows.sparkSession
     # A tile is much work for few bytes, so the number of tasks is fixed rather than left to adaptive coalescing.
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    )
+    tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
     def tiled(side: Side, own: str, other: str):
         placed = with_piece_counts(side.rows).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from loomcast.queries.folder import DataFolder
 from loomcast.runtime import new_output_folder
 from loomcast.sources import schemas
 from loomcast.streaming import products, reports
-from loomcast.streaming.flow import replay
+from loomcast.streaming.flow import backfill
 
 
 def ingest_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,31 +36,31 @@ def upsert_weekly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest reported figures per product and week, after the whole feed has streamed in."""
-    feed = replay(spark, DataFolder(spark, data_dir).feed_location, schemas.FEED)
-    return reports.track_latest_weeks(feed, new_output_folder(spark, "stream")).finish()
+    track = partial(reports.track_latest_weeks, output=new_output_folder(spark, "stream"))
+    return backfill(spark, DataFolder(spark, data_dir).feed_location, schemas.FEED, track)
 
 
 def stream_family_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's season totals and mean weekly sales, after the whole feed has streamed in."""
-    feed = replay(spark, DataFolder(spark, data_dir).feed_location, schemas.FEED)
-    totals = reports.track_family_demand(feed, new_output_folder(spark, "stream")).finish()
+    track = partial(reports.track_family_demand, output=new_output_folder(spark, "stream"))
+    totals = backfill(spark, DataFolder(spark, data_dir).feed_location, schemas.FEED, track)
     return totals.withColumns({name: F.col(name).cast("double") for name in ("total_sales", "total_demand")})
 
 
 def stream_launch_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's launch pace and latest sales lags, after the whole feed has streamed in."""
-    feed = replay(spark, DataFolder(spark, data_dir).feed_location, schemas.FEED)
-    return reports.track_launch_velocity(feed, new_output_folder(spark, "stream")).finish()
+    track = partial(reports.track_launch_velocity, output=new_output_folder(spark, "stream"))
+    return backfill(spark, DataFolder(spark, data_dir).feed_location, schemas.FEED, track)
 
 
 def stream_new_product_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new product's style and that style's past launch pace, after the whole catalogue has streamed in."""
-    data = DataFolder(spark, data_dir)
-    catalogue, output = replay(spark, data.catalogue_location, schemas.CATALOGUE), new_output_folder(spark, "stream")
-    return products.track_product_styles(catalogue, data.history, data.styles, output).finish()
+    data, output = DataFolder(spark, data_dir), new_output_folder(spark, "stream")
+    track = partial(products.track_product_styles, history=data.history, styles=data.styles, output=output)
+    return backfill(spark, data.catalogue_location, schemas.CATALOGUE, track)
 
 
 def stream_production_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored product's quantity, after all weekly scores have streamed in."""
-    scores = replay(spark, DataFolder(spark, data_dir).scores_location, schemas.SCORES)
-    return products.track_production_plan(scores, new_output_folder(spark, "stream")).finish()
+    track = partial(products.track_production_plan, output=new_output_folder(spark, "stream"))
+    return backfill(spark, DataFolder(spark, data_dir).scores_location, schemas.SCORES, track)

@@ -18,6 +18,8 @@ from loomcast.errors import InputError
 from loomcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 MAX_PARALLEL_STEPS = 8
 BROADCAST_BYTES = 8 * 2**20
 

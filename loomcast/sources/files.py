@@ -22,8 +22,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
     system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.getContentSummary(location).getLength()
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:

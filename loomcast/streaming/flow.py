@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loomcast.runtime import new_scratch_folder
+from loomcast.runtime import SHUFFLE_PARTITIONS_SETTING, new_scratch_folder
 from loomcast.sources import files
 from loomcast.sources.keyed import KeyedTable
 from loomcast.sources.tables import read_table
 
 REPLAY_BATCHES = 3
 _LEAST_ROWS_PER_FILE = 25_000
+_BYTES_PER_STATE_PARTITION = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ def arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_bat
 
 
 def replay(spark: SparkSession, archive: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A Parquet table as a stream of several batches, for filling a stream's tables from an archive.
+    """A Parquet table as a stream of several batches.
 
     A batch consists of whole files of one folder. An archive that is laid out otherwise is rewritten first.
     """
@@ -58,6 +59,23 @@ def replay(spark: SparkSession, archive: str, schema: StructType, batches: int =
     return arrivals(spark, archive, schema, ceil(len(table.inputFiles()) / batches))
 
 
+def backfill(spark: SparkSession, archive: str, schema: StructType, start: Callable[[DataFrame], Flow]) -> DataFrame:
+    """Run a flow over the `replay` of an archive, and return its table.
+
+    Adaptive execution doesn't merge the partitions of a stream's state, and each costs a commit per batch. Since the
+    whole input is known here, a small archive is started with fewer of them.
+    """
+    stream = replay(spark, archive, schema)
+    usual = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
+    needed = max(files.size(spark, archive) // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(int(usual), needed))
+    try:
+        flow = start(stream)
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
+    return flow.finish()
+
+
 def keep_current(
     stream: DataFrame,
     table: KeyedTable,
