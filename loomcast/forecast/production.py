@@ -117,7 +117,7 @@ def what_if(
         )
 
     totals = weekly.groupBy("id").agg(F.array(*map(within, horizons)).alias("horizons"))
-    scenarios = totals.join(catalogue, "id", "left_semi").select(F.inline("horizons"))
+    scenarios = totals.join(catalogue_ids(catalogue), "id").select(F.inline("horizons"))
     quantities = scenarios.withColumn("factor_pct", F.explode(F.lit(list(factors_pct)))).withColumn(
         "production", production(F.col("factor_pct") / 100)
     )

@@ -29,9 +29,9 @@ def usable_reports(feed: DataFrame) -> DataFrame:
 
 
 def rejected_reports(feed: DataFrame) -> DataFrame:
-    """Each unusable report once, with the `reason`."""
+    """The unusable reports, each with the `reason`."""
     reason = first_label({"missing_value": _has_null(), "bad_week": ~is_iso_week("num_week_iso")})
-    return feed.withColumn("reason", reason).where(F.col("reason").isNotNull()).distinct()
+    return feed.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def recency() -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loomcast.runtime import SHUFFLE_PARTITIONS_SETTING, broadcast_if_small, materialize
@@ -42,7 +42,8 @@ def apply_to_tiles(
     # A tile is much work for few bytes, so the number of tasks is fixed rather than left to adaptive coalescing.
     tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
-    def tiled(side: Side, own: str, other: str):
+    def tiled(side: Side, own: str, other: str) -> GroupedData:
+        # Aliases give the columns new identities, which a cogroup needs where both sides stem from one table.
         placed = with_piece_counts(side.rows).select(
             *(F.col(name).alias(name) for name in side.rows.columns),
             F.pmod(F.xxhash64(side.unit), F.col(f"{own}_pieces")).alias(f"{own}_piece"),

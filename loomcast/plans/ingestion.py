@@ -68,7 +68,6 @@ def upsert_weekly_reports(spark: SparkSession, history: str, feed: str, output:
         changes = matched.where(is_new | (recency() > F.col("stored")))
         table.upsert(changes.withColumn("outcome", F.when(is_new, "inserted").otherwise("updated")).drop("stored"))
 
-    side_by_side(
-        spark, merge, lambda: add_new_rows(rejected_reports(reports), files.join(output, "quarantine"), ["report_id"])
-    )
+    rejected = rejected_reports(reports).distinct()
+    side_by_side(spark, merge, lambda: add_new_rows(rejected, files.join(output, "quarantine"), ["report_id"]))
     return table.read().drop("reported_at")

@@ -29,7 +29,7 @@ def weekly_forecast_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 def non_positive_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the weekly forecasts of each catalogue product whose total is 0 or less before rounding."""
     patterns = weekly_forecast_pattern(spark, data_dir).where(comparable("total_adjusted") <= 0)
-    listed = patterns.join(DataFolder(spark, data_dir).catalogue, "id", "left_semi")
+    listed = patterns.join(production.catalogue_ids(DataFolder(spark, data_dir).catalogue), "id")
     rescued = (F.col("weeks_positive") > 0).alias("raised_to_one")
     return listed.select("id", "total_adjusted", "avg_week", "min_week", "max_week", rescued)
 

@@ -53,7 +53,7 @@ class KeyedTable:
         """
         ends = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
         in_range = reduce(and_, (F.col(name).between(*pair) for name, pair in zip(keys.columns, ends)))
-        return self._merged(lambda rows: rows.where(in_range).join(keys, keys.columns, "left_semi"))
+        return self._merged(lambda rows: rows.where(in_range).join(keys.distinct(), keys.columns, "left_semi"))
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         if not self.has_reached(number):

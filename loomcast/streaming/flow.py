@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -76,6 +77,20 @@ def backfill(spark: SparkSession, archive: str, schema: StructType, start: Calla
     return flow.finish()
 
 
+def once_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's first row, where rows that share a key are copies and no column is nested.
+
+    A stream's `dropDuplicates` shuffles every row. Copies are therefore thinned out within each Arrow batch first,
+    so that a row that is delivered millions of times doesn't load one task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(key))
+
+
 def keep_current(
     stream: DataFrame,
     table: KeyedTable,

@@ -10,12 +10,13 @@ from loomcast.features.panel import AGE
 from loomcast.features.styles import Styles
 from loomcast.forecast.production import production, total_columns
 from loomcast.forecast.weekly import RAW, ensemble_columns
+from loomcast.functions.text import embedding_vector
 from loomcast.operators.frames import look_up
 from loomcast.runtime import broadcast_if_small, materialize, side_by_side
 from loomcast.settings import SAFETY_FACTOR
 from loomcast.sources import files
 from loomcast.sources.keyed import KeyedTable
-from loomcast.streaming.flow import Flow, keep_current
+from loomcast.streaming.flow import Flow, keep_current, once_each
 
 
 def track_product_styles(
@@ -33,7 +34,8 @@ def track_product_styles(
 
     seen = history.select("family", F.lit(True).alias("family_seen")).distinct()
     velocities, families = side_by_side(spark, measure_styles, lambda: materialize(seen))
-    described = velocities.attach(styles.of_catalogue(catalogue.select("id", "family", "image_embedding")))
+    arriving = once_each(catalogue.select("id", "family", "image_embedding"), ["id"])
+    described = velocities.attach(arriving.withColumns(styles.columns(embedding_vector())))
     products = look_up(described, broadcast_if_small(families), "family", {"family_seen": False})
     table = KeyedTable(spark, files.join(output, "product_styles"), ["id"])
     columns = "id", "emb_cluster", "emb_dist", "velocity_1_3", "family_seen"
@@ -45,7 +47,7 @@ def track_production_plan(
 ) -> Flow:
     """Keep `running_plan`: each scored product's quantity so far. Only whole totals are floored and rounded."""
     weeks = scores.withColumns(ensemble_columns(factor)).where(F.col(RAW).isNotNull()).select("id", AGE, RAW)
-    totals = weeks.dropDuplicates(["id", AGE]).groupBy("id").agg(*total_columns())
+    totals = once_each(weeks, ["id", AGE]).groupBy("id").agg(*total_columns())
     plan = totals.select(
         "id", "num_weeks", (F.col("raw_total") * factor).alias("total_adjusted"), production(factor).alias("production")
     )

@@ -15,7 +15,7 @@ from loomcast.runtime import materialize
 from loomcast.settings import LAUNCH_WEEKS, LONG_LAUNCH_WEEKS
 from loomcast.sources import files
 from loomcast.sources.keyed import KeyedTable
-from loomcast.streaming.flow import Flow, keep_current
+from loomcast.streaming.flow import Flow, keep_current, once_each
 
 FAMILY_SEASON = ["family", "id_season"]
 
@@ -31,8 +31,9 @@ def track_latest_weeks(feed: DataFrame, output: str, every: str | None = None) -
     spark = feed.sparkSession
     table = KeyedTable(spark, files.join(output, "latest_weeks"), STORED_WEEK)
     quarantine = KeyedTable(spark, files.join(output, "quarantine"), ["report_id"])
-    winners = latest_reports(usable_reports(feed).dropDuplicates(["report_id"]), reports=F.count("*"))
-    return Flow(table, [keep_current(winners, table, every), keep_current(rejected_reports(feed), quarantine, every)])
+    winners = latest_reports(once_each(usable_reports(feed), ["report_id"]), reports=F.count("*"))
+    rejected = once_each(rejected_reports(feed), ["report_id"])
+    return Flow(table, [keep_current(winners, table, every), keep_current(rejected, quarantine, every)])
 
 
 def track_family_demand(feed: DataFrame, output: str, every: str | None = None) -> Flow:

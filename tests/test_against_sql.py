@@ -1,5 +1,6 @@
 """Each analysis that SQL can state gives the same rows as that statement does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,16 +9,32 @@ import pytest
 from loomcast.cli import analyses
 from tests.support import assert_same_rows, database
 
+ANALYSES = analyses()
 
-def stated_analyses():
-    for name, analysis in analyses().items():
-        statements = f"{analysis.__module__}_sql"
-        if find_spec(statements) and (sql := getattr(import_module(statements), name.upper(), None)):
-            yield pytest.param(analysis, sql, id=name)
 
+def statement_of(name):
+    module = f"{ANALYSES[name].__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
-@pytest.mark.parametrize("analysis, sql", list(stated_analyses()))
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected analyses, started ahead of their tests; one at a time they would leave most cores idle."""
+
+    def compute(name, data_dir):
+        return ANALYSES[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (case["folder"], case["name"]): pool.submit(compute, case["name"], request.getfixturevalue(case["folder"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", list(filter(statement_of, ANALYSES)))
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
-def test_analysis_matches_sql(spark, request, folder, analysis, sql):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_rows(analysis(spark, data_dir), database(data_dir).sql(sql))
+def test_analysis_matches_sql(results, request, folder, name):
+    expected = database(request.getfixturevalue(folder)).sql(statement_of(name))
+    assert_same_rows(results[folder, name].result().to_pylist(), expected)

@@ -129,11 +129,13 @@ def test_early_stopping_waits_for_its_patience(errors, outcome):
     assert lowest_before_stall(errors, patience=2) == outcome
 
 
-def test_an_overfitting_model_is_cut_back_to_its_best_trees(rows):
+def test_an_overfitting_model_is_cut_back_to_its_best_trees(spark, rows, tmp_path):
     holdout = Holdout.by_season(rows, matrix.feature_types(rows))
     model, trial = holdout.fit(replace(FEW_TREES, rounds=500, learning_rate=0.9, min_child_samples=1), patience=2)
     assert model.trees.getNumTrees == trial.best_round < 12
-    assert Ensemble({0: model}).errors(holdout.validation)[0] == pytest.approx(trial.error)
+    model.save(spark, tmp_path)
+    errors = Ensemble({0: model, 1: SalesModel.load(spark, tmp_path)}).errors(holdout.validation)
+    assert list(errors.values()) == pytest.approx([trial.error] * 3)
 
 
 def test_a_holdout_needs_rows_on_both_sides(rows):
