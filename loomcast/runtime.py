@@ -75,8 +75,9 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     The rows of a hot key then stay where they are. A larger lookup is joined by shuffle, where adaptive execution
     splits the partitions of hot keys.
     """
-    sizes = (files.size(lookup.sparkSession, unquote(path)) for path in lookup.inputFiles())
-    return lookup.hint("broadcast") if all(total <= BROADCAST_BYTES for total in accumulate(sizes)) else lookup
+    paths = lookup.inputFiles()
+    totals = accumulate(files.size(lookup.sparkSession, unquote(path)) for path in paths)
+    return lookup.hint("broadcast") if paths and all(total <= BROADCAST_BYTES for total in totals) else lookup
 
 
 def spread(table: DataFrame) -> DataFrame:

@@ -35,10 +35,13 @@ class Flow:
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=5)]
         finally:
-            for query in self.queries:
-                query.stop()
+            self.stop()
         return self.table.read()
 
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
 
 def arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""

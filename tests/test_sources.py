@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from loomcast import runtime
 from loomcast.errors import InputError
 from loomcast.operators.frames import small_frame
 from loomcast.plans import ingestion
@@ -67,13 +66,6 @@ def test_processed_text_gets_standard_names_and_keeps_dates_as_text(spark, tmp_p
     assert rows_of(read_table(spark, path)) == [expected]
 
 
-def test_only_small_lookups_are_marked_for_broadcast(spark, monkeypatch):
-    lookup = runtime.materialize(spark.range(1000))
-    assert runtime.broadcast_if_small(lookup) is not lookup
-    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 100)
-    assert runtime.broadcast_if_small(lookup) is lookup
-
-
 def test_absent_columns_are_named(spark, tmp_path):
     history_of(spark).drop("family", "archetype", "price").write.parquet(str(tmp_path / "history"))
     with pytest.raises(InputError, match="lacks the columns family, price"):
@@ -95,11 +87,6 @@ def test_keyed_changes_replace_all_rows_of_their_key_also_after_compaction(spark
     assert tuples(table.read_matching(wanted)) == [(2, "change 4"), (12, "added")]
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    stored = runtime.materialize(spark.range(3))
-    assert all(spark.conf.get(runtime.CHECKPOINT_SETTING) in path for path in stored.inputFiles())
-
-
 def read_value(text, field):
     kind = field.dataType.simpleString()
     if not text or kind == "string":

@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the batches, also when a batch fails and the stream is started again."""
 
 import random
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from loomcast.queries import loading_sql
 from loomcast.queries.folder import DataFolder
-from loomcast.sources import outputs
+from loomcast.sources import outputs, schemas
+from loomcast.sources.tables import read_table
 from loomcast.streaming import products, reports
 from loomcast.streaming.flow import arrivals, replay
-from tests.support import SCHEMAS, arrow_table, assert_same_rows, database, read_rows
+from tests.support import SCHEMAS, arrow_table, assert_same_rows, database, read_rows, tuples, week
 
 # For each stream: its input, how it is started, the table after whose second write it is stopped, and its result.
 STREAMS = {
@@ -53,6 +55,31 @@ def test_a_stream_resumes_after_a_failure(spark, awkward_dir, tmp_path, monkeypa
     assert_same_rows(as_doubles(run()), database(awkward_dir).sql(sql))
 
 
+def test_a_running_stream_takes_in_corrections_and_sets_broken_reports_aside(spark, tmp_path):
+    def report(report_id, day, sales, week_no=30):
+        issued = datetime(2022, 8, day, tzinfo=timezone.utc)
+        return {**week(1, week_no, sales), "report_id": report_id, "reported_at": issued}
+
+    def deliver(name, *rows):
+        pq.write_table(arrow_table(rows, schemas.FEED), tmp_path / name)
+        (tmp_path / name).rename(inbox / name)
+        for query in flow.queries:
+            query.processAllAvailable()
+        return tuples(read_table(spark, tmp_path / "latest_weeks"), "weekly_sales", "reports")
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    flow = reports.track_latest_weeks(arrivals(spark, inbox, schemas.FEED), tmp_path, every="200 milliseconds")
+    try:
+        assert deliver("first", report(1, 10, 5.0), report(2, 10, 1.0, week_no=54)) == [(5.0, 1)]
+        assert deliver("late", report(3, 2, 9.0), report(1, 10, 5.0), report(2, 10, 1.0, week_no=54)) == [(5.0, 2)]
+        assert deliver("corrected", report(4, 10, -2.0), report(5, 11, None)) == [(-2.0, 3)]
+    finally:
+        flow.stop()
+    quarantine = read_table(spark, tmp_path / "quarantine")
+    assert tuples(quarantine, "report_id", "reason") == [(2, "bad_week"), (5, "missing_value")]
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_an_archive_is_replayed_whole_in_several_batches(spark, tmp_path, files):
     archive, sizes = spark.range(600, numPartitions=files), []
