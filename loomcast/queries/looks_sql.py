@@ -15,8 +15,9 @@ NEAREST_STYLE = statement(
 
 STANDARDIZE_EMBEDDINGS = statement(
     """
-    SELECT origin, id, list((vector[place] - mean) / deviation ORDER BY place) FILTER (vector IS NOT NULL) AS scaled
-    FROM vectors LEFT JOIN moments ON true GROUP BY origin, id""",
+    SELECT origin, id, list((vector[place] - coalesce(mean, 0)) / coalesce(deviation, 1) ORDER BY place)
+                           FILTER (vector IS NOT NULL) AS scaled
+    FROM vectors, (range(1, 129) places(place) LEFT JOIN moments USING (place)) GROUP BY origin, id""",
     PARSED,
     VECTORS,
     """moments AS (

@@ -212,7 +212,12 @@ def range_case(spark):
     return box_frame, point_frame, {box: brute_force.peer_totals(box, points, 0.7, 1.3) for box in boxes}
 
 
-SEARCHES = {"one tile": RangeSearch(0.7, 1.3), "many tiles": RangeSearch(0.7, 1.3, 40, 90)}
+SEARCHES = {
+    "one tile": RangeSearch(0.7, 1.3),
+    "several tiles": RangeSearch(0.7, 1.3, 40, 350),
+    "one hot peer": RangeSearch(0.7, 1.3, 40, 90),
+    "many hot peers": RangeSearch(0.7, 1.3, 400, 4),
+}
 
 
 def with_box_as_text(frame):
