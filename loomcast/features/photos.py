@@ -54,7 +54,7 @@ def first_vectors(photos: DataFrame) -> DataFrame:
 
 def weighted_points(photos: DataFrame) -> DataFrame:
     """The usable vectors of stored photos, each with the `weight` of the history rows that show it."""
-    return as_points(photos.where(F.col("vector").isNotNull()), "vector", "row_count")
+    return as_points(photos.where(F.col("vector").isNotNull()), "vector", "row_count", "photo_key")
 
 
 def with_photo_columns(history: DataFrame, per_photo: DataFrame) -> DataFrame:

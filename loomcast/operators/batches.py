@@ -87,13 +87,13 @@ def add_arrays(left: Iterable[np.ndarray], right: Iterable[np.ndarray]) -> list[
     return [one + other for one, other in zip(left, right)]
 
 
-def as_points(rows: DataFrame, vector: Column | str, weight: Column | str) -> DataFrame:
+def as_points(rows: DataFrame, vector: Column | str, weight: Column | str, source: str) -> DataFrame:
     """Rows as `vector`, `weight` and a `key` by which samples are drawn.
 
-    The key is taken before any fitted transformation of the vector, whose last digits vary with the order of sums.
-    The same data therefore gives the same sample and the same fit, however it is partitioned.
+    The key is a hash of the raw `source` of the vector, because the last digits of a computed vector vary with the
+    order of sums. The same data therefore gives the same sample and the same fit, however it is partitioned.
     """
-    return rows.select(vector, weight).toDF("vector", "weight").withColumn("key", F.xxhash64("vector"))
+    return rows.select(vector, weight, F.xxhash64(source)).toDF("vector", "weight", "key")
 
 
 def sample_vectors(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

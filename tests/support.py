@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -22,6 +23,18 @@ SCHEMAS = {
 }
 
 
+@contextmanager
+def session_settings(spark, settings):
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 def vector(*leading):
     return [float(entry) for entry in leading] + [0.0] * (EMBEDDING_SIZE - len(leading))
 

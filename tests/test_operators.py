@@ -21,7 +21,7 @@ from loomcast.operators.tiles import Side, apply_to_tiles
 from loomcast.queries.folder import DataFolder
 from loomcast.runtime import materialize
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, tuples
+from tests.support import assert_same_rows, rows_of, session_settings, tuples
 
 FRACTIONS = {"least": 0.0, "q10": 0.1, "q50": 0.5, "q75": 0.75, "most": 1.0}
 
@@ -37,7 +37,7 @@ def vector_table(spark, vectors):
 
 
 def weighted(spark, vectors, weights):
-    return as_points(small_frame(spark, zip(vectors, weights), "x array<double>, copies bigint"), "x", "copies")
+    return as_points(small_frame(spark, zip(vectors, weights), "x array<double>, copies bigint"), "x", "copies", "x")
 
 
 def test_banded_quantiles_equal_numpy(spark):
@@ -70,12 +70,8 @@ def test_weighted_medians_are_the_same_for_hot_and_ordinary_groups(spark):
 
 
 def test_rows_are_numbered_across_partitions(spark):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = number_rows(spark.range(5000), [F.desc("id")], "place")
-    finally:
-        spark.conf.unset(setting)
     assert tuples(numbered) == [(number, 5000 - number) for number in range(5000)]
 
 

@@ -13,7 +13,7 @@ from loomcast.queries import loading
 from loomcast.queries.folder import DataFolder
 from loomcast.sources import delivered, keyed, outputs, schemas
 from loomcast.sources.tables import read_history, read_table
-from tests.support import assert_same_rows, history_of, read_rows, rows_of, tuples, week, write_tables
+from tests.support import assert_same_rows, history_of, read_rows, rows_of, session_settings, tuples, week, write_tables
 
 
 def pairs(spark, *rows):
@@ -169,11 +169,8 @@ def test_history_lines_need_a_real_iso_week(spark):
 def test_a_large_file_keeps_its_line_numbers_when_it_is_split(spark, tmp_path):
     for name in "ab":
         Path(tmp_path, name).write_bytes("".join(f"{number}\r\n" for number in range(1, 3001)).encode())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
-    try:
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
         lines = delivered.read_text_files(spark, tmp_path)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert tuples(lines, "line_no", "raw_line") == [(number, f"{number}\r") for number in range(1, 3001) for _ in "ab"]
 
 
