@@ -90,8 +90,8 @@ def follow_catalogue(
 ) -> DataFrame:
     """Give the new products that arrive in a folder their style and its past launch pace."""
     catalogue = arrivals(spark, inbox, schemas.CATALOGUE, files_per_batch)
-    styles = Styles.from_anchors(read_anchors(spark, anchors))
-    return products.track_product_styles(catalogue, read_history(spark, history), styles, output, every).finish()
+    lookups = products.StyleLookups.of(read_history(spark, history), Styles.from_anchors(read_anchors(spark, anchors)))
+    return products.track_product_styles(catalogue, lookups, output, every).finish()
 
 
 COMMANDS = {

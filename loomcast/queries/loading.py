@@ -56,7 +56,8 @@ def stream_launch_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_product_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new product's style and that style's past launch pace, after the whole catalogue has streamed in."""
     data, output = DataFolder(spark, data_dir), new_output_folder(spark, "stream")
-    track = partial(products.track_product_styles, history=data.history, styles=data.styles, output=output)
+    lookups = products.StyleLookups.of(data.history, data.styles)
+    track = partial(products.track_product_styles, lookups=lookups, output=output)
     return backfill(spark, data.catalogue_location, schemas.CATALOGUE, track)
 
 

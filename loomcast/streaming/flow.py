@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from loomcast.sources.tables import read_table
 REPLAY_BATCHES = 3
 _LEAST_ROWS_PER_FILE = 25_000
 _BYTES_PER_STATE_PARTITION = 8 * 2**20
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -70,13 +72,14 @@ def backfill(spark: SparkSession, archive: str, schema: StructType, start: Calla
     whole input is known here, a small archive is started with fewer of them.
     """
     stream = replay(spark, archive, schema)
-    usual = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
     needed = max(files.size(spark, archive) // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
-    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(int(usual), needed))
-    try:
-        flow = start(stream)
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
+    with _STARTING:
+        usual = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(int(usual), needed))
+        try:
+            flow = start(stream)
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
     return flow.finish()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,25 +21,30 @@ from loomcast.sources.keyed import KeyedTable
 from loomcast.streaming.flow import Flow, keep_current, once_each
 
 
-def track_product_styles(
-    catalogue: DataFrame, history: DataFrame, styles: Styles, output: str, every: str | None = None
-) -> Flow:
-    """Keep `product_styles`: each arriving product once, with its style and that style's past launch pace.
+@dataclass(frozen=True)
+class StyleLookups:
+    """What arriving products need to know of history, in two small stored tables, so that no batch reads history."""
+
+    styles: Styles
+    velocities: ClusterLookup
+    families: DataFrame
+
+    @classmethod
+    def of(cls, history: DataFrame, styles: Styles) -> StyleLookups:
+        def measure_styles() -> ClusterLookup:
+            lookup = launch_velocities(materialize(totals_by_age(styles.of_history(history))))
+            return ClusterLookup(materialize(lookup.table), lookup.defaults)
 
-    History is reduced to two small lookups before the stream starts, so no batch reads it.
-    """
-    spark = catalogue.sparkSession
+        seen = history.select("family", F.lit(True).alias("family_seen")).distinct()
+        return cls(styles, *side_by_side(history.sparkSession, measure_styles, lambda: materialize(seen)))
 
-    def measure_styles() -> ClusterLookup:
-        lookup = launch_velocities(materialize(totals_by_age(styles.of_history(history))))
-        return ClusterLookup(materialize(lookup.table), lookup.defaults)
 
-    seen = history.select("family", F.lit(True).alias("family_seen")).distinct()
-    velocities, families = side_by_side(spark, measure_styles, lambda: materialize(seen))
+def track_product_styles(catalogue: DataFrame, lookups: StyleLookups, output: str, every: str | None = None) -> Flow:
+    """Keep `product_styles`: each arriving product once, with its style and that style's past launch pace."""
     arriving = once_each(catalogue.select("id", "family", "image_embedding"), ["id"])
-    described = velocities.attach(arriving.withColumns(styles.columns(embedding_vector())))
-    products = look_up(described, broadcast_if_small(families), "family", {"family_seen": False})
-    table = KeyedTable(spark, files.join(output, "product_styles"), ["id"])
+    described = lookups.velocities.attach(arriving.withColumns(lookups.styles.columns(embedding_vector())))
+    products = look_up(described, broadcast_if_small(lookups.families), "family", {"family_seen": False})
+    table = KeyedTable(catalogue.sparkSession, files.join(output, "product_styles"), ["id"])
     columns = "id", "emb_cluster", "emb_dist", "velocity_1_3", "family_seen"
     return Flow(table, [keep_current(products.select(*columns), table, every)])
 

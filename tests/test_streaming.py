@@ -31,7 +31,7 @@ def test_a_stream_resumes_after_a_failure(spark, awkward_dir, tmp_path, monkeypa
     rows, inbox, data = read_rows(awkward_dir, source), tmp_path / "inbox", DataFolder(spark, awkward_dir)
     random.Random(1).shuffle(rows)
     inbox.mkdir()
-    standing = (data.history, data.styles) if source == "new_products" else ()
+    standing = (products.StyleLookups.of(data.history, data.styles),) if source == "new_products" else ()
     publish = outputs.publish
 
     def deliver(part):
