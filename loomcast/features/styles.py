@@ -16,8 +16,9 @@ from loomcast.features.photos import PHOTO, distinct_photos, weighted_points, wi
 from loomcast.functions.text import embedding_vector
 from loomcast.functions.vectors import nearest_centre, to_matrix
 from loomcast.operators.frames import small_frame
-from loomcast.operators.kmeans import distinct_points, fit_kmeans, silhouettes
+from loomcast.operators.kmeans import distinct_points, fit_kmeans
 from loomcast.operators.projection import Projection, fit_projection
+from loomcast.operators.sweep import SILHOUETTE_PROBES, silhouettes, sweep_kmeans
 from loomcast.runtime import materialize
 from loomcast.settings import COMPONENTS, EMBEDDING_SIZE, STYLE_CLUSTERS
 
@@ -26,9 +27,6 @@ MAX_ANCHORS = 65_536
 
 CLUSTER_COUNTS = range(2, 21)
 
-# Comparing cluster counts needs no centres that rest to the last digit.
-_SWEEP_TOLERANCE = 1e-4
-
 
 @dataclass(frozen=True)
 class Styles:
@@ -48,7 +46,7 @@ class Styles:
     @classmethod
     def learn(cls, points: DataFrame, clusters: int = STYLE_CLUSTERS) -> Styles:
         """Styles found by k-means among `as_points`."""
-        return cls(fit_kmeans(distinct_points(points), [clusters])[clusters].centres)
+        return cls(fit_kmeans(distinct_points(points), clusters).centres)
 
     def columns(self, vector: Column | str = "vector") -> dict[str, Column]:
         """`emb_cluster` and `emb_dist`, both -1 without a vector."""
@@ -77,11 +75,14 @@ def fit_embedding_projection(photos: DataFrame, components: int = COMPONENTS) ->
     return fit_projection(weighted_points(photos), EMBEDDING_SIZE, components)
 
 
-def compare_cluster_counts(points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, scale: bool = True) -> DataFrame:
+def compare_cluster_counts(
+    points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, scale: bool = True, probes: int = SILHOUETTE_PROBES
+) -> DataFrame:
     """Cluster any `as_points` into each of the counts and mark the one with the highest silhouette.
 
     Distances are taken after standardising each position, unless `scale` is off, as it should be for principal
-    components. Centres are listed one after another, in the original units.
+    components. Centres are listed one after another, in the original units. Silhouettes are averaged over about
+    `probes` points, so they are exact for no more distinct points than that.
     """
     schema = "k int, points bigint, centres array<double>, inertia double, silhouette double, is_best boolean"
     points = distinct_points(points)
@@ -94,8 +95,8 @@ def compare_cluster_counts(points: DataFrame, counts: Sequence[int] = CLUSTER_CO
         scaling = fit_projection(points, size, size)
         means, deviations = scaling.means, scaling.deviations
         points = materialize(points.withColumn("vector", scaling.scaled("vector")))
-    fitted = fit_kmeans(points, counts, tolerance=_SWEEP_TOLERANCE)
-    scores = dict(zip(counts, silhouettes(points, [fitted[count].centres for count in counts])))
+    fitted = sweep_kmeans(points, counts)
+    scores = dict(zip(counts, silhouettes(points, [fitted[count].centres for count in counts], probes)))
     best = max(counts, key=scores.get)
     rows = (
         (k, weight, (fitted[k].centres * deviations + means).ravel(), fitted[k].inertia, scores[k], k == best)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from functools import reduce
+from math import ceil, log
 from typing import TypeVar
 
 import numpy as np
@@ -29,52 +29,19 @@ def reduce_batches(
 ) -> Summary | None:
     """Summarise each Arrow batch of a stored table and merge the summaries; None if it has no rows.
 
-    A summary's size must not depend on the number of rows. They merge in a tree, so that no step takes in more than
-    `fan_in` of them.
+    A summary's size must not depend on the number of rows. Spark merges them in a tree, about `fan_in` at a time.
     """
-    schema = "part int, summary binary"
 
-    def merged(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
-        summaries = iter(summaries)
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = map(summarize, batches)
         for first in summaries:
             yield pa.record_batch({"summary": [pickle.dumps(reduce(combine, summaries, first))]})
 
-    def merge_group(group: pa.Table) -> pa.Table:
-        total = reduce(combine, map(pickle.loads, group["summary"].to_pylist()))
-        return pa.table({"part": group["part"][:1], "summary": [pickle.dumps(total)]})
+    def merge(one: Summary | None, other: Summary | None) -> Summary | None:
+        return other if one is None else one if other is None else combine(one, other)
 
-    partial = table.mapInArrow(lambda batches: merged(map(summarize, batches)), "summary binary")
-    partial = partial.withColumn("part", F.spark_partition_id())
-    parts = table.rdd.getNumPartitions()
-    while parts > fan_in:
-        parts = -(-parts // fan_in)
-        regrouped = partial.withColumn("part", F.col("part") % parts)
-        partial = regrouped.repartition(parts, "part").groupBy("part").applyInArrow(merge_group, schema)
-    summaries = [pickle.loads(row.summary) for row in partial.collect()]
-    return reduce(combine, summaries) if summaries else None
-
-
-@contextmanager
-def repeated_passes(table: DataFrame) -> Iterator[Callable]:
-    """Provide `reduce_batches` over one table for an iterative fit.
-
-    The batches are cached in serialised form, which spares each pass the conversion of every vector entry. A lost
-    executor's share is read from the table again.
-    """
-    packed = table.mapInArrow(
-        lambda batches: (pa.record_batch({"batch": [pickle.dumps(batch)]}) for batch in batches), "batch binary"
-    ).persist()
-
-    def one_pass(summarize: Callable, combine: Callable) -> Summary | None:
-        def summarize_packed(rows: pa.RecordBatch) -> Summary:
-            return reduce(combine, (summarize(pickle.loads(row.as_buffer())) for row in rows["batch"]))
-
-        return reduce_batches(packed, summarize_packed, combine)
-
-    try:
-        yield one_pass
-    finally:
-        packed.unpersist()
+    summaries = table.mapInArrow(per_task, "summary binary").rdd.map(lambda row: pickle.loads(row.summary))
+    return summaries.treeAggregate(None, merge, merge, depth=ceil(log(summaries.getNumPartitions() + 2, fan_in)))
 
 
 def row_blocks(rows: int) -> list[slice]:

@@ -1,39 +1,29 @@
-"""Weighted k-means for several cluster counts and starts at once, and the silhouette of the results.
-
-Spark ML fits one count from one start at a time, each with its own dozens of passes, and ignores weights when it
-picks first centres. Here the starts are prepared side by side on a bounded sample. Then all of them share each pass
-over the whole data: the first picks the best start per count, and later ones move those centres until they rest.
-"""
+"""Weighted k-means: the best of several Spark ML fits, each on all points."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from math import ceil
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomcast.functions.vectors import to_matrix
-from loomcast.operators.batches import add_arrays, reduce_batches, repeated_passes, row_blocks, sample_vectors
-from loomcast.runtime import log, materialize
+from loomcast.runtime import log, materialize, shared_folder, side_by_side
 from loomcast.settings import SEED
 
 STARTS = 10
-SAMPLE_SIZE = 4096
 MAX_PASSES = 300
 
-# Centres rest once moving them would lower the inertia by less than this share.
-TOLERANCE = 1e-7
-
-# The tolerance that is met only when no point changes its cluster any more.
-AT_REST = 1e-18
+# Centres rest once none moves further than this, which in effect means that no point changes its cluster.
+AT_REST = 1e-9
 
-# The columns of a cluster's totals: the weight of its points, and their summed squared distances and offsets.
-_WEIGHT, _SQUARES, _OFFSETS = 0, 1, slice(2, None)
+# Starts run side by side and every pass is a Spark job, so tasks must be large enough to be worth scheduling.
+_POINTS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -43,14 +33,12 @@ class Clustering:
     centres: np.ndarray
     inertia: float
 
-
-@dataclass(frozen=True)
-class _Move:
-    """The means of the clusters, the inertia around them, and by how much moving there lowered it."""
-
-    centres: np.ndarray
-    inertia: float
-    gain: float
+    @classmethod
+    def best_of(cls, outcomes: list[tuple[np.ndarray, float]]) -> Clustering:
+        """The first of the centres and inertias that no other beats by more than rounding."""
+        least = min(inertia for _, inertia in outcomes)
+        centres, inertia = next(outcome for outcome in outcomes if outcome[1] <= least * (1 + 1e-12))
+        return cls(centres[np.lexsort(centres.T[::-1])], inertia)
 
 
 def distinct_points(points: DataFrame) -> DataFrame:
@@ -59,149 +47,26 @@ def distinct_points(points: DataFrame) -> DataFrame:
 
 
 def fit_kmeans(
-    points: DataFrame,
-    counts: Iterable[int],
-    starts: int = STARTS,
-    seed: int = SEED,
-    tolerance: float = TOLERANCE,
-    sample_size: int = SAMPLE_SIZE,
-) -> dict[int, Clustering]:
-    """The best clustering for each count, from `distinct_points`. Too few points give fewer centres."""
-    counts = list(counts)
-    if not counts or points.isEmpty():
-        return {count: Clustering(np.empty((0, 0)), 0.0) for count in counts}
-    candidates = _prepared_starts(points, counts, starts, seed, max(sample_size, 8 * max(counts)))
-    fitted: dict[int, np.ndarray] = {}
-    passes = 0
-    with repeated_passes(points) as over_all_points:
-        while candidates and passes < MAX_PASSES:
-            totals = over_all_points(partial(_batch_totals, [centres for _, centres in candidates]), add_arrays)
-            best = _best_per_count(candidates, totals)
-            fitted.update({count: move.centres for count, move in best.items()})
-            candidates = [(count, move.centres) for count, move in best.items() if move.gain > tolerance * move.inertia]
-            passes += 1
-        final_totals = over_all_points(partial(_batch_totals, list(fitted.values())), add_arrays)
-    log.info("Fitted k-means for %s centres in %d passes", counts, passes)
-    return {
-        count: Clustering(centres[np.lexsort(centres.T[::-1])], float(totals[:, _SQUARES].sum()))
-        for (count, centres), totals in zip(fitted.items(), final_totals)
-    }
-
-
-def silhouettes(
-    points: DataFrame, centre_sets: Sequence[np.ndarray], seed: int = SEED, sample_size: int = SAMPLE_SIZE
-) -> list[float]:
-    """The mean Euclidean silhouette under each set of centres, where a point of weight w stands for w points.
-
-    Sampled points are measured exactly against all points, in one pass. Their mean has a standard error of about
-    0.003, at a cost that grows with the number of points instead of with its square.
-    """
-    probes, probe_weights = sample_vectors(points, sample_size, seed + 1)
-
-    def distance_sums(batch: pa.RecordBatch) -> list[np.ndarray]:
-        vectors, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
-        membership = np.hstack([np.eye(len(c))[nearest(vectors, c)] for c in centre_sets]) * weights[:, None]
-        sums = sum(np.sqrt(_squared_distances(probes, vectors[b])) @ membership[b] for b in row_blocks(len(vectors)))
-        return [sums, membership.sum(axis=0)]
-
-    all_sums, all_sizes = reduce_batches(points, distance_sums, add_arrays)
-    borders = np.cumsum([len(centres) for centres in centre_sets])[:-1]
-    results = []
-    for centres, sums, sizes in zip(centre_sets, np.hsplit(all_sums, borders), np.split(all_sizes, borders)):
-        own = nearest(probes, centres)
-        is_own = np.eye(len(centres), dtype=bool)[own]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            within = sums[is_own] / (sizes[own] - 1)
-            next_best = np.where(is_own | (sizes == 0), np.inf, sums / sizes).min(axis=1)
-            scores = np.nan_to_num((next_best - within) / np.maximum(next_best, within))
-        results.append(float(np.average(np.where(sizes[own] > 1, scores, 0.0), weights=probe_weights)))
-    return results
-
-
-def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The position of each vector's nearest centre."""
-    half_norms = np.einsum("ij,ij->i", centres, centres) / 2
-    return np.concatenate([(vectors[b] @ centres.T - half_norms).argmax(axis=1) for b in row_blocks(len(vectors))])
-
-
-def settle(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps: int = MAX_PASSES) -> np.ndarray:
-    """Move centres to the means of their points in a sample until they rest, for at most `steps` steps."""
-    for _ in range(steps):
-        move = _move(centres, _totals(vectors, weights, centres))
-        centres = move.centres
-        if move.gain <= AT_REST * move.inertia:
-            break
-    return centres
-
-
-def _prepared_starts(
-    points: DataFrame, counts: Sequence[int], starts: int, seed: int, sample_size: int
-) -> list[tuple[int, np.ndarray]]:
-    """For each count and start, centres that rest on the sample. The starts are spread over the executors."""
-    spark = points.sparkSession
-    vectors, weights = sample_vectors(points, sample_size, seed)
-    runs = list(product(range(starts), counts))
-
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run_no in (number for batch in batches for number in batch["id"].to_pylist()):
-            start, count = runs[run_no]
-            first = _spread_centres(vectors, weights, count, np.random.default_rng([seed, count, start]))
-            yield pa.record_batch({"run_no": [run_no], "centres": [settle(vectors, weights, first).tolist()]})
-
-    tasks = spark.range(len(runs), numPartitions=min(len(runs), spark.sparkContext.defaultParallelism))
-    prepared = tasks.mapInArrow(prepare, "run_no bigint, centres array<array<double>>").collect()
-    return [(runs[row.run_no][1], np.array(row.centres)) for row in prepared]
-
-
-def _spread_centres(vectors: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: each new centre is the best of a few points drawn by their weighted squared distance."""
-    chosen = [random.choice(len(vectors), p=weights / weights.sum())]
-    closest = _squared_distances(vectors[chosen], vectors)[0]
-    while len(chosen) < min(count, len(vectors)):
-        pull = np.maximum(closest * weights, np.finfo(float).tiny)
-        pull[chosen] = 0
-        drawn = random.choice(len(vectors), size=2 + int(np.log(count)), p=pull / pull.sum())
-        outcomes = np.minimum(closest, _squared_distances(vectors[drawn], vectors))
-        winner = (outcomes @ weights).argmin()
-        chosen.append(drawn[winner])
-        closest = outcomes[winner]
-    return vectors[chosen]
-
-
-def _best_per_count(candidates: Sequence[tuple[int, np.ndarray]], totals: Sequence[np.ndarray]) -> dict[int, _Move]:
-    """Move each candidate's centres, and keep the first of the best per count."""
-    best: dict[int, _Move] = {}
-    for (count, centres), total in zip(candidates, totals):
-        move = _move(centres, total)
-        if count not in best or move.inertia < best[count].inertia * (1 - 1e-12):
-            best[count] = move
-    return best
-
-
-def _batch_totals(centre_sets: Sequence[np.ndarray], batch: pa.RecordBatch) -> list[np.ndarray]:
-    vectors, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
-    return [_totals(vectors, weights, centres) for centres in centre_sets]
-
-
-def _totals(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row of totals per centre, over the vectors that are nearest to it."""
-    owner = nearest(vectors, centres)
-    offsets = vectors - centres[owner]
-    membership = np.zeros((len(centres), len(vectors)))
-    membership[owner, np.arange(len(vectors))] = weights
-    squared = np.einsum("ij,ij->i", offsets, offsets)
-    return np.column_stack([membership.sum(axis=1), membership @ squared, membership @ offsets])
-
-
-def _move(centres: np.ndarray, totals: np.ndarray) -> _Move:
-    sizes = totals[:, _WEIGHT]
-    steps = totals[:, _OFFSETS] / np.where(sizes > 0, sizes, 1)[:, None]
-    gain = float(sizes @ np.einsum("ij,ij->i", steps, steps))
-    return _Move(centres + steps, max(float(totals[:, _SQUARES].sum()) - gain, 0.0), gain)
-
-
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    squared = left @ (-2 * right.T)
-    squared += np.einsum("ij,ij->i", left, left)[:, None]
-    squared += np.einsum("ij,ij->i", right, right)
-    return np.maximum(squared, 0, out=squared)
+    points: DataFrame, count: int, starts: int = STARTS, seed: int = SEED, max_passes: int = MAX_PASSES
+) -> Clustering:
+    """The best clustering of `distinct_points` into `count` clusters. With no more points, each is a centre."""
+    distinct, mean_weight = points.agg(F.count("*"), F.avg("weight")).first()
+    if not distinct:
+        return Clustering(np.empty((0, 0)), 0.0)
+    if distinct <= count:
+        return Clustering.best_of([(to_matrix(points.select("vector").toArrow()["vector"]), 0.0)])
+
+    # Spark ML picks its first centres without looking at weights, so a heavy point is split into average ones.
+    copies = F.ceil(F.col("weight") / mean_weight).cast("int")
+    shares = F.explode(F.array_repeat(F.col("weight") / copies, copies))
+    placed = points.repartition(ceil(distinct / _POINTS_PER_TASK), "key").sortWithinPartitions("key")
+    shared_folder(points.sparkSession)
+    examples = placed.select(array_to_vector("vector").alias("features"), shares.alias("weight")).checkpoint()
+
+    def fit(start: int) -> tuple[np.ndarray, float]:
+        model = KMeans(k=count, seed=seed + start, weightCol="weight", maxIter=max_passes, tol=AT_REST).fit(examples)
+        if model.summary.numIter == max_passes:
+            log.warning("A k-means start for %d centres was stopped after %d passes", count, max_passes)
+        return np.array(model.clusterCenters()), model.summary.trainingCost
+
+    return Clustering.best_of(side_by_side(points.sparkSession, *(partial(fit, start) for start in range(starts))))

@@ -90,10 +90,10 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_style_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well 2 to 30 clusters, in steps of four, separate the principal components of history's photos."""
+    """How well 2 to 30 clusters separate the principal components of history's photos."""
     photos = materialize(distinct_photos(DataFolder(spark, data_dir).history))
     points = weighted_points(photos).withColumn("vector", fit_embedding_projection(photos).components("vector"))
-    return compare_cluster_counts(points, range(2, 31, 4), scale=False).drop("centres")
+    return compare_cluster_counts(points, range(2, 31), scale=False).drop("centres")
 
 
 def trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ from loomcast.features.panel import WEEK, with_weeks_since_launch
 from loomcast.operators.batches import as_points, reduce_batches, sample_vectors
 from loomcast.operators.cells import split_into_cells
 from loomcast.operators.frames import small_frame
-from loomcast.operators.kmeans import AT_REST, distinct_points, fit_kmeans, silhouettes
+from loomcast.operators.kmeans import distinct_points, fit_kmeans
 from loomcast.operators.neighbors import nearest_neighbors
 from loomcast.operators.numbering import number_rows
 from loomcast.operators.projection import fit_projection
 from loomcast.operators.quantiles import grouped_median, quantiles_of_counts, value_counts
 from loomcast.operators.ranges import RangeSearch, box_of
+from loomcast.operators.sweep import silhouettes, sweep_kmeans
 from loomcast.operators.tiles import Side, apply_to_tiles
 from loomcast.queries.folder import DataFolder
 from loomcast.runtime import materialize
@@ -121,13 +122,13 @@ def test_projection_equals_that_of_the_repeated_rows(spark):
     assert np.cov(fitted.axes @ scaled.T, bias=True) == pytest.approx(np.diag(variances), abs=1e-7)
 
 
-def test_kmeans_from_a_small_sample_rests_on_all_points(spark):
-    vectors, weights = blobs(2000, spread=0.6), np.arange(2000) % 5 + 1
-    weights[0] = 3000
+def test_kmeans_rests_on_thousands_of_weighted_points(spark):
+    vectors, weights = blobs(4500, spread=0.6), np.arange(4500) % 5 + 1
+    weights[0] = 6000
     points = distinct_points(weighted(spark, vectors, weights))
-    fitted = fit_kmeans(points, [3, 8], sample_size=200, tolerance=AT_REST)
-    estimates = silhouettes(points, [clustering.centres for clustering in fitted.values()], sample_size=1200)
-    for (count, clustering), estimate in zip(fitted.items(), estimates):
+    fitted = [fit_kmeans(points, 8), *sweep_kmeans(points, [3, 8], starts=4, tolerance=1e-18).values()]
+    estimates = silhouettes(points, [clustering.centres for clustering in fitted], probes=1200)
+    for count, clustering, estimate in zip((8, 3, 8), fitted, estimates):
         gaps = brute_force.distances(vectors, clustering.centres)
         labels = gaps.argmin(axis=1)
         means = [np.average(vectors[labels == n], axis=0, weights=weights[labels == n]) for n in range(count)]
@@ -137,16 +138,19 @@ def test_kmeans_from_a_small_sample_rests_on_all_points(spark):
         assert estimate == pytest.approx(brute_force.silhouette(vectors, weights, labels), abs=0.02)
 
 
-def test_inertia_is_that_of_the_returned_centres_even_before_they_rest(spark):
+def test_the_pass_limit_warns_and_the_inertia_is_still_that_of_the_centres(spark, caplog):
     vectors = blobs(1500, spread=5.0)
-    clustering = fit_kmeans(weighted(spark, vectors, [1] * 1500), [6], sample_size=60, tolerance=0.5)[6]
+    points = weighted(spark, vectors, [1] * 1500)
+    clustering = sweep_kmeans(points, [6], max_passes=2)[6]
     assert clustering.inertia == pytest.approx((brute_force.distances(vectors, clustering.centres).min(1) ** 2).sum())
+    fit_kmeans(points, 6, starts=1, max_passes=2)
+    assert caplog.text.count("stopped after 2 passes") == 2
 
 
 def test_kmeans_gives_fewer_centres_for_fewer_distinct_points(spark):
     points = distinct_points(weighted(spark, [[0.0], [-0.0], [2.0], [2.0]], [1, 1, 1, 5]))
-    assert fit_kmeans(points, [5])[5].centres.tolist() == [[0.0], [2.0]]
-    assert len(fit_kmeans(points.limit(0), [5])[5].centres) == 0
+    assert fit_kmeans(points, 5).centres.tolist() == [[0.0], [2.0]]
+    assert len(fit_kmeans(points.limit(0), 5).centres) == 0
 
 
 @pytest.mark.parametrize("spread", [0.3, 30.0], ids=["clustered", "shapeless"])
@@ -155,7 +159,7 @@ def test_pruned_search_is_exact(spark, spread):
     vectors |= {1000 + number: vectors[3] for number in range(400)}
     vectors |= {-number: vectors[4] * number for number in range(1, 150)}
     vectors |= {2**62: np.zeros(12), 2**62 + 1: None}
-    found = nearest_neighbors(vector_table(spark, vectors), tile_rows=100)
+    found = nearest_neighbors(vector_table(spark, vectors), tile_rows=100, leaf_rows=4)
     assert_same_rows(found, brute_force.neighbors(vectors))
 
 
@@ -175,7 +179,7 @@ def test_few_candidates_give_few_neighbors(spark, count):
 @pytest.mark.parametrize("spread", [0.3, 30.0], ids=["clustered", "shapeless"])
 def test_approximate_search_reaches_its_recall(spark, spread):
     vectors = dict(enumerate(blobs(2500, size=32, spread=spread)))
-    found = rows_of(nearest_neighbors(vector_table(spark, vectors), recall=0.95, tile_rows=500))
+    found = rows_of(nearest_neighbors(vector_table(spark, vectors), recall=0.95, tile_rows=500, leaf_rows=8))
     truth = {(row["id"], row["neighbor_id"]) for row in brute_force.neighbors(vectors)}
     pairs = {(row["id"], row["neighbor_id"]) for row in found}
     assert len(pairs) == len(found) == len(truth)
@@ -184,7 +188,8 @@ def test_approximate_search_reaches_its_recall(spark, spread):
 
 def test_a_high_floor_rules_out_most_cells(spark):
     cells, placed = split_into_cells(vector_table(spark, dict(enumerate(blobs(1600)))), 1600, 200, seed=1)
-    routed = placed.withColumn("floor", F.lit(0.95)).select(F.inline(cells.reachable("vector", "floor")))
+    visits = cells.further_visits("vector", "floor", F.array().cast("array<int>"))
+    routed = placed.withColumn("floor", F.lit(0.95)).select(F.inline(visits))
     assert routed.agg(F.sum(F.size("cells"))).first()[0] < 0.25 * 1600 * len(cells.sizes)
 
 
