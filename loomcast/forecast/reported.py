@@ -16,7 +16,7 @@ from loomcast.sources import schemas
 FIGURES = ["family", "weekly_sales", "weekly_demand"]
 REPORT = [*FIGURES, "report_id", "reported_at"]
 
-# The key of stored weekly figures. Time leads, so that tables sorted by it keep the weeks of a delivery together.
+# The key of stored weekly figures.
 STORED_WEEK = ["id_season", "iso_year", "num_week_iso", "id"]
 
 

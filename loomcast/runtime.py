@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
@@ -69,6 +70,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for one `with` block, at whose end the table is removed. For steps that repeat without end."""
+    spark = frame.sparkSession
+    path = new_scratch_folder(spark)
+    try:
+        frame.write.parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        files.remove(spark, path)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a stored table, or a reduction of one, for broadcast if its files are small.
 

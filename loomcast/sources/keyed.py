@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+import posixpath
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loomcast.errors import InputError
 from loomcast.sources import files, outputs
 
 CHANGES_BEFORE_COMPACTION = 16
-_KEY_FILE = "_key.json"
+ID_BUCKETS = 8
+LAYOUT_FILE = "_layout.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A published table whose later versions hold only changed rows; each replaces all earlier rows of its key.
 
+    A whole version is partitioned by season and by a hash bucket of the product id, as far as the key has them.
+    Lookups read only the partitions of their keys, and a compaction rewrites only those that have changed.
+
     A write that names a version number is skipped if the table has reached that number. A stream passes its batch
     id, so a batch that is replayed after a failure is stored once.
     """
@@ -32,9 +37,8 @@ class KeyedTable:
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> KeyedTable:
-        """A table whose latest version was stored by `upsert`, with the key that was used."""
-        latest = outputs.versions_in_force(spark, location)[-1]
-        return cls(spark, location, json.loads(files.read_text(spark, files.join(latest.folder, _KEY_FILE))))
+        """A stored table, with the key that it was written with."""
+        return cls(spark, location, cls(spark, location, ())._layout()["key"])
 
     def exists(self) -> bool:
         return bool(self._in_force())
@@ -47,45 +51,57 @@ class KeyedTable:
         return self._merged(lambda rows: rows)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `keys`, which has some or all of the key columns.
-
-        The range of the keys is pushed into the scan, so that files of seasons long past aren't read.
-        """
-        ends = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
-        in_range = reduce(and_, (F.col(name).between(*pair) for name, pair in zip(keys.columns, ends)))
-        return self._merged(lambda rows: rows.where(in_range).join(keys.distinct(), keys.columns, "left_semi"))
+        """The current rows that agree with a row of `keys`, which has the key's season and id, and maybe more of it."""
+        wanted = keys.distinct()
+        return self._merged(lambda rows: rows.join(wanted, keys.columns, "left_semi"), self._partitions_of(keys))
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         if not self.has_reached(number):
-            outputs.publish(self.spark, self.location, rows.write.parquet, number)
+            self._publish_whole(rows, number, {})
 
     def upsert(self, changed: DataFrame, number: int | None = None) -> None:
         """Store `changed`, which has each key at most once."""
-        if self.has_reached(number):
-            return
+        if not self.exists():
+            self.replace(changed, number)
+        elif not self.has_reached(number):
+            outputs.publish(self.spark, self.location, changed.write.parquet, number, kind=outputs.Kind.CHANGED)
+            if len(self._in_force()) > CHANGES_BEFORE_COMPACTION:
+                self.compact()
 
-        def write(folder: str) -> None:
-            changed.write.parquet(folder)
-            files.write_text(self.spark, files.join(folder, _KEY_FILE), json.dumps(list(self.key)))
+    def compact(self) -> None:
+        """Fold the changes into the partitions that they touch, so that reading stays cheap."""
+        if changes := self._in_force()[1:]:
+            touched = self._partitions_of(self.spark.read.parquet(*(version.folder for version in changes)))
+            self._publish_whole(self._merged(lambda rows: rows, touched), changes[-1].number, self._layout()["folders"])
 
-        outputs.publish(self.spark, self.location, write, number, kind=outputs.Kind.CHANGED)
-        if len(self._in_force()) > CHANGES_BEFORE_COMPACTION:
-            self.compact()
+    def _partition(self) -> Column:
+        parts = {"id_season": F.col("id_season"), "id": F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS))}
+        return F.concat_ws("_", F.lit("p"), *(part for name, part in parts.items() if name in self.key)).alias("part")
 
-    def compact(self) -> None:
-        """Fold the changes into one whole version, so that reading stays cheap."""
-        rows = self.read().sortWithinPartitions(*self.key)
-        outputs.publish(self.spark, self.location, rows.write.parquet, self._in_force()[-1].number)
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return {part for (part,) in rows.select(self._partition()).distinct().collect()}
+
+    def _publish_whole(self, rows: DataFrame, number: int | None, earlier: Mapping[str, str]) -> None:
+        """Write the rows' partitions. The version's layout points to `earlier` folders for all others."""
 
-    def _merged(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        def write(folder: str) -> None:
+            rows.select("*", self._partition()).hint("rebalance", "part").write.parquet(folder, partitionBy="part")
+            names = map(posixpath.basename, files.matching(self.spark, folder, "part=*"))
+            written = {name.removeprefix("part="): files.join(posixpath.basename(folder), name) for name in names}
+            layout = {"key": list(self.key), "schema": rows.schema.jsonValue(), "folders": {**earlier, **written}}
+            files.write_text(self.spark, files.join(folder, LAYOUT_FILE), json.dumps(layout))
+
+        outputs.publish(self.spark, self.location, write, number)
+
+    def _merged(self, restrict: Callable[[DataFrame], DataFrame], parts: Collection[str] | None = None) -> DataFrame:
         """The versions in force as one table. `restrict` selects by key, and does so before they are merged."""
         in_force = self._in_force()
-        if not in_force:
-            raise InputError(f"Found no table at {self.location}.")
-        base = self.spark.read.parquet(in_force[0].folder)
+        layout = self._layout(in_force)
+        reader = self.spark.read.schema(StructType.fromJson(layout["schema"]))
+        folders = (folder for part, folder in layout["folders"].items() if parts is None or part in parts)
+        base = reader.parquet(*(files.join(self.location, folder) for folder in folders))
         if len(in_force) == 1:
             return restrict(base).select(base.columns)
-        reader = self.spark.read.schema(base.schema)
         changes = [reader.parquet(v.folder).withColumn("_version", F.lit(v.number)) for v in in_force[1:]]
         latest = restrict(reduce(DataFrame.unionByName, changes))
         unchanged = restrict(base).join(latest.select(*self.key), list(self.key), "left_anti")
@@ -94,5 +110,10 @@ class KeyedTable:
             latest = latest.select("row.*")
         return unchanged.select(base.columns).unionByName(latest.select(base.columns))
 
+    def _layout(self, in_force: Sequence[outputs.Version] = ()) -> dict:
+        if not (in_force := in_force or self._in_force()):
+            raise InputError(f"Found no table at {self.location}.")
+        return json.loads(files.read_text(self.spark, files.join(in_force[0].folder, LAYOUT_FILE)))
+
     def _in_force(self) -> list[outputs.Version]:
         return outputs.versions_in_force(self.spark, self.location)

@@ -13,7 +13,7 @@ from loomcast.errors import InputError
 from loomcast.runtime import materialize
 from loomcast.settings import SPARSE_COLUMNS
 from loomcast.sources import files, outputs, schemas
-from loomcast.sources.keyed import KeyedTable
+from loomcast.sources.keyed import LAYOUT_FILE, KeyedTable
 
 # Other names under which source systems deliver a column.
 COLUMN_ALIASES = {"year": "iso_year"}
@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, location: str, schema: StructType | None = N
 
 
 def _read_published(spark: SparkSession, location: str, in_force: list[outputs.Version]) -> DataFrame:
-    if in_force[-1].kind is outputs.Kind.CHANGED:
+    if files.exists(spark, files.join(in_force[0].folder, LAYOUT_FILE)):
         return KeyedTable.open(spark, location).read()
     folders = [version.folder for version in in_force]
     exported_schema = files.join(folders[0], outputs.CSV_SCHEMA)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
-from threading import Lock
+from threading import RLock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,15 @@ from loomcast.sources.tables import read_table
 REPLAY_BATCHES = 3
 _LEAST_ROWS_PER_FILE = 25_000
 _BYTES_PER_STATE_PARTITION = 8 * 2**20
-_STARTING = Lock()
+_STARTING = RLock()
+
+# State holds every key ever seen, so it is kept on disk unless the session has chosen otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -73,13 +82,9 @@ def backfill(spark: SparkSession, archive: str, schema: StructType, start: Calla
     """
     stream = replay(spark, archive, schema)
     needed = max(files.size(spark, archive) // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
-    with _STARTING:
-        usual = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(int(usual), needed))
-        try:
-            flow = start(stream)
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
+    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)), needed)
+    with _starting_with(spark, {SHUFFLE_PARTITIONS_SETTING: partitions}):
+        flow = start(stream)
     return flow.finish()
 
 
@@ -118,4 +123,23 @@ def keep_current(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.location}_checkpoint")
-    return writer.foreachBatch(store or upsert).trigger(**trigger).start()
+    spark = stream.sparkSession
+    with _starting_with(spark, {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}):
+        return writer.foreachBatch(store or upsert).trigger(**trigger).start()
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they are changed for just that moment."""
+    with _STARTING:
+        usual = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in usual.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -11,7 +11,7 @@ from loomcast.features.lags import LAG_COLUMNS, LAGS
 from loomcast.features.panel import RUN, WEEK
 from loomcast.forecast.reported import REPORT, STORED_WEEK, latest_reports, recency, rejected_reports, usable_reports
 from loomcast.functions.numbers import non_negative, units_sold
-from loomcast.runtime import materialize
+from loomcast.runtime import materialized
 from loomcast.settings import LAUNCH_WEEKS, LONG_LAUNCH_WEEKS
 from loomcast.sources import files
 from loomcast.sources.keyed import KeyedTable
@@ -122,8 +122,8 @@ def _follow_winners(
         contest = reports.groupBy(*WEEK).agg(
             F.max_by(report, recency()).alias("winner"), F.max(F.when(F.col("is_stored"), report)).alias("former")
         )
-        weeks = materialize(contest.withColumn("has_changed", ~F.col("winner").eqNullSafe(F.col("former"))))
-        update(weeks, batch_id)
-        winners.upsert(weeks.where("has_changed").select(*WEEK, "winner.*"), batch_id)
+        with materialized(contest.withColumn("has_changed", ~F.col("winner").eqNullSafe(F.col("former")))) as weeks:
+            update(weeks, batch_id)
+            winners.upsert(weeks.where("has_changed").select(*WEEK, "winner.*"), batch_id)
 
     return Flow(table, [keep_current(usable_reports(feed), table, every, store)])

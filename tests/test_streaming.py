@@ -2,12 +2,14 @@
 
 import random
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from loomcast import runtime
 from loomcast.queries import loading_sql
 from loomcast.queries.folder import DataFolder
 from loomcast.sources import outputs, schemas
@@ -74,12 +76,32 @@ def test_a_running_stream_takes_in_corrections_and_sets_broken_reports_aside(spa
         assert deliver("first", report(1, 10, 5.0), report(2, 10, 1.0, week_no=54)) == [(5.0, 1)]
         assert deliver("late", report(3, 2, 9.0), report(1, 10, 5.0), report(2, 10, 1.0, week_no=54)) == [(5.0, 2)]
         assert deliver("corrected", report(4, 10, -2.0), report(5, 11, None)) == [(-2.0, 3)]
+        assert "rocksdb" in flow.queries[0].recentProgress[-1].json
     finally:
         flow.stop()
     quarantine = read_table(spark, tmp_path / "quarantine")
     assert tuples(quarantine, "report_id", "reason") == [(2, "bad_week"), (5, "missing_value")]
 
 
+def test_a_long_stream_leaves_no_scratch_and_compacts_only_the_partitions_that_changed(spark, tmp_path):
+    issued, inbox = datetime(2022, 8, 1, tzinfo=timezone.utc), tmp_path / "weekly_feed.parquet"
+    batches = [[week(number, 1, 1.0, id_season=88 + number % 2) for number in range(60)]]
+    batches += [[week(7, 1 + batch // 2, float(batch), id_season=89)] for batch in range(19)]
+    inbox.mkdir()
+    scratch = Path(runtime.new_scratch_folder(spark)).parent
+    scratch_before = set(scratch.glob("*"))
+    for batch, rows in enumerate(batches):
+        numbered = [{**row, "report_id": 100 * batch + at, "reported_at": issued} for at, row in enumerate(rows)]
+        pq.write_table(arrow_table(numbered, schemas.FEED), inbox / f"{batch}.parquet")
+        if batch in (0, len(batches) - 1):
+            table = reports.track_launch_velocity(arrivals(spark, inbox, schemas.FEED, 1), tmp_path).finish()
+    assert_same_rows(table, database(tmp_path).sql(loading_sql.STREAM_LAUNCH_VELOCITY))
+    assert set(scratch.glob("*")) == scratch_before
+    for name in ("launch_velocity", "launch_velocity_reports"):
+        first, compacted = (len(list(whole.glob("part=*"))) for whole in sorted(tmp_path.glob(f"{name}/*-whole-*")))
+        assert first > 8 and compacted == 1
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_an_archive_is_replayed_whole_in_several_batches(spark, tmp_path, files):
     archive, sizes = spark.range(600, numPartitions=files), []
