@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loomcast.features.panel import AGE, in_first_weeks, mean_sales, roll_up, weekly_totals
+from loomcast.features.panel import AGE, aged_totals, in_first_weeks, mean_sales, roll_up
 from loomcast.functions.calendar import season_type
 from loomcast.operators.frames import look_up
 from loomcast.runtime import broadcast_if_small, materialize
@@ -46,7 +46,7 @@ def _relative_change(now: str, before: str) -> Column:
 
 def totals_by_age(styled_history: DataFrame, *keys: str) -> DataFrame:
     """Totals per cluster, age and `keys`. A product's age counts all its weeks, whatever their cluster."""
-    return roll_up(weekly_totals(styled_history, CLUSTER), CLUSTER, *keys, AGE)
+    return roll_up(aged_totals(styled_history, CLUSTER), CLUSTER, *keys, AGE)
 
 
 def with_last_season(totals: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from loomcast.settings import MAX_WEEKS, MISSING_CATEGORY, NO_CLUSTER, TRAINING_
 
 LABEL = "weekly_sales"
 
+# The age of a new product's first planned week. History's ages count from 0, so only 0 forecasts the launch week.
+FIRST_WEEK = 1
+
 # Columns that no model sees: keys, outcomes, raw texts and attributes that didn't help.
 NEVER_FEATURES = (
     "id",
@@ -139,9 +142,10 @@ def plain_weeks(catalogue: DataFrame, fills: DataFrame, max_weeks: int = MAX_WEE
     return life_cycle_weeks(with_bins(clean_catalogue(catalogue, fills)), max_weeks)
 
 
-def life_cycle_weeks(products: DataFrame, max_weeks: int = MAX_WEEKS) -> DataFrame:
-    """One row per product and planned week. Planned weeks count from 1, whereas history's ages count from 0."""
-    return products.withColumn(AGE, F.explode(F.sequence(F.lit(1), planned_weeks(max_weeks))))
+def life_cycle_weeks(products: DataFrame, max_weeks: int = MAX_WEEKS, first_week: int = FIRST_WEEK) -> DataFrame:
+    """One row per product and planned week, with ages that count from `first_week`."""
+    last_week = planned_weeks(max_weeks) + (first_week - 1)
+    return products.withColumn(AGE, F.explode(F.sequence(F.lit(first_week), last_week)))
 
 
 def calendar_weeks(products: DataFrame, max_weeks: int = MAX_WEEKS) -> DataFrame:

@@ -33,6 +33,13 @@ def weekly_totals(history: DataFrame, *by: str) -> DataFrame:
     return sales_totals(history, *WEEK, *by).withColumn(AGE, age_in_run())
 
 
+def aged_totals(history: DataFrame, *by: str) -> DataFrame:
+    """Totals with their age, to be rolled up further. Rows that carry their age already need no window."""
+    if AGE not in history.columns:
+        return weekly_totals(history, *by)
+    return history.select(*WEEK, *by, F.lit(1).alias("row_count"), units_sold().alias("sales"), AGE)
+
+
 def age_in_run() -> Column:
     """The number of distinct earlier weeks of the same product and season."""
     return _rank_in_run("iso_year", "num_week_iso")
@@ -44,7 +51,7 @@ def roll_up(totals: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def roll_up_with_launch(weeks: DataFrame, *keys: str) -> DataFrame:
-    """`weekly_totals` at a coarser grain, with `early_rows` and `early_sales` for the launch weeks among them."""
+    """`aged_totals` at a coarser grain, with `early_rows` and `early_sales` for the launch weeks among them."""
     early = in_first_weeks(LAUNCH_WEEKS)
     return weeks.groupBy(*keys).agg(
         F.sum("row_count").alias("row_count"),
@@ -69,19 +76,16 @@ def in_first_weeks(weeks: int) -> Column:
     return F.col(AGE) < weeks
 
 
-def with_weeks_since_launch(
-    rows: DataFrame, source: DataFrame | None = None, hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
-    """History rows with their age. If the rows are costly to compute, name the stored `source` that has their keys.
+def with_weeks_since_launch(rows: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """History rows with their age.
 
     Ordinary products take one window, which also keeps their repeated attributes together and well compressed. The
     rows of a hot product look their age up in its distinct weeks instead.
     """
-    source = rows if source is None else source
-    hot_runs = hot_keys(source, RUN, hot_rows)
+    hot_runs = hot_keys(rows, RUN, hot_rows)
 
     def looked_up(hot: DataFrame) -> DataFrame:
-        ages = materialize(weekly_totals(source.join(hot_runs, RUN, "left_semi")).select(*WEEK, AGE))
+        ages = materialize(weekly_totals(hot).select(*WEEK, AGE))
         return hot.join(broadcast_if_small(ages), WEEK)
 
     return treat_apart(rows, hot_runs, lambda ordinary: ordinary.withColumn(AGE, age_in_run()), looked_up)

@@ -57,7 +57,12 @@ def weighted_points(photos: DataFrame) -> DataFrame:
     return as_points(photos.where(F.col("vector").isNotNull()), "vector", "row_count", "photo_key")
 
 
+def with_photo_key(history: DataFrame) -> DataFrame:
+    """Replace each history row's embedding text by its `photo_key`."""
+    return history.withColumn("photo_key", photo_key()).drop("image_embedding")
+
+
 def with_photo_columns(history: DataFrame, per_photo: DataFrame) -> DataFrame:
-    """Replace each history row's embedding text by the columns that `per_photo` holds for its photo."""
-    keyed = history.withColumn("photo_key", photo_key()).drop("image_embedding")
+    """Replace each history row's embedding text, or its key, by the columns that `per_photo` holds for its photo."""
+    keyed = history if "photo_key" in history.columns else with_photo_key(history)
     return keyed.join(per_photo, PHOTO, "left").drop("photo_key")

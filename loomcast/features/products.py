@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomcast.features.panel import launch_pace, mean_sales, roll_up_with_launch, sales_totals, weekly_totals
+from loomcast.features.panel import aged_totals, launch_pace, mean_sales, roll_up_with_launch, sales_totals
 from loomcast.functions.calendar import week_order
 from loomcast.functions.numbers import comparable, units_sold
 from loomcast.operators.frames import look_up
@@ -68,7 +68,7 @@ def with_average_sales(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 def launch_totals(history: DataFrame) -> DataFrame:
     """Each product's totals, overall and in the first weeks of each of its seasons."""
-    return roll_up_with_launch(weekly_totals(history), "id")
+    return roll_up_with_launch(aged_totals(history), "id")
 
 
 def sales_values(history: DataFrame) -> DataFrame:

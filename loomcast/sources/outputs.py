@@ -125,9 +125,11 @@ def save_fit(spark: SparkSession, location: str, values: dict[str, Any], **table
 def load_fit(spark: SparkSession, location: str, what: str = "fit") -> tuple[dict[str, Any], dict[str, DataFrame]]:
     """The values and tables of a saved fit. Arrays come back as lists."""
     folder = current_folder(spark, location)
-    if folder is None:
+    if folder is None or not files.exists(spark, files.join(folder, FIT)):
         raise InputError(f"Found no {what} at {location}.")
     document = json.loads(files.read_text(spark, files.join(folder, FIT)))
+    if absent := [name for name in document["tables"] if not files.exists(spark, files.join(folder, name))]:
+        raise InputError(f"The {what} at {location} is incomplete: it lacks {', '.join(absent)}.")
     tables = {
         name: spark.read.schema(StructType.fromJson(schema)).parquet(files.join(folder, name))
         for name, schema in document["tables"].items()

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loomcast.queries import demand, looks, planning, preparation, profiling, review
 
@@ -11,6 +12,19 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every Parquet table that is written meanwhile, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.mark.parametrize(
     "analysis",
     [
@@ -22,11 +36,12 @@ def plan_of(frame):
         profiling.sales_by_store_count,
         profiling.season_overview,
         review.categorical_feature_check,
+        review.price_store_peers,
     ],
     ids=lambda analysis: analysis.__name__,
 )
-def test_no_plan_pairs_all_rows_or_sorts_them_in_one_task(spark, tiny_dir, analysis):
-    plan = plan_of(analysis(spark, tiny_dir))
+def test_no_plan_pairs_all_rows_or_sorts_them_in_one_task(spark, tiny_dir, written_plans, analysis):
+    plan = "\n".join([plan_of(analysis(spark, tiny_dir)), *written_plans])
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
@@ -36,5 +51,12 @@ def test_a_scan_reads_only_the_columns_that_are_used(spark, tiny_dir):
     assert read == "id_season:int,weekly_sales:double,family:string"
 
 
+def test_the_feature_build_stores_history_twice_and_ranks_its_weeks_once(spark, tiny_dir, written_plans):
+    preparation.build_history_features(spark, tiny_dir)
+    plans = "\n".join(written_plans)
+    assert plans.count("weekly_history.parquet") == 2 and plans.count("dense_rank(") == 1
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
+
+
 def test_the_training_matrix_shuffles_history_once(spark, tiny_dir):
     assert plan_of(preparation.training_matrix(spark, tiny_dir)).count("Exchange hashpartitioning") == 1
