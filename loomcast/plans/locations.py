@@ -25,5 +25,8 @@ class Locations:
     feature_importance = _below("feature_importance")
     weekly_forecast = _below("weekly_forecast")
     production_plan = _below("production_plan")
+    revised_plan = _below("revised_plan")
+    validation = _below("validation")
+    model_overview = _below("model_overview")
     diagnosis = _below("diagnosis")
     explanation = _below("explanation")

@@ -1,7 +1,7 @@
 """Sales models: held-out accuracy, early stopping, saving, and the forecasts that they give."""
 
 import random
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from loomcast.features.cleaning import fit_fills
 from loomcast.models.boosting import SalesModel, TreeSettings
 from loomcast.models.ensemble import WHOLE_ENSEMBLE, Ensemble
 from loomcast.models.layout import TrainingSet
-from loomcast.models.validation import SEARCH_RANGES, Holdout, lowest_before_stall
+from loomcast.models.validation import PATIENCE, SEARCH_RANGES, Holdout, fit_sizes, lowest_before_stall
 from loomcast.operators.frames import small_frame
 from loomcast.plans import training
 from loomcast.plans.locations import Locations
@@ -68,15 +68,26 @@ def test_absent_features_get_their_defaults(spark):
     assert tuples(aligned, *types) == [(0.0, "MISSING", -1, "3")]
 
 
-def test_layout_tells_apart_only_categories_that_many_products_share(examples, rows):
-    assert examples.layout.labels["family"] == ["Tees"]
-    assert set(examples.layout.labels["fabric"]) == {"MISSING", "", "wool"}
+def test_a_training_set_has_one_example_per_row(examples, rows):
     labels = [label for (label,) in tuples(rows, "weekly_sales")]
     assert (examples.rows, examples.mean, examples.variance) == pytest.approx((1490, np.mean(labels), np.var(labels)))
+    assert examples.examples.count() == 1490
+
+
+def test_every_trained_category_has_its_own_code_however_many_and_rare(spark):
+    rare = [(number, f"Rare {number}", 2.0 * number + 1) for number in range(400)]
+    common = [(1000 + number // 2, "Common", 400.0 + 40 * sign) for number, sign in enumerate([1, 1, 1, -1] * 15)]
+    balance = [(2000, "Low", 400.0 - 1200)]
+    past = small_frame(spark, rare + common + balance, "id bigint, family string, weekly_sales double")
+    layout = TrainingSet.fit(past, {"family": "string"}).layout
+    families = past.select("family").union(small_frame(spark, [["Unseen"]], "family string")).distinct()
+    codes = {row.family: row.features[0] for row in layout.encode(families).collect()}
+    assert len(codes) == 403 and [family for family in codes if codes[family] == layout.unseen_code] == ["Unseen"]
+    assert (codes["Unseen"], codes["Common"], codes["Rare 40"]) == pytest.approx((400, 415, 371))
 
 
 def test_the_mean_of_differently_seeded_models_is_no_worse_than_they_are(spark, learnable_dir):
-    report = {row["model_no"]: row for row in rows_of(modelling.train_ensemble(spark, learnable_dir, FEW_TREES))}
+    report = {row["model_no"]: row for row in rows_of(modelling.train_ensemble(spark, learnable_dir, rounds=3))}
     whole = report.pop(WHOLE_ENSEMBLE)
     errors = [row["train_mse"] for row in report.values()]
     assert [row["seed"] for row in report.values()] == [42, 43, 44, 45, 46] and whole["seed"] is None
@@ -91,6 +102,13 @@ def test_loaded_models_score_as_they_did_before_saving(spark, saved, rows):
     assert_same_rows(loaded.score(rows).select(*columns), ensemble.score(rows).select(*columns))
 
 
+def test_a_smaller_retrain_leaves_out_the_older_members(spark, examples, tmp_path):
+    Ensemble.train(examples, TreeSettings(rounds=1), range(3), str(tmp_path))
+    Ensemble.train(examples, TreeSettings(rounds=2), [1], str(tmp_path))
+    loaded = Ensemble.load(spark, str(tmp_path))
+    assert list(loaded.members) == [1] and loaded.first.trees.getNumTrees == 2
+
+
 def test_members_with_different_layouts_score_side_by_side(saved, rows):
     narrow = SalesModel.fit(TrainingSet.fit(rows, {"num_stores": "int"}), FEW_TREES)
     mixed = Ensemble({0: saved[0].first, 1: narrow}).score(rows).selectExpr("id", "member_scores[1] AS score")
@@ -129,6 +147,19 @@ def test_early_stopping_waits_for_its_patience(errors, outcome):
     assert lowest_before_stall(errors, patience=2) == outcome
 
 
+def test_refits_cost_at_most_half_as_much_again():
+    assert fit_sizes(1000, PATIENCE) == [111, 333, 1000] and fit_sizes(150, PATIENCE) == [150]
+
+
+def test_validation_stops_once_its_patience_is_used_up(spark, tmp_path, monkeypatch):
+    # Made-up sales that are pure noise, so that further trees can only overfit.
+    draw, sizes, fit = random.Random(0), [], SalesModel.fit
+    history = [week(n, 1, draw.uniform(0, 9), id_season=88 + n % 2, price=draw.random()) for n in range(600)]
+    monkeypatch.setattr(SalesModel, "fit", lambda rows, settings: sizes.append(settings.rounds) or fit(rows, settings))
+    result = modelling.validate_regressor(spark, write_tables(tmp_path, weekly_history=history)).first()
+    assert result.max_rounds == 1000 and sizes == [111] and result.best_round <= 111 - PATIENCE
+
+
 def test_an_overfitting_model_is_cut_back_to_its_best_trees(spark, rows, tmp_path):
     holdout = Holdout.by_season(rows, matrix.feature_types(rows))
     model, trial = holdout.fit(replace(FEW_TREES, rounds=500, learning_rate=0.9, min_child_samples=1), patience=2)
@@ -146,7 +177,7 @@ def test_a_holdout_needs_rows_on_both_sides(rows):
 
 
 def test_the_default_model_beats_a_constant_on_a_later_season(spark, sample_dir):
-    result = modelling.validate_regressor(spark, sample_dir).toArrow().to_pandas()
+    result = modelling.validate_regressor(spark, sample_dir, rounds=20).toArrow().to_pandas()
     history = [(row["id_season"], max(row["weekly_sales"], 0)) for row in read_rows(sample_dir, "weekly_history")]
     training_mean = np.mean([units for season, units in history if season < 89])
     assert sorted(result.weekly_sales) == sorted(units for season, units in history if season == 89)
@@ -156,16 +187,63 @@ def test_the_default_model_beats_a_constant_on_a_later_season(spark, sample_dir)
 
 
 def test_the_search_stays_within_its_ranges_and_marks_the_best(spark, learnable_dir):
-    trials = rows_of(modelling.tune_regressor(spark, learnable_dir, trials=5, max_rounds=2))
+    trials = rows_of(modelling.tune_regressor(spark, learnable_dir, trials=5, rounds=2))
     assert all(low <= trial[name] <= high for trial in trials for name, (low, high) in SEARCH_RANGES.items())
     assert all(len({trial[name] for trial in trials}) > 1 for name in SEARCH_RANGES)
+    assert {trial["num_leaves"] for trial in trials} == {None}
     (best,) = (trial for trial in trials if trial["is_best"])
     assert best["val_mse"] == min(trial["val_mse"] for trial in trials) < best["baseline_mse"]
 
 
-def test_deep_trees_keep_to_their_number_of_leaves(examples):
-    settings = TreeSettings(**{**asdict(FEW_TREES), "max_depth": 15, "num_leaves": 20, "min_child_samples": 1})
-    assert all((tree.numNodes + 1) / 2 <= 20 for tree in SalesModel.fit(examples, settings).trees.trees)
+def test_every_searched_setting_reaches_the_learner(spark):
+    def parameters(settings):
+        return {parameter.name: value for parameter, value in settings.estimator(1).extractParamMap().items()}
+
+    usual = parameters(TreeSettings())
+    for name, (low, _) in SEARCH_RANGES.items():
+        changed = [value for key, value in parameters(TreeSettings(**{name: low})).items() if value != usual[key]]
+        assert list(map(float, changed)) == [low / 2 if name == "learning_rate" else low]
+
+
+@pytest.fixture(scope="module")
+def additive(spark):
+    """A label that is the sum of two independent effects with variances 9 and 1."""
+    rows = [(n, n % 2, n // 2 % 2, 0, 6.0 * (n % 2) + 2.0 * (n // 2 % 2)) for n in range(400)]
+    frame = small_frame(spark, rows, "id bigint, strong int, weak int, idle int, weekly_sales double")
+    return TrainingSet.fit(frame, dict.fromkeys(("strong", "weak", "idle"), "int"))
+
+
+def test_a_later_tree_removes_the_learning_rate_of_the_residual(additive):
+    stumps = TreeSettings(rounds=2, max_depth=1, feature_fraction=1, bagging_fraction=1)
+    assert Ensemble({0: SalesModel.fit(additive, stumps)}).errors(additive)[0] == pytest.approx(0.95**2)
+
+
+def test_importance_is_the_share_of_the_error_that_a_feature_removes(additive):
+    stumps = TreeSettings(rounds=12, max_depth=1, learning_rate=0.2, feature_fraction=1, bagging_fraction=1)
+    shares = dict(tuples(SalesModel.fit(additive, stumps).importance(additive), "feature", "importance"))
+    assert shares == pytest.approx({"strong": 0.9, "weak": 0.1, "idle": 0}, abs=0.002)
+
+
+def test_held_out_sales_and_other_seasons_change_no_feature(spark, learnable_dir, tmp_path):
+    result = modelling.validate_without_leakage(spark, learnable_dir, rounds=1)
+    history = read_rows(learnable_dir, "weekly_history")
+    scored = result.toArrow().to_pandas()
+    assert sorted(scored.weekly_sales) == sorted(max(r["weekly_sales"], 0) for r in history if r["id_season"] == 89)
+    assert scored.notna().all(axis=None) and (scored.weeks_since_launch == scored.num_week_iso - 20).all()
+    assert scored.val_mse[0] == pytest.approx(((scored.prediction - scored.weekly_sales) ** 2).mean())
+    assert scored.val_mse[0] < scored.baseline_mse[0] / 2
+
+    changed = [{**row, "weekly_sales": 1.0} if row["id_season"] == 89 else row for row in history]
+    folder = write_tables(tmp_path, weekly_history=[*changed, week(0, 1, 9999.0, id_season=85)])
+    depend_on_sales = "weekly_sales", "val_mse", "baseline_mse"
+    again = modelling.validate_without_leakage(spark, folder, rounds=1)
+    assert_same_rows(again.drop(*depend_on_sales), result.drop(*depend_on_sales))
+
+
+def test_the_whole_forecast_treats_equal_products_alike_and_follows_store_counts(spark, learnable_dir):
+    *usual, _ = rows_of(modelling.train_and_forecast(spark, learnable_dir, rounds=2).orderBy("id"))
+    totals = [row["raw_total"] for row in usual]
+    assert totals[0::2] == totals[1::2] and np.corrcoef(totals, range(24))[0, 1] > 0.9
 
 
 def test_backtest_beats_the_baseline_without_looking_at_the_season(spark, learnable_dir, tmp_path):
