@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loomcast.errors import InputError
 from loomcast.features.styles import Styles
-from loomcast.plans import diagnosis, exploration, feature_build, ingestion, planning, season, training
+from loomcast.plans import (
+    diagnosis,
+    exploration,
+    feature_build,
+    ingestion,
+    overview,
+    planning,
+    season,
+    training,
+    validation,
+)
 from loomcast.queries import demand, loading, looks, modelling, preparation, profiling, review
 from loomcast.queries import planning as planning_queries
 from loomcast.runtime import clear_scratch, log
@@ -25,12 +35,7 @@ from loomcast.streaming.flow import arrivals
 PREVIEW_ROWS = 20
 
 # Settings that a session gets unless the cluster or `spark-submit` has chosen them.
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 STREAMS = {
     "latest-weeks": (schemas.FEED, reports.track_latest_weeks),
@@ -51,9 +56,15 @@ def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def analyse(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
+def analyse(
+    spark: SparkSession, name: str, data_dir: str, output: str, rounds: int | None = None, trials: int | None = None
+) -> DataFrame:
     """Run one ready-made analysis on a folder of input tables and write its result."""
-    return write_table(analyses()[name](spark, data_dir), output)
+    analysis = analyses()[name]
+    effort = {option: value for option, value in (("rounds", rounds), ("trials", trials)) if value is not None}
+    if unused := sorted(effort.keys() - inspect.signature(analysis).parameters):
+        raise InputError(f"The analysis {name} takes no {' or '.join(unused)}.")
+    return write_table(analysis(spark, data_dir, **effort), output)
 
 
 def ingest_history(spark: SparkSession, delivered: str, output: str) -> DataFrame:
@@ -104,10 +115,13 @@ COMMANDS = {
     "build-catalogue-features": feature_build.build_catalogue_features,
     "build-channel-features": feature_build.build_channel_features,
     "build-anchored-features": feature_build.build_anchored_features,
+    "overview": overview.model_overview,
+    "validate": validation.validate_without_leakage,
     "train": training.train_and_forecast,
     "train-with-lags": training.train_and_forecast_with_lags,
     "forecast": training.forecast_from_saved_models,
     "plan": planning.plan_production,
+    "apply-minimums": planning.apply_group_minimums,
     "report": planning.report_on_plan,
     "diagnose": diagnosis.diagnose_low_forecasts,
     "explain": diagnosis.explain_low_forecasts,
@@ -144,6 +158,11 @@ OPTIONS = {
     "rounds": {"type": int, "help": "the number of trees per model"},
     "trials": {"type": int, "help": "the number of tree settings to try"},
     "tune": {"action": "store_true", "help": "search for tree settings on a held-out season first"},
+    "training_seasons": {"type": int, "nargs": "+", "help": "the seasons to fit on"},
+    "validation_season": {"type": int, "help": "the season to measure on"},
+    "first_week": {"type": int, "choices": (0, 1), "help": "the age of the first planned week; 0 is the launch week"},
+    "lag_for_new": {"action": argparse.BooleanOptionalAction, "help": "describe families by the last season but one"},
+    "dates": {"action": argparse.BooleanOptionalAction, "help": "also check launch and end dates"},
     "recall": {"type": float, "help": "find look-alikes approximately, aiming at this share of the true ones"},
     "csv": {"action": "store_true", "help": "also export the processed tables as comma-separated text"},
     "ids": {"type": int, "nargs": "+", "help": "look at these products instead of the low ones"},

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loomcast.diagnostics.profiles import histogram
 from loomcast.forecast import accuracy, production, weekly
 from loomcast.functions.numbers import comparable
+from loomcast.plans import planning as planning_jobs
 from loomcast.plans.locations import Locations
 from loomcast.plans.planning import plan_production, report_on_plan
 from loomcast.queries.folder import DataFolder
@@ -62,6 +63,14 @@ def production_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(materialize(DataFolder(spark, data_dir).plan), "production")
 
 
+def apply_group_minimums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan with quantities of 0 or 1 raised to the 10th percentile of past sales in their style or family."""
+    data, places = DataFolder(spark, data_dir), Locations(new_output_folder(spark, "plan"))
+    plan_production(spark, data.scores_location, data.catalogue_location, places.folder)
+    raw = data.history_location, data.catalogue_location, data.anchors_location
+    return planning_jobs.apply_group_minimums(spark, places.production_plan, *raw, places.folder)
+
+
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the scores cover every catalogue product and each of its planned weeks, and nothing else."""
     data = DataFolder(spark, data_dir)

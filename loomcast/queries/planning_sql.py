@@ -1,7 +1,7 @@
 """The results of `planning` in DuckDB SQL."""
 
 from loomcast.queries.profiling_sql import histogram_of
-from loomcast.queries.shared_sql import PLAN, PRODUCTS, SCORED_WEEKS, WINNERS, quantity, statement
+from loomcast.queries.shared_sql import PLAN, PRODUCTS, SCORED_WEEKS, WINNERS, WITH_STYLES, quantity, statement
 
 _WITH_PLAN = (SCORED_WEEKS, PRODUCTS, PLAN)
 
@@ -107,3 +107,22 @@ FORECAST_REPORT = statement(
     FROM plan""",
     *_WITH_PLAN,
 )
+
+APPLY_GROUP_MINIMUMS = statement(
+    """
+    SELECT id, production, emb_cluster,
+           CASE WHEN production > 1 THEN 'not_low' WHEN by_style IS NOT NULL THEN 'cluster'
+                WHEN by_family IS NOT NULL THEN 'family' ELSE 'no_history' END AS basis,
+           CASE WHEN production <= 1 THEN coalesce(by_style, by_family) END AS group_q10,
+           greatest(production, round_even(round(coalesce(group_q10, 0), 6), 0)::BIGINT) AS revised_production
+    FROM plan JOIN styled_products USING (id)
+    LEFT JOIN (SELECT emb_cluster, quantile_cont(total, 0.1) AS by_style
+               FROM (SELECT emb_cluster, sum(units) AS total FROM styled GROUP BY emb_cluster, id)
+               WHERE emb_cluster <> -1 GROUP BY emb_cluster) USING (emb_cluster)
+    LEFT JOIN (SELECT family, quantile_cont(total, 0.1) AS by_family
+               FROM (SELECT family, sum(units) AS total FROM aged GROUP BY family, id)
+               GROUP BY family) USING (family)""",
+    *WITH_STYLES,
+    SCORED_WEEKS,
+    PLAN,
+)

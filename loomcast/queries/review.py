@@ -115,7 +115,7 @@ def diagnose_low_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product planned at 0 or 1 units, the features that set it apart from history."""
     places = _plan_and_features(DataFolder(spark, data_dir))
     stored = places.production_plan, places.processed_history, places.processed_catalogue
-    return diagnosis.diagnose_low_forecasts(spark, *stored, places.diagnosis, first=None)
+    return diagnosis.diagnose_low_forecasts(spark, *stored, places.diagnosis, first=None, dates=False)
 
 
 def explain_low_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

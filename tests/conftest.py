@@ -25,14 +25,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.", 2)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
