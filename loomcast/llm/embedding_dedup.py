@@ -68,7 +68,7 @@ def embedding_components(
         dimension, vectors = scopes.agg(F.max("dimension"), F.max("vectors")).first()
         filters = CapFilters.tuned(dimension or 1, vectors or 1, threshold, recall, seed)
         decoded = space.store(_decoded(spread(nodes), filters))
-        groups = space.store(_gathered(in_bounded_groups(decoded, "theme", F.lit(1), group_members)))
+        groups = space.store(_gathered(in_bounded_groups(decoded, "theme", F.lit(1), group_members, space)))
         links = space.store(link_tiles(groups.drop("filters"), _meeting_pairs(groups), compare))
         labelled = store(with_components(rows.select("id", *DIGEST), nodes, links, space).drop(*DIGEST))
     kept = F.col("id").eqNullSafe(F.col("component_id"))

@@ -82,9 +82,9 @@ def _labelled_rows(documents: DataFrame, shingle_words: int, threshold: float, g
     with Workspace(documents.sparkSession) as space:
         rows = space.store(_summaries(spread(texts), shingle_words))
         alike = [F.first(name).alias(name) for name in ("n_shingles", "sketch")]
-        nodes = space.store(_with_themes(nodes_of(rows, F.min_by("row_hash", "id").alias("row_hash"), *alike)))
+        nodes = space.store(_with_themes(nodes_of(rows, F.min_by("row_hash", "id").alias("row_hash"), *alike), space))
         weight = F.greatest("n_shingles", F.lit(GROUP_SHINGLES // group_members))
-        members = in_bounded_groups(nodes, "theme", weight, GROUP_SHINGLES).withColumn("row_id", F.col("node"))
+        members = in_bounded_groups(nodes, "theme", weight, GROUP_SHINGLES, space).withColumn("row_id", F.col("node"))
         members = members.join(texts, ROW_KEY).dropDuplicates(ROW_KEY).select("group", *MEMBER_COLUMNS, "text")
         shards = shard_count(nodes, F.col("n_shingles"), GROUP_SHINGLES)
         matrix = space.store(_token_group_matrix(space.store(members), shards, measure))
@@ -117,7 +117,7 @@ def _summaries(texts: DataFrame, shingle_words: int) -> DataFrame:
     return summaries.withColumn("digest", F.when(can_link, F.col("digest")))
 
 
-def _with_themes(nodes: DataFrame) -> DataFrame:
+def _with_themes(nodes: DataFrame, space: Workspace) -> DataFrame:
     """Replace `sketch` by `theme`, a shingle that is typical of the bulk of the text.
 
     It is the smallest sketched shingle that is about as common as their median. That passes over a copy's own edits,
@@ -126,7 +126,7 @@ def _with_themes(nodes: DataFrame) -> DataFrame:
     sketched = nodes.select(*DIGEST, F.explode("sketch").alias("shingle"))
     shared = sketched.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     commonest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")), asc=False)
-    counted = sketched.join(shared, "shingle").groupBy(DIGEST).agg(commonest_first.alias("shared"))
+    counted = sketched.join(space.store(shared), "shingle").groupBy(DIGEST).agg(commonest_first.alias("shared"))
     median = F.get("shared", (F.size("sketch") / 2).cast("int"))["holders"]
     typical = F.filter("shared", lambda entry: entry["holders"].between(median / 2, median * 2))
     theme = F.coalesce(F.array_min(typical["shingle"]), "digest")

@@ -28,11 +28,11 @@ def nodes_of(rows: DataFrame, *alike: Column) -> DataFrame:
     return classes.agg(F.min("id").alias("node"), F.count("*").alias("copies"), *alike)
 
 
-def in_bounded_groups(nodes: DataFrame, theme: str, weight: Column, capacity: int) -> DataFrame:
+def in_bounded_groups(nodes: DataFrame, theme: str, weight: Column, capacity: int, space: Workspace) -> DataFrame:
     """Add `group`: nodes with equal `theme` share one, or are dealt over several if they outweigh `capacity`."""
     parts = nodes.groupBy(theme).agg(F.ceil(F.sum(weight) / capacity).alias("parts")).where(F.col("parts") > 1)
     group = F.xxhash64(theme, F.pmod("digest", "parts"))
-    return nodes.join(parts, theme, "left").withColumn("group", group).drop(theme, "parts")
+    return nodes.join(space.store(parts), theme, "left").withColumn("group", group).drop(theme, "parts")
 
 
 def link_tiles(groups: DataFrame, pairs: DataFrame, compare: Comparison) -> DataFrame:
@@ -92,11 +92,11 @@ def connected_components(edges: DataFrame, space: Workspace) -> DataFrame:
     edges = edges.where(F.col("node") > F.col("root")).select("node", "root").distinct()
     while True:
         edges = space.store(edges)
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         roles = edges.select("node", F.lit(1).alias("below")).union(edges.select("root", F.lit(0)))
         uses = roles.groupBy("node").agg(F.max("below").alias("below"), F.count("*").alias("edges"))
         if uses.where((F.col("below") == 1) & (F.col("edges") > 1)).count() == 0:
             return edges
+        parents = space.store(edges.groupBy("node").agg(F.min("root").alias("parent")))
         skipped = edges.join(parents.withColumnRenamed("node", "root"), "root", "left")
         skipped = skipped.select("node", F.coalesce("parent", "root").alias("root"))
         least = skipped.groupBy("node").agg(F.min("root").alias("parent"))

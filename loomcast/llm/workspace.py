@@ -15,6 +15,7 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `frame` into a new table that outlives any executor, and free the shuffle files that led to it.
 
+    Adaptive execution can split a hot key in a join with a stored table, but not in one with a fresh aggregate.
     Without a path the table lasts until `loomcast.runtime.clear_scratch`.
     """
     spark = frame.sparkSession
