@@ -61,13 +61,12 @@ def _repeated_spans(texts: DataFrame, cutter: Cutter, hot_bytes: int, space: Wor
     """By `ROW_KEY`, spans from `start` to `end` that together cover the repeated windows of the texts."""
     pieces = space.store(cutter.cut(texts))
     shared = pieces.groupBy("anchor").agg(F.sum("copies").alias("uses")).where(F.col("uses") > 1)
-    pieces = space.store(pieces.join(shared, "anchor", "left_semi"))
+    pieces = space.store(pieces.join(space.store(shared.drop("uses")), "anchor", "left_semi"))
 
     one_place = [F.first(name).alias(name) for name in [*ROW_KEY, "start", "length", "lead"]]
-    kinds = pieces.groupBy(_PIECE_KEY).agg(F.sum("copies").alias("copies"), *one_place)
-    kinds = space.store(kinds)
+    kinds = space.store(pieces.groupBy(_PIECE_KEY).agg(F.sum("copies").alias("copies"), *one_place))
     rivals = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), (F.sum("length") > hot_bytes).alias("is_hot"))
-    contested = space.store(_with_data(kinds.join(rivals.where(F.col("kinds") > 1), "anchor"), texts))
+    contested = space.store(_with_data(kinds.join(space.store(rivals.where(F.col("kinds") > 1)), "anchor"), texts))
 
     found = kinds.where(F.col("copies") > 1).select(*_PIECE_KEY, F.lit(0).alias("from"), F.col("length").alias("to"))
     found = found.union(_merged_repeats(contested.where(~F.col("is_hot")), cutter.window))
