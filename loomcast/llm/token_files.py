@@ -27,7 +27,7 @@ from loomcast.operators.frames import small_frame
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 
-ENCODE_BYTES = 12 * 2**20
+ENCODE_BYTES = 6 * 2**20
 SEGMENT_TOKENS = 2**16
 ROW_GROUP_BYTES = 16 * 2**20
 
@@ -77,7 +77,8 @@ def write_token_files(
 
     order = ("doc_id", "row_hash")
     ordered = keyed_texts(documents).drop("row_id").repartitionByRange(*order).sortWithinPartitions(*order)
-    parts = ordered.mapInArrow(segments, _SEGMENTS).withColumn("part", F.spark_partition_id())
+    texts = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    parts = texts.mapInArrow(segments, _SEGMENTS).withColumn("part", F.spark_partition_id())
     parts.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(location, compression="none")
 
 

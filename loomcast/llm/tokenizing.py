@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+import string
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from loomcast.llm.arrays import binary_column, bounds_of, byte_buffer, slices_of
+from loomcast.llm.arrays import binary_column, bounds_of, byte_buffer, opens_run, slices_of
 
+KNOWN_BYTES = 32 * 2**20
 CALL_BYTES = 2**16
+STRING_BYTES = 2**10
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives to each whole text, without added special tokens.
+    """Gives the ids that the tokenizer gives to each whole text of valid UTF-8, without added special tokens.
 
-    A plain byte-level tokenizer never merges across a space that follows something else than white space. Its texts
-    are cut there and each distinct part is encoded once, which is several times faster. Any other gets whole texts.
+    A plain byte-level tokenizer never merges across the start of white space, or of punctuation after a word. Its
+    texts are cut there, and only parts that it hasn't met lately are encoded. Any other gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -27,45 +31,75 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _is_plain_byte_level(self._tokenizer)
-        # The last two UTF-8 bytes of each white-space character beyond ASCII.
-        self._space_endings = [int.from_bytes(c.encode()[-2:], "big") for c in _wide_spaces()]
+        self._borders = _Borders(self._tokenizer) if _is_plain_byte_level(self._tokenizer) else None
+        self._known = pa.schema({"part": pa.binary(), "ids": pa.large_list(pa.uint32())}).empty_table()
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
         data, bounds = byte_buffer(texts)
-        cuts = np.sort(np.concatenate([bounds, self._safe_cuts(data)]), kind="stable") if self._may_cut else bounds
+        if self._borders is None:
+            return self._encode_each(data, bounds)
+        cuts = np.sort(np.concatenate([bounds, self._borders.within(data)]), kind="stable")
         parts = binary_column(data, cuts).dictionary_encode()
-        encoded = self._encode_each(parts.dictionary).take(parts.indices)
+        encoded = self._ids_of(parts.dictionary).take(parts.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
-    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
-        cuts = np.flatnonzero((data[1:] == 0x20) & (data[:-1] > 0x20)) + 1
-        endings = data[cuts - 2].astype(np.uint16) << 8 | data[cuts - 1]
-        return cuts[~np.isin(endings, self._space_endings)]
-
-    def _encode_each(self, parts: pa.Array) -> pa.LargeListArray:
-        ids, lengths = [np.zeros(0, np.uint32)], []
-        for rows in slices_of(byte_buffer(parts)[1], CALL_BYTES):
-            texts = [part.decode(errors="replace") for part in parts[rows].to_numpy(zero_copy_only=False)]
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids_of(self, parts: pa.Array) -> pa.LargeListArray:
+        """Encode the unknown ones among distinct parts, many to a string where they meet at a border."""
+        if self._known.nbytes > KNOWN_BYTES:
+            self._known = self._known.filter(pc.is_in(self._known["part"], parts))
+        new = parts.filter(pc.invert(pc.is_in(parts, self._known["part"])))
+        data, bounds = byte_buffer(new)
+        ends_string = opens_run(bounds // STRING_BYTES) | ~np.isin(bounds, self._borders.within(data), kind="table")
+        ids, _ = self._encode_each(data, bounds[ends_string])
+        lists = pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._borders.token_bytes[ids]), bounds), ids)
+        self._known = pa.concat_tables([self._known, pa.table({"part": new, "ids": lists})]).combine_chunks()
+        return self._known["ids"].take(pc.index_in(parts, self._known["part"])).combine_chunks()
+
+    def _encode_each(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        strings, ids, lengths = binary_column(data, bounds).view(pa.string()), [np.zeros(0, np.uint32)], []
+        for rows in slices_of(bounds, CALL_BYTES):
+            encodings = self._tokenizer.encode_batch_fast(strings[rows].to_pylist(), add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             lengths.extend(map(len, lists))
-        return pa.LargeListArray.from_arrays(bounds_of(lengths), np.concatenate(ids))
+        return np.concatenate(ids), bounds_of(lengths)
+
+
+class _Borders:
+    """Where no token of a plain byte-level tokenizer can run across, and how many bytes each token stands for."""
 
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        vocabulary = tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._between = np.zeros((256, 256), bool)
+        self._between[0x21:, list(string.whitespace.encode())] = True
+        alphanumeric = (string.ascii_letters + string.digits).encode()
+        self._between[np.ix_(list(alphanumeric), list(string.punctuation.encode()))] = True
+        for number, token in tokenizer.get_added_tokens_decoder().items():
+            self.token_bytes[number] = len(token.content.encode())
+            for pair in pairwise(token.content.encode()):
+                self._between[pair] = False
+        wide_spaces = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}"]
+        self._space_endings = [int.from_bytes(space.encode()[-2:], "big") for space in wide_spaces]
 
-def _wide_spaces() -> list[str]:
-    return [character for character in map(chr, range(0x80, 0x3001)) if character.isspace()] + ["᠎"]
+    def within(self, data: np.ndarray) -> np.ndarray:
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        borders = np.flatnonzero(self._between.ravel()[pairs]) + 1
+        return borders[~np.isin(pairs[borders - 2], self._space_endings, kind="table")]
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
     return (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
-        and not getattr(tokenizer.model, "dropout", None)
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
