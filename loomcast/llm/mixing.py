@@ -35,7 +35,8 @@ def running_totals(
     ranged = space.store(rows.repartitionByRange(*groups, *order).withColumn("range", F.spark_partition_id()))
     cell = [*groups, "range"]
     totals = ranged.groupBy(cell).agg(*(F.sum(value).alias(value) for value in values))
-    ranges_in_order, rows_in_order = Window.partitionBy(*groups).orderBy("range"), Window.partitionBy(cell).orderBy(*order)
+    ranges_in_order = Window.partitionBy(*groups).orderBy("range")
+    rows_in_order = Window.partitionBy(cell).orderBy(*order)
     shifts = totals.select(*cell, *(before(value, ranges_in_order).alias(f"{value}_shift") for value in values))
     sums = ((F.col(f"{value}_shift") + before(value, rows_in_order)).alias(f"{value}_before") for value in values)
     return ranged.join(shifts, cell).select(*rows.columns, *sums)

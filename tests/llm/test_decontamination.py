@@ -58,7 +58,8 @@ def test_overlaps_match_all_alignments(spark):
     same_rows(find_overlaps(documents, benchmark), expected)
     leaking = {doc_id for doc_id, *_ in expected}
     assert {500, 501, 9005, 9008, 3, 4} <= leaking and 5 not in leaking
-    same_rows(drop_contaminated(documents, benchmark), [tuple(r) for r in documents.collect() if r.doc_id not in leaking])
+    clean = [tuple(row) for row in documents.collect() if row.doc_id not in leaking]
+    same_rows(drop_contaminated(documents, benchmark), clean)
 
 
 def test_masks_that_can_miss_a_window_are_refused():

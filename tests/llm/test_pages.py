@@ -22,6 +22,7 @@ ONE, TWO, REMARK = (" ".join(prose(seed, 70)) for seed in range(3))
 ARTICLE = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><h2>Part</h2><p>{TWO}</p><p>End.</p>"
 EXPECTED = f"Title\n\n{ONE}\n\nShort.\n\nPart\n\n{TWO}\n\nEnd."
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
+SCRAPS = "<p> </p> <div> </div> <b> </b> <td> <tr> <li> <nav> <svg> <h1> x < & <![ <!--".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{ARTICLE}<footer>Filed under x"
@@ -54,7 +55,7 @@ def test_references_are_decoded_and_white_space_is_collapsed():
     assert main_text(page) == "café &amp; tea AB\n\nopen\n\nnext"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <td> <tr> <li> <nav> <svg> <h1> x < & <![ <!--".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(deadline=None)
 def test_broken_markup_never_fails(parts):
     text = main_text("".join(parts))
@@ -117,8 +118,9 @@ def test_nested_rules_reach_across_ranges_and_a_hot_host(spark):
         best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2]), default=None)
         expected.append((n, best and best[0] + best[1], best[2] if best else "allow"))
     pages = pages_of(spark, [(n, f"http://{host}{path}", None) for n, (host, path) in enumerate(urls)])
-    with_unusable = small_frame(spark, [*rules, (None, "/", "block"), ("", "", "block"), ("a", "/x", None)], RULE_SCHEMA)
-    same_rows(judge_urls(pages, with_unusable).select("page_id", "rule", "verdict"), expected)
+    unusable = [(None, "/", "block"), ("", "", "block"), ("a", "/x", None)]
+    judged = judge_urls(pages, small_frame(spark, rules + unusable, RULE_SCHEMA))
+    same_rows(judged.select("page_id", "rule", "verdict"), expected)
 
 
 def test_url_query_matches_its_sql(spark, sample_dir):

@@ -56,7 +56,7 @@ def test_odd_rows_are_scored_and_kept_with_their_columns(spark, model):
     assert model.score(documents_of(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("labels, score", [([], 0.0), ([(1, 0), (2, 0)], 0.0), ([(1, 1)], 1.0), ([(1, 1), (2, 0)], 0.5)])
+@pytest.mark.parametrize("labels, score", [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 1)], 1), ([(1, 1), (2, 0)], 0.5)])
 def test_too_few_labels_give_a_constant(spark, labels, score):
     documents = documents_of(spark, [(1, "one"), (2, None)])
     fitted = fit_toxicity(documents, small_frame(spark, labels, LABELS), trees=1)
