@@ -18,8 +18,8 @@ from loomcast.functions.vectors import nearest_centre, to_matrix
 from loomcast.operators.frames import small_frame
 from loomcast.operators.kmeans import distinct_points, fit_kmeans
 from loomcast.operators.projection import Projection, fit_projection
-from loomcast.operators.sweep import SILHOUETTE_PROBES, silhouettes, sweep_kmeans
-from loomcast.runtime import materialize
+from loomcast.operators.sweep import SILHOUETTE_PROBES, challenged, silhouettes, sweep_kmeans
+from loomcast.runtime import materialize, spread
 from loomcast.settings import COMPONENTS, EMBEDDING_SIZE, STYLE_CLUSTERS
 
 # Anchors are a curated list that every task holds in memory: 64 MB at this many.
@@ -46,7 +46,8 @@ class Styles:
     @classmethod
     def learn(cls, points: DataFrame, clusters: int = STYLE_CLUSTERS) -> Styles:
         """Styles found by k-means among `as_points`."""
-        return cls(fit_kmeans(distinct_points(points), clusters).centres)
+        points = distinct_points(points)
+        return cls(challenged(points, fit_kmeans(points, clusters)).centres)
 
     def columns(self, vector: Column | str = "vector") -> dict[str, Column]:
         """`emb_cluster` and `emb_dist`, both -1 without a vector."""
@@ -94,7 +95,8 @@ def compare_cluster_counts(
     if scale:
         scaling = fit_projection(points, size, size)
         means, deviations = scaling.means, scaling.deviations
-        points = materialize(points.withColumn("vector", scaling.scaled("vector")))
+        points = points.withColumn("vector", scaling.scaled("vector"))
+    points = materialize(spread(points))
     fitted = sweep_kmeans(points, counts)
     scores = dict(zip(counts, silhouettes(points, [fitted[count].centres for count in counts], probes)))
     best = max(counts, key=scores.get)

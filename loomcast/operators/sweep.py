@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 
 from loomcast.functions.vectors import to_matrix
 from loomcast.operators.batches import add_arrays, reduce_batches, row_blocks, sample_vectors
-from loomcast.operators.kmeans import MAX_PASSES, STARTS, Clustering
-from loomcast.runtime import log, materialize, spread
+from loomcast.operators.kmeans import AT_REST, MAX_PASSES, STARTS, Clustering
+from loomcast.runtime import log
 from loomcast.settings import SEED
 
 # A start rests once moving its centres would lower the inertia by less than this share.
@@ -39,9 +39,12 @@ def sweep_kmeans(
     seed: int = SEED,
     tolerance: float = TOLERANCE,
     max_passes: int = MAX_PASSES,
+    to_beat: float = np.inf,
 ) -> dict[int, Clustering]:
-    """The best clustering of `distinct_points` for each count, of which none may exceed the number of points."""
-    points = materialize(spread(points))
+    """The best clustering of `distinct_points` for each count, of which none may exceed the number of points.
+
+    A start is given up unless its first move takes it below the inertia `to_beat`.
+    """
     candidates, weights = sample_vectors(points, _CANDIDATES_PER_CENTRE * max(counts), seed)
     runs = list(product(counts, range(starts)))
     moving = {run: _spread_centres(candidates, weights, run[0], np.random.default_rng([seed, *run])) for run in runs}
@@ -52,7 +55,8 @@ def sweep_kmeans(
             centres, inertia = measured[run] = moving.pop(run), float(totals[:, _SQUARES].sum())
             sizes = totals[:, _WEIGHT]
             steps = totals[:, _OFFSETS] / np.where(sizes > 0, sizes, 1)[:, None]
-            if sizes @ np.einsum("ij,ij->i", steps, steps) > tolerance * inertia:
+            gain = sizes @ np.einsum("ij,ij->i", steps, steps)
+            if gain > tolerance * inertia and inertia - gain < to_beat:
                 moving[run] = centres + steps
         if not moving:
             break
@@ -61,6 +65,18 @@ def sweep_kmeans(
     return {count: Clustering.best_of([measured[count, start] for start in range(starts)]) for count in counts}
 
 
+def challenged(points: DataFrame, fitted: Clustering) -> Clustering:
+    """The fitted clustering, unless a greedily seeded start beats it from its first move on.
+
+    Spark ML draws its first centres at random, which can be a fifth worse where clusters have few points.
+    """
+    if not fitted.inertia:
+        return fitted
+    count = len(fitted.centres)
+    rival = sweep_kmeans(points, [count], tolerance=AT_REST**2, to_beat=fitted.inertia)[count]
+    return rival if rival.inertia < fitted.inertia * (1 - TOLERANCE) else fitted
+
+
 def silhouettes(
     points: DataFrame, centre_sets: Sequence[np.ndarray], probes: int = SILHOUETTE_PROBES, seed: int = SEED
 ) -> list[float]:
