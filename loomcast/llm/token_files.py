@@ -84,26 +84,47 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     """Per document `doc_id`, `start` (the ids before it), `n_tokens` and `ids`, as little-endian 32-bit integers."""
-    stored = spark.read.schema(f"{_SEGMENTS}, part int").parquet(location)
-    sizes = sorted(stored.groupBy("part").agg(F.sum("n_tokens")).collect())
-    starts = zip((part for part, _ in sizes), bounds_of([size for _, size in sizes]).tolist())
-    one_per_part = small_frame(spark, starts, "part int, part_start long")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment in (row for batch in batches for row in batch.to_struct_array()):
             bounds = bounds_of(segment["lengths"].values.to_numpy())
-            ids = pfor.decode(segment["blocks"].as_py(), segment["block_starts"].values.to_numpy(), 0, bounds[-1])
             yield pa.record_batch(
                 {
                     "doc_id": segment["doc_ids"].values,
-                    "start": segment["part_start"].as_py() + segment["offset"].as_py() + bounds[:-1],
+                    "start": segment["start"].as_py() + bounds[:-1],
                     "n_tokens": np.diff(bounds),
-                    "ids": binary_column(ids.astype("<u4", copy=False), bounds),
+                    "ids": binary_column(_decode(segment, 0, bounds[-1]), bounds),
                 }
             )
 
-    placed = stored.join(F.broadcast(one_per_part), "part")
-    return placed.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+    return _segments(spark, location).mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def read_token_range(spark: SparkSession, location: str, first: int, end: int) -> DataFrame:
+    """The stream from place `first` up to `end`, as runs of `ids` with their `start`. Only their blocks are decoded."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in (row for batch in batches for row in batch.to_struct_array()):
+            start = segment["start"].as_py()
+            ids = _decode(segment, max(first - start, 0), min(end - start, segment["n_tokens"].as_py()))
+            yield pa.record_batch({"start": [max(first, start)], "ids": [ids.tobytes()]})
+
+    overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > first)
+    return _segments(spark, location).where(overlaps).mapInArrow(runs, "start long, ids binary")
+
+
+def _segments(spark: SparkSession, location: str) -> DataFrame:
+    """The stored segments, each with its `start` in the whole stream."""
+    stored = spark.read.schema(f"{_SEGMENTS}, part int").parquet(location)
+    sizes = sorted(stored.groupBy("part").agg(F.sum("n_tokens")).collect())
+    starts = zip((part for part, _ in sizes), bounds_of([size for _, size in sizes]).tolist())
+    one_per_part = small_frame(spark, starts, "part int, part_start long")
+    return stored.join(F.broadcast(one_per_part), "part").withColumn("start", F.col("part_start") + F.col("offset"))
+
+
+def _decode(segment: pa.StructScalar, first: int, end: int) -> np.ndarray:
+    ids = pfor.decode(segment["blocks"].as_py(), segment["block_starts"].values.to_numpy(), first, end)
+    return ids.astype("<u4", copy=False)
 
 
 def _default_tokenizer() -> Path:

@@ -6,6 +6,7 @@ lexicon that was learned without its fold, so they learn how far a lexicon can b
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,15 +16,17 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomcast.errors import InputError
 from loomcast.llm.arrays import byte_buffer, slices_of
 from loomcast.llm.corpus import SHARD_BYTES, whole_text
 from loomcast.llm.toxicity_features import FEATURES, Lexicon, features
 from loomcast.llm.toxicity_lexicon import FOLDS, learn_lexicons
 from loomcast.llm.workspace import Workspace
 from loomcast.runtime import broadcast_if_small, spread
+from loomcast.sources import files, outputs
 
 MAX_EXAMPLES = 30_000
 TREES = 20
@@ -58,6 +61,33 @@ class ToxicityModel:
         """Keep, with all columns, the rows that score below the threshold."""
         return self._scored(documents).where(F.col("score") < threshold).select("row.*")
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Publish the model in place of an earlier one at the location."""
+
+        def write(folder: str) -> None:
+            facts = {"toxic_share": self.toxic_share}
+            if self.trees is not None:
+                facts |= {"terms": self.lexicon.terms.to_pylist(), "strengths": self.lexicon.strengths.tolist()}
+                self.trees.write().session(spark).save(files.join(folder, "trees"))
+                self.calibration.write().session(spark).save(files.join(folder, "calibration"))
+            files.write_text(spark, files.join(folder, "model.json"), json.dumps(facts))
+
+        outputs.publish(spark, location, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> ToxicityModel:
+        if (folder := outputs.current_folder(spark, location)) is None:
+            raise InputError(f"Found no toxicity model at {location}.")
+        facts = json.loads(files.read_text(spark, files.join(folder, "model.json")))
+        if "terms" not in facts:
+            return cls(facts["toxic_share"])
+        return cls(
+            facts["toxic_share"],
+            Lexicon(pa.array(facts["terms"], pa.string()), np.array(facts["strengths"])),
+            GBTClassificationModel.read().session(spark).load(files.join(folder, "trees")),
+            IsotonicRegressionModel.read().session(spark).load(files.join(folder, "calibration")),
+        )
+
     def _scored(self, documents: DataFrame) -> DataFrame:
         row = F.struct("*").alias("row")
         if self.trees is None:

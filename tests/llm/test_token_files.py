@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from loomcast.llm import pfor, queries
-from loomcast.llm.token_files import DEFAULT_TOKENIZER, read_token_files, write_token_files
+from loomcast.llm.token_files import DEFAULT_TOKENIZER, read_token_files, read_token_range, write_token_files
 from loomcast.llm.tokenizing import Encoder
 from tests.llm.corpora import documents_of, odd_rows, prose, same_rows
 from tests.support import session_settings
@@ -80,6 +80,9 @@ def test_files_hold_all_rows_in_id_order(spark, tmp_path, tokenizer):
     assert all(ids[-1] == 50256 for _, ids in decoded)
     texts = sorted((str(doc_id), tokenizer.decode(ids[:-1])) for doc_id, ids in decoded)
     assert texts == sorted((str(doc_id), text or "") for doc_id, text in rows)
+    runs = sorted(read_token_range(spark, location, 777, 20_001).collect())
+    assert len(runs) > 1 and runs[0].start == 777
+    assert b"".join(run.ids for run in runs) == b"".join(row.ids for row in stored)[4 * 777 : 4 * 20_001]
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents_of(spark, rows), location)
 

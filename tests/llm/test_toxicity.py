@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomcast.llm import queries
-from loomcast.llm.toxicity import fit_toxicity
+from loomcast.llm.toxicity import ToxicityModel, fit_toxicity
 from loomcast.llm.toxicity_features import FEATURES, Lexicon, features
 from loomcast.operators.frames import small_frame
 from tests.llm.corpora import documents_of, odd_rows, prose, same_rows
@@ -48,6 +48,14 @@ def test_unseen_inflections_and_disguises_are_caught(spark, model):
     assert [row.doc_id for row in model.drop_toxic(documents_of(spark, rows)).collect()] == [1]
 
 
+def test_a_loaded_model_scores_as_it_did_before_saving(spark, model, tmp_path):
+    documents = documents_of(spark, [(n, example(n)) for n in range(1000, 1008)])
+    for saved in (model, ToxicityModel(0.25)):
+        saved.save(spark, str(tmp_path))
+        loaded = ToxicityModel.load(spark, str(tmp_path))
+        same_rows(loaded.score(documents), map(tuple, saved.score(documents).collect()))
+
+
 def test_odd_rows_are_scored_and_kept_with_their_columns(spark, model):
     documents = documents_of(spark, odd_rows())
     scores = [row.score for row in model.score(documents).collect()]
