@@ -114,3 +114,25 @@ class OwnerCensus:
         """The owner of each fingerprint; `NOBODY` where no holder in this shard comes after the owner."""
         _, known, owners = _unpack(answers, np.uint64, np.int64)
         return look_up(known, owners, fingerprints, NOBODY)
+
+
+@dataclass(frozen=True)
+class MeetingCensus:
+    """Which holders have a hash in common. As in a `HolderCensus`, a few more meet than should, but never fewer."""
+
+    buckets: int
+
+    def ask(self, hashes: np.ndarray, holders: np.ndarray) -> pa.Table:
+        """The `PARCELS` for hashes that are listed once per holder. No answer returns to their sender."""
+        return _post(0, (hashes >> 32) * self.buckets >> 32, hashes.astype(np.uint32), holders)
+
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """Each `holder` of a hash that has several, with a `place` that stands for the hash."""
+
+        def keep_shared(parcels: pa.Table) -> pa.Table:
+            _, keys, holders = _unpack(parcels, np.uint32, np.int64)
+            shared = _over_equal_keys(np.add, keys, np.ones(len(keys), np.int8)) > 1
+            places = parcels["receiver"][0].as_py() << 32 | keys[shared].astype(np.int64)
+            return pa.table({"place": places, "holder": holders[shared]})
+
+        return questions.groupBy("receiver").applyInArrow(keep_shared, "place long, holder long")

@@ -3,6 +3,7 @@
 Each vector is list-decoded to all filters that it passes. Vectors with the same best direction, which near copies
 mostly have, share a group of bounded size. Groups are joined on their members' filters, and two that meet are
 compared once, however many filters they share. So vectors don't travel per filter, and no link is counted twice.
+Most filters have a single group. They are never stored, and a census of packed keys drops them before the join.
 """
 
 from __future__ import annotations
@@ -11,12 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomcast.errors import InputError
-from loomcast.llm.arrays import bounds_of
+from loomcast.llm.arrays import bounds_of, slices_of
 from loomcast.llm.cap_filters import CapFilters, unit_rows
+from loomcast.llm.census import PARCELS, MeetingCensus
+from loomcast.llm.corpus import shard_count
 from loomcast.llm.linking import (
     DIGEST,
     MEMBER_COLUMNS,
@@ -35,6 +38,7 @@ SEED = 42
 
 GROUP_MEMBERS = 512
 DECODE_ROWS = 1024
+CENSUS_VECTORS = 8192
 
 
 def embedding_components(
@@ -58,19 +62,18 @@ def embedding_components(
         raise InputError("The threshold must be above 0 and at most 1, and the recall between 0 and 1.")
 
     def compare(one: Group, other: Group) -> np.ndarray:
-        left, right = (group["units"].reshape(len(group["node"]), -1) for group in (one, other))
+        left, right = (unit_rows(side["entries"].astype(float).reshape(len(side["node"]), -1)) for side in (one, other))
         return left @ right.T >= threshold
 
     rows = _digested(embeddings)
     with Workspace(embeddings.sparkSession) as space:
-        nodes = space.store(nodes_of(rows, F.first("scope").alias("scope"), F.first("vector").alias("vector")))
-        scopes = nodes.groupBy("scope").agg(F.count("*").alias("vectors"), F.max(F.size("vector")).alias("dimension"))
-        dimension, vectors = scopes.agg(F.max("dimension"), F.max("vectors")).first()
+        listed = space.store(rows.select("id", *DIGEST, "scope", F.size("vector").alias("dimension")))
+        scopes = listed.dropna(subset="digest").groupBy("scope", "dimension").agg(F.count_distinct("digest").alias("n"))
+        dimension, vectors = scopes.agg(F.max("dimension"), F.max("n")).first()
         filters = CapFilters.tuned(dimension or 1, vectors or 1, threshold, recall, seed)
-        decoded = space.store(_decoded(spread(nodes), filters))
-        groups = space.store(_gathered(in_bounded_groups(decoded, "theme", F.lit(1), group_members, space)))
-        links = space.store(link_tiles(groups.drop("filters"), _meeting_pairs(groups), compare))
-        labelled = store(with_components(rows.select("id", *DIGEST), nodes, links, space).drop(*DIGEST))
+        groups = _stored_groups(rows.dropna(subset="digest"), filters, group_members, space)
+        links = space.store(link_tiles(groups.drop("scope"), _meeting_pairs(groups, filters, space), compare))
+        labelled = store(with_components(listed, space.store(nodes_of(listed)), links, space).drop(*DIGEST))
     kept = F.col("id").eqNullSafe(F.col("component_id"))
     return labelled.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))
 
@@ -82,56 +85,76 @@ def _digested(embeddings: DataFrame) -> DataFrame:
     is_named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
     can_link = is_named & is_finite & F.exists(vector, lambda entry: entry != 0)
     scope = F.xxhash64("label", F.size(vector))
+    is_compact = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     return embeddings.select(
         F.col("vec_id").cast("long").alias("id"),
         F.when(can_link, F.xxhash64(scope, vector)).alias("digest"),
         F.xxhash64(vector, scope).alias("second_digest"),
         scope.alias("scope"),
-        vector.alias("vector"),
+        (F.col("embedding") if is_compact else vector).alias("vector"),
     )
 
 
-def _decoded(nodes: DataFrame, filters: CapFilters) -> DataFrame:
-    """Each node with its `unit` vector, the `filters` that it passes within its scope, and a `theme` to group by."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _padded_units(entries: np.ndarray, lengths: np.ndarray, dimension: int) -> Iterator[np.ndarray]:
+    """Blocks of `DECODE_ROWS` unit vectors, from entries that lie end to end. Short vectors are padded with zeros."""
+    bounds = bounds_of(lengths)
+    for first in range(0, len(lengths), DECODE_ROWS):
+        is_given = np.arange(dimension) < lengths[first : first + DECODE_ROWS, None]
+        block = np.zeros(is_given.shape)
+        block[is_given] = entries[bounds[first] : bounds[first + len(block)]]
+        yield unit_rows(block)
+
+
+def _theme(filters: CapFilters) -> Column:
+    """A name for the best direction of `vector` within its scope."""
+
+    @F.arrow_udf("array<long>")
+    def best_codewords(vectors: pa.Array) -> pa.Array:
+        book, lengths = filters.codebook(0), vectors.value_lengths().to_numpy()
+        blocks = _padded_units(vectors.flatten().to_numpy(), lengths, filters.dimension)
+        best = np.vstack([(units @ book).argmax(axis=2).T for units in blocks])
+        return pa.ListArray.from_arrays(np.arange(len(best) + 1) * filters.blocks, best.ravel())
+
+    return F.xxhash64("scope", best_codewords("vector"))
+
+
+def _stored_groups(rows: DataFrame, filters: CapFilters, group_members: int, space: Workspace) -> DataFrame:
+    """One row per group, with its `scope` and its members' `entries` end to end. No other copy of them is kept."""
+    with Workspace(rows.sparkSession) as passing:
+        alike = (F.first(name).alias(name) for name in ("scope", "theme", "vector"))
+        nodes = passing.store(nodes_of(rows.withColumn("theme", _theme(filters)), *alike))
+        members = in_bounded_groups(nodes, "theme", F.lit(1), group_members, passing)
+        listed = members.groupBy("group", "scope").agg(F.collect_list(F.struct(*MEMBER_COLUMNS, "vector")).alias("all"))
+        columns = (F.col("all")[name].alias(name) for name in MEMBER_COLUMNS)
+        return space.store(listed.select("group", "scope", *columns, F.flatten("all.vector").alias("entries")))
+
+
+def _passed_filters(groups: pa.RecordBatch, filters: CapFilters, books: list) -> tuple[np.ndarray, np.ndarray]:
+    """The filters that members pass, named within their scope and listed once per group, and the group of each."""
+    sizes = groups["node"].value_lengths().to_numpy()
+    lengths = np.repeat(groups["entries"].value_lengths().to_numpy() // sizes, sizes)
+    passed = []
+    for block, units in enumerate(_padded_units(groups["entries"].flatten().to_numpy(), lengths, filters.dimension)):
+        lists = (filters.list_decode(units, book, code) for code, book in enumerate(books))
+        passed.extend((block * DECODE_ROWS + rows, names) for rows, names in lists)
+    members, names = map(np.concatenate, zip(*passed))
+    holders, scopes = (np.repeat(groups[name].to_numpy(), sizes)[members] for name in ("group", "scope"))
+    once = np.unique(names ^ holders, return_index=True)[1]
+    # Runs of one group compress well.
+    once = once[np.argsort(members[once])]
+    return (names ^ scopes)[once].view(np.uint64), holders[once]
+
+
+def _meeting_pairs(groups: DataFrame, filters: CapFilters, space: Workspace) -> DataFrame:
+    """The pairs of groups whose members pass a common filter."""
+    census = MeetingCensus(shard_count(groups, F.size("node"), CENSUS_VECTORS))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         books = [filters.codebook(code) for code in range(filters.codes)]
-        for chunk in (batch.slice(at, DECODE_ROWS) for batch in batches for at in range(0, len(batch), DECODE_ROWS)):
-            lengths = chunk["vector"].value_lengths().to_numpy()
-            is_given = np.arange(filters.dimension) < lengths[:, None]
-            units = np.zeros(is_given.shape)
-            units[is_given] = chunk["vector"].flatten().to_numpy()
-            units = unit_rows(units)
-            lists = (filters.list_decode(units, book, code) for code, book in enumerate(books))
-            rows, names = map(np.concatenate, zip(*lists))
-            scoped = (names ^ chunk["scope"].to_numpy()[rows])[np.argsort(rows, kind="stable")]
-            yield pa.record_batch(
-                {
-                    **{name: chunk[name] for name in [*MEMBER_COLUMNS, "scope"]},
-                    "unit": pa.ListArray.from_arrays(bounds_of(lengths), units[is_given]),
-                    "filters": pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=len(chunk))), scoped),
-                    "best": list((units @ books[0]).argmax(axis=2).T),
-                }
-            )
-
-    numbers = ", ".join(f"{name} long" for name in [*MEMBER_COLUMNS, "scope"])
-    decoded = nodes.mapInArrow(decode, f"{numbers}, unit array<double>, filters array<long>, best array<long>")
-    return decoded.withColumn("theme", F.xxhash64("scope", "best")).drop("scope", "best")
-
-
-def _gathered(members: DataFrame) -> DataFrame:
-    """One row per group, with its members' `units` end to end and the union of their `filters`."""
-    listed = members.groupBy("group").agg(F.collect_list(F.struct(*MEMBER_COLUMNS, "unit", "filters")).alias("all"))
-    return listed.select(
-        "group",
-        *(F.col("all")[name].alias(name) for name in MEMBER_COLUMNS),
-        F.flatten("all.unit").alias("units"),
-        F.array_distinct(F.flatten("all.filters")).alias("filters"),
-    )
+        for batch in batches:
+            for rows in slices_of(bounds_of(batch["node"].value_lengths().to_numpy()), CENSUS_VECTORS):
+                yield from census.ask(*_passed_filters(batch[rows], filters, books)).to_batches()
 
-
-def _meeting_pairs(groups: DataFrame) -> DataFrame:
-    one, other = (
-        groups.select(F.col("group").alias(side), F.explode("filters").alias("filter")) for side in ("one", "other")
-    )
-    return one.join(other.hint("merge"), "filter").where(F.col("one") < F.col("other")).drop("filter").distinct()
+    shared = space.store(census.answer(spread(groups).mapInArrow(ask, PARCELS)))
+    one, other = (shared.withColumnRenamed("holder", side) for side in ("one", "other"))
+    return one.join(other.hint("merge"), "place").where(F.col("one") < F.col("other")).drop("place").distinct()

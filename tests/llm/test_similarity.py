@@ -8,6 +8,7 @@ import pytest
 
 from loomcast.llm import queries
 from loomcast.llm.cap_filters import CapFilters, unit_rows
+from loomcast.llm.census import MeetingCensus
 from loomcast.llm.embedding_dedup import embedding_components
 from loomcast.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from loomcast.llm.linking import connected_components
@@ -96,6 +97,16 @@ def test_list_decoding_finds_exactly_the_directions_above_the_height():
     assert members == sorted(np.flatnonzero(column).tolist() for column in passed.T if column.any())
 
 
+def test_holders_meet_only_on_the_hashes_that_they_share(spark):
+    generator = np.random.default_rng(4)
+    hashes = generator.choice(generator.integers(2**64, size=400, dtype=np.uint64), 600)
+    census, holders = MeetingCensus(7), np.arange(-300, 300)
+    parcels = pa.concat_tables(census.ask(hashes[start::3], holders[start::3]) for start in range(3))
+    met = census.answer(spark.createDataFrame(parcels)).toPandas().groupby("place")["holder"]
+    expected = (holders[hashes == shared].tolist() for shared in np.unique(hashes))
+    assert sorted(sorted(group) for _, group in met) == sorted(group for group in expected if len(group) > 1)
+
+
 def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
     generator = np.random.default_rng(5)
     bases = unit_rows(generator.standard_normal((1500, 64)))
