@@ -206,7 +206,10 @@ def range_case(spark):
         return draw.choice([0.0, 8.0, draw.randrange(10**6) / 64])
 
     points = [(draw.choice([0, *draw.sample(range(400), 2)]), *spot(), draw.randint(1, 3), sales()) for _ in range(900)]
-    boxes = list({spot() for _ in range(300)})
+    return with_true_peers(spark, list({spot() for _ in range(300)}), points)
+
+
+def with_true_peers(spark, boxes, points):
     columns = "group bigint, price double, num_stores double"
     box_frame = small_frame(spark, boxes, columns).select(box_of("group", "price", "num_stores").alias("box"))
     point_frame = small_frame(spark, points, f"id bigint, {columns}, row_count bigint, sales double")
@@ -236,10 +239,7 @@ def test_best_peers_equal_those_of_all_pairs(range_case, search):
     assert_same_rows(with_box_as_text(search.best_peers(boxes, points, 3)), expected)
 
 
-@pytest.mark.parametrize("search", SEARCHES.values(), ids=SEARCHES)
-def test_peer_distributions_equal_those_of_all_pairs(range_case, search):
-    boxes, points, truth = range_case
-
+def assert_distributions(search, boxes, points, truth):
     def described(box, found):
         rows, totals = zip(*found.values())
         counts = {"box": str(box), "peer_rows": sum(rows), "peers": len(found)}
@@ -248,3 +248,21 @@ def test_peer_distributions_equal_those_of_all_pairs(range_case, search):
 
     expected = (described(box, found) for box, found in truth.items() if found)
     assert_same_rows(with_box_as_text(search.describe_peers(boxes, points, FRACTIONS)), expected)
+
+
+@pytest.mark.parametrize("search", SEARCHES.values(), ids=SEARCHES)
+def test_peer_distributions_equal_those_of_all_pairs(range_case, search):
+    assert_distributions(search, *range_case)
+
+
+def test_peers_on_the_very_edge_of_a_range_are_judged_by_multiplying(spark):
+    prices = [cents / 100 for cents in range(999, 1300, 7)]
+    boxes = [(None, float(np.nextafter(price, side)), 10.0) for price in prices for side in (0, price, np.inf)]
+    limits = [price * factor for price in prices for factor in (0.7, 1.3)]
+    edges = [float(np.nextafter(limit, side)) for limit in limits for side in (0, limit, np.inf)]
+    points = [(n % 200, None, price, 13.0, 1, float(n % 9)) for n, price in enumerate(edges)]
+    assert_distributions(RangeSearch(0.7, 1.3, 4, 300), *with_true_peers(spark, boxes, points))
+
+
+def test_boxes_without_points_have_no_distribution(spark):
+    assert_distributions(RangeSearch(0.7, 1.3), *with_true_peers(spark, [(None, 1.0, 1.0)], []))
