@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+from concurrent.futures import ThreadPoolExecutor
 from itertools import chain, pairwise
 
 import numpy as np
@@ -31,6 +32,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A BPE model caches words in the calling thread, beyond its own life. In a reused worker every task would
+        # leave its cache behind, so encoding runs in a thread that ends with this encoder.
+        self._thread = ThreadPoolExecutor(max_workers=1)
         self._borders = _Borders(self._tokenizer) if _is_plain_byte_level(self._tokenizer) else None
         self._known = pa.schema({"part": pa.binary(), "ids": pa.large_list(pa.uint32())}).empty_table()
 
@@ -59,7 +63,8 @@ class Encoder:
     def _encode_each(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         strings, ids, lengths = binary_column(data, bounds).view(pa.string()), [np.zeros(0, np.uint32)], []
         for rows in slices_of(bounds, CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(strings[rows].to_pylist(), add_special_tokens=False)
+            batch = strings[rows].to_pylist()
+            encodings = self._thread.submit(self._tokenizer.encode_batch_fast, batch, add_special_tokens=False).result()
             lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             lengths.extend(map(len, lists))
