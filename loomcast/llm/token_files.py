@@ -21,7 +21,7 @@ from loomcast.errors import InputError
 from loomcast.llm import pfor
 from loomcast.llm.arrays import binary_column, bounds_of, chunks, slices_of
 from loomcast.llm.corpus import keyed_texts
-from loomcast.llm.tokenizing import Encoder
+from loomcast.llm.tokenizing import shared_encoder
 from loomcast.operators.frames import small_frame
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -57,7 +57,7 @@ def write_token_files(
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = None, 0
         for chunk in chunks(batches, "text", ENCODE_BYTES):
-            encoder = encoder or Encoder(definition)
+            encoder = encoder or shared_encoder(definition)
             ids, bounds = encoder.encode(chunk["text"])
             for rows in slices_of(bounds + np.arange(len(bounds)), SEGMENT_TOKENS):
                 edges = bounds[rows.start : rows.stop + 1]

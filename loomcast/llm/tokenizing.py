@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -18,12 +20,17 @@ KNOWN_BYTES = 32 * 2**20
 CALL_BYTES = 2**16
 STRING_BYTES = 2**10
 
+# How a byte-level vocabulary spells the space, and the control byte 1, which is put between words to keep them apart.
+_SPACE, _FENCE = "\u0120", "\u0101"
+
 
 class Encoder:
     """Gives the ids that the tokenizer gives to each whole text of valid UTF-8, without added special tokens.
 
     A plain byte-level tokenizer never merges across the start of white space, or of punctuation after a word. Its
     texts are cut there, and only parts that it hasn't met lately are encoded. Any other gets whole texts.
+
+    Most parts are a space and letters. Its splitter would leave those whole, so they go straight to its model.
     """
 
     def __init__(self, definition: str) -> None:
@@ -36,41 +43,72 @@ class Encoder:
         # leave its cache behind, so encoding runs in a thread that ends with this encoder.
         self._thread = ThreadPoolExecutor(max_workers=1)
         self._borders = _Borders(self._tokenizer) if _is_plain_byte_level(self._tokenizer) else None
+        self._bare = Tokenizer(self._tokenizer.model) if self._borders and self._borders.can_fence_words else None
         self._known = pa.schema({"part": pa.binary(), "ids": pa.large_list(pa.uint32())}).empty_table()
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
         data, bounds = byte_buffer(texts)
         if self._borders is None:
-            return self._encode_each(data, bounds)
+            return self._encode_each(self._tokenizer, data, bounds)
         cuts = np.sort(np.concatenate([bounds, self._borders.within(data)]), kind="stable")
         parts = binary_column(data, cuts).dictionary_encode()
         encoded = self._ids_of(parts.dictionary).take(parts.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
     def _ids_of(self, parts: pa.Array) -> pa.LargeListArray:
-        """Encode the unknown ones among distinct parts, many to a string where they meet at a border."""
+        """The ids of distinct parts, of which only the unknown ones are encoded."""
         if self._known.nbytes > KNOWN_BYTES:
             self._known = self._known.filter(pc.is_in(self._known["part"], parts))
-        new = parts.filter(pc.invert(pc.is_in(parts, self._known["part"])))
-        data, bounds = byte_buffer(new)
+        # Arrow builds a hash table of the second array, which had better be the shorter one.
+        met_again = pc.index_in(self._known["part"], parts).fill_null(-1).to_numpy()
+        places = np.full(len(parts), -1)
+        places[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
+        is_new, is_word = places < 0, np.zeros(len(parts), bool)
+        if self._bare is not None:
+            has_letters = pc.ascii_is_alpha(pc.binary_replace_slice(parts, 0, 1, b"").view(pa.string()))
+            is_word = pc.and_(pc.starts_with(parts, " "), has_letters).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_new & is_word, self._encode_words), (is_new & ~is_word, self._encode_parts)):
+            if len(new := parts.filter(chosen)):
+                places[chosen] = len(self._known) + np.arange(len(new))
+                self._known = pa.concat_tables([self._known, pa.table({"part": new, "ids": encode(new)})])
+        self._known = self._known.combine_chunks()
+        return self._known["ids"].take(places).combine_chunks()
+
+    def _encode_parts(self, parts: pa.Array) -> pa.LargeListArray:
+        """Any parts, many to a string where they meet at a border."""
+        data, bounds = byte_buffer(parts)
         ends_string = opens_run(bounds // STRING_BYTES) | ~np.isin(bounds, self._borders.within(data), kind="table")
-        ids, _ = self._encode_each(data, bounds[ends_string])
-        lists = pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._borders.token_bytes[ids]), bounds), ids)
-        self._known = pa.concat_tables([self._known, pa.table({"part": new, "ids": lists})]).combine_chunks()
-        return self._known["ids"].take(pc.index_in(parts, self._known["part"])).combine_chunks()
+        return self._by_part(self._encode_each(self._tokenizer, data, bounds[ends_string])[0], bounds)
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Parts of a space and ASCII letters, many to a string, with fences that no merge can cross."""
+        data, bounds = byte_buffer(words)
+        cuts = np.append(bounds[:-1][opens_run(bounds[:-1] // STRING_BYTES)], bounds[-1])
+        fenced = pc.replace_substring(binary_column(data, cuts), " ", _FENCE + _SPACE)
+        ids, _ = self._encode_each(self._bare, *byte_buffer(fenced))
+        return self._by_part(ids[ids != self._bare.token_to_id(_FENCE)], bounds)
 
-    def _encode_each(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _by_part(self, ids: np.ndarray, bounds: np.ndarray) -> pa.LargeListArray:
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._borders.token_bytes[ids]), bounds), ids)
+
+    def _encode_each(self, tokenizer: Tokenizer, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         strings, ids, lengths = binary_column(data, bounds).view(pa.string()), [np.zeros(0, np.uint32)], []
         for rows in slices_of(bounds, CALL_BYTES):
             batch = strings[rows].to_pylist()
-            encodings = self._thread.submit(self._tokenizer.encode_batch_fast, batch, add_special_tokens=False).result()
+            encodings = self._thread.submit(tokenizer.encode_batch_fast, batch, add_special_tokens=False).result()
             lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             lengths.extend(map(len, lists))
         return np.concatenate(ids), bounds_of(lengths)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> Encoder:
+    """The one encoder that a worker keeps, so that its later tasks neither load it nor encode common parts again."""
+    return Encoder(definition)
+
+
 class _Borders:
     """Where no token of a plain byte-level tokenizer can run across, and how many bytes each token stands for."""
 
@@ -78,12 +116,14 @@ class _Borders:
         vocabulary = tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.can_fence_words = "".join(vocabulary).count(_FENCE) == 1 and not tokenizer.model.ignore_merges
         self._between = np.zeros((256, 256), bool)
         self._between[0x21:, list(string.whitespace.encode())] = True
         alphanumeric = (string.ascii_letters + string.digits).encode()
         self._between[np.ix_(list(alphanumeric), list(string.punctuation.encode()))] = True
         for number, token in tokenizer.get_added_tokens_decoder().items():
             self.token_bytes[number] = len(token.content.encode())
+            self.can_fence_words &= not re.fullmatch(f" ?[A-Za-z]*|{_SPACE}|{_FENCE}", token.content)
             for pair in pairwise(token.content.encode()):
                 self._between[pair] = False
         wide_spaces = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}"]
