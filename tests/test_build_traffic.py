@@ -5,6 +5,7 @@ import json
 import numpy as np
 
 from loomcast.features.assembly import process_history
+from loomcast.features.photos import stored_first_vectors, stored_photos
 from loomcast.operators.projection import Projection
 from loomcast.queries.folder import DataFolder
 from loomcast.settings import EMBEDDING_SIZE
@@ -27,3 +28,12 @@ def test_photos_are_projected_once_for_styles_and_look_alikes(spark, tmp_path, m
     components = dict(fitted.components.collect())
     assert len(calls) == 1 and components[1] == components[2] != components[3]
     assert len(fitted.styles.centres) == 3 and rows.count() == 4
+
+
+def test_whole_texts_are_stored_only_where_their_ends_choose_the_first_photo(spark, tmp_path):
+    ends = [[*LOOKS[0][:-1], last] for last in (2.0, 10.0, 3.0)]
+    shown = {1: ends, 2: LOOKS[1:3], 3: LOOKS[3:]}
+    photos = stored_photos(history_of(spark, tmp_path, [(key, 20, one) for key in shown for one in shown[key]]))
+    assert sorted(row.id for row in photos.collect() if len(row.image_embedding) > 100) == [1, 1, 1]
+    chosen = dict(stored_first_vectors(photos).select("id", "vector").collect())
+    assert photos.count() == 6 and chosen == {key: min(own, key=json.dumps) for key, own in shown.items()}
